@@ -52,9 +52,12 @@ def kmers(records: DataFrame, k: int) -> DataFrame:
     A record of length ``L >= k`` gives ``L - k + 1`` overlapping k-mers;
     k-mers never cross records.
     """
-    # The k-mers are cut inside one array expression, so the exploded rows
-    # carry only the k-mer, never another copy of the whole sequence.
-    seqs = records.where(F.col("length") >= k).select(F.upper("sequence").alias("s"), "length")
-    idx = F.sequence(F.lit(1), F.col("length") - F.lit(k - 1))
-    cut = F.transform(idx, lambda i: F.substring(F.col("s"), i, F.lit(k)))
-    return seqs.select(F.explode(cut).alias("kmer"))
+    # One regular-expression pass cuts all k-mers: a zero-width lookahead
+    # matches at every position and captures the k characters that follow,
+    # so overlapping k-mers come out in order and a record shorter than k
+    # gives none.  This stays inside generated code; cutting with a lambda
+    # over positions is evaluated element by element and is an order of
+    # magnitude slower on long records.
+    pattern = f"(?s)(?=(.{{{k}}}))"
+    cut = F.regexp_extract_all(F.upper("sequence"), F.lit(pattern), 1)
+    return records.where(F.col("length") >= k).select(F.explode(cut).alias("kmer"))

@@ -30,10 +30,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that lands in fewer tasks than the cluster has cores.
+
+    A large table is read as many splits and is returned unchanged.  A small
+    table stored as one Parquet row group scans as a single task; the
+    per-row work that follows (tokenizing, validation, exploding characters)
+    would then run on one core, so its rows are dealt round-robin over the
+    cores first.  The extra exchange only ever moves a table smaller than
+    one split per core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one input table, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
