@@ -51,7 +51,9 @@ def term_count(df: DataFrame, term: str, by: Sequence[str] = (), line: str = "li
     per line with array functions, so nothing is exploded.
     """
     matches = df.where(line_has_term(line, term)).select(*by, count_term_in_line(line, term).alias("_m"))
-    return matches.groupBy(*by).agg(F.sum("_m").cast("bigint").alias("n")).select(*by, F.lit(term).alias("word"), "n")
+    # Grouping by the term itself (not a bare global aggregate) keeps "no
+    # match" at zero rows, in batch and streaming alike.
+    return matches.groupBy(*by, F.lit(term).alias("word")).agg(F.sum("_m").cast("bigint").alias("n"))
 
 
 def term_counts(df: DataFrame, terms: Sequence[str], line: str = "line") -> DataFrame:

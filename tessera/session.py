@@ -17,9 +17,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
+    # A single-machine session has no cluster to share with: a fresh local
+    # folder is its shared folder.
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,0 +1,112 @@
+"""A keyed summary table that batches merge into, safe to rerun and restart.
+
+Layout under the table's root folder::
+
+    <root>/v-<version>-<token>/   Parquet snapshot of the whole table
+    <root>/_commits/<version>.json one record per committed version
+
+A commit record names its snapshot folder and the batches merged into it.
+Committing a version writes its snapshot first and the commit record last,
+each record through a temporary name and a rename, so a stop at any point
+leaves either the old or the new version committed, never half of one.  A
+batch already named by a committed record is skipped, so rerunning a batch
+or restarting a job after a stop counts no batch twice.  Snapshots of
+attempts that never committed stay unused and are never read.
+
+Merging rewrites the snapshot: the new version is the old one combined with
+the batch rows by a grouped aggregation on the key, which Spark runs as one
+shuffle on the key.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(uri: str):
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(uri)
+
+
+class KeyedTable:
+    """A summary table keyed by ``keys``, stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self._filesystem, self._root_path = _fs(self.root)
+
+    def _commits(self) -> list[dict]:
+        from pyarrow import fs
+
+        folder = posixpath.join(self._root_path, "_commits")
+        if self._filesystem.get_file_info(folder).type == fs.FileType.NotFound:
+            return []
+        records = []
+        for info in self._filesystem.get_file_info(fs.FileSelector(folder)):
+            if info.base_name.endswith(".json"):
+                with self._filesystem.open_input_stream(info.path) as fh:
+                    records.append(json.loads(fh.read().decode("utf-8")))
+        return sorted(records, key=lambda r: r["version"])
+
+    def committed_batches(self) -> set[str]:
+        """Every batch id merged into a committed version."""
+        return {b for r in self._commits() for b in r["batches"]}
+
+    def current(self) -> DataFrame:
+        """The latest committed snapshot (empty before the first commit)."""
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(commits[-1]["snapshot"])
+
+    def side_output(self, name: str) -> DataFrame | None:
+        """Union of the committed side outputs called ``name`` (None if none)."""
+        paths = [r["side"][name] for r in self._commits() if name in r.get("side", {})]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(
+        self,
+        batches: Iterable[str],
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        side: dict[str, DataFrame] | None = None,
+    ) -> bool:
+        """Merge ``rows`` of the given batch ids into the table and commit.
+
+        ``combine`` receives the union of the current snapshot and ``rows``
+        (both in the table's schema) and returns one row per key.  ``side``
+        names extra per-batch tables (such as rejected lines) written with
+        the version and committed with it.  Batches that are already
+        committed are refused as a whole: returns False and changes nothing.
+        """
+        batches = sorted(set(batches))
+        done = self.committed_batches()
+        if not batches or any(b in done for b in batches):
+            return False
+        commits = self._commits()
+        version = commits[-1]["version"] + 1 if commits else 0
+        snapshot = f"{self.root}/v-{version:06d}-{uuid.uuid4().hex}"
+        merged = combine(self.current().unionByName(rows.select(*self.current().columns)))
+        merged.write.mode("errorifexists").parquet(snapshot)
+        side_paths = {}
+        for name, df in (side or {}).items():
+            side_paths[name] = f"{self.root}/{name}/v-{version:06d}-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(side_paths[name])
+        record = json.dumps({"version": version, "snapshot": snapshot, "batches": batches, "side": side_paths})
+        record = record.encode("utf-8")
+        folder = posixpath.join(self._root_path, "_commits")
+        self._filesystem.create_dir(folder, recursive=True)
+        tmp = posixpath.join(folder, f".{version:06d}-{uuid.uuid4().hex}.tmp")
+        with self._filesystem.open_output_stream(tmp) as fh:
+            fh.write(record)
+        self._filesystem.move(tmp, posixpath.join(folder, f"{version:06d}.json"))
+        return True
