@@ -55,6 +55,8 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
     in_block = Window.partitionBy("path", "block").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("_local", F.max(header_offset).over(in_block))
 
+    # One summary row per (file, block): a partial aggregate in every task,
+    # so this branch shuffles a few rows per task, not the lines.
     blocks = df.groupBy("path", "block").agg(F.max(header_offset).alias("_last"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select("path", "block", F.max("_last").over(earlier).alias("_carry"))
