@@ -76,3 +76,9 @@ def test_kmers_law(spark, tables_dir):
     assert got["kmers"] == exact["kmers"]
     assert abs(got["distinct_est"] - exact["d"]) <= 0.05 * exact["d"]
     assert recs.count() > 0
+
+
+def test_windowed_entropy_with_tiny_blocks(spark, tables_dir, monkeypatch):
+    """Window positions stay right when records span many blocks."""
+    monkeypatch.setattr(fasta, "BLOCK_BYTES", 300)
+    assert_same_rows(sequences.windowed_entropy(spark, tables_dir), sequences.WINDOWED_ENTROPY_SQL, tables_dir)
