@@ -21,20 +21,35 @@ def small_files(spark: SparkSession, tables_dir: str, columns=("path", "content"
     return read_table(spark, tables_dir, "small_files", list(columns))
 
 
+def read_small_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of text files, subfolders included, as rows (path, content, length, modified).
+
+    Spark's file sources skip zero-length files, so empty files do not
+    appear here; a landed ``small_files`` table keeps them.
+    """
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return raw.select("path", F.decode("content", "UTF-8").alias("content"), "length", F.col("modificationTime").alias("modified"))
+
+
 def folder_of(path: str = "path"):
     """A file's folder: its path up to (not including) the last slash."""
     return F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
 
 
 def compact_small_files(spark: SparkSession, tables_dir: str, separator: str | None = None) -> DataFrame:
-    """One row per folder: its files' contents concatenated in path order.
+    """One row per folder: its files' contents concatenated in path order."""
+    return compact_by_folder(small_files(spark, tables_dir), separator)
+
+
+def compact_by_folder(files: DataFrame, separator: str | None = None) -> DataFrame:
+    """Folders of (path, content) rows: dir, files, content, bytes.
 
     Each content is followed by ``separator`` when one is given.  The merged
     content of a folder is one value, so a folder must fit in one row; the
-    file writer (``run_compact_small_files``) streams instead.
+    file writer (``write_compacted_folders``) streams instead.
     """
     sep = F.lit(separator or "")
-    files = small_files(spark, tables_dir).select(folder_of().alias("dir"), "path", "content")
+    files = files.select(folder_of().alias("dir"), "path", "content")
     grouped = files.groupBy("dir").agg(
         F.count(F.lit(1)).alias("files"), F.array_sort(F.collect_list(F.struct("path", "content"))).alias("_f")
     )
@@ -47,12 +62,22 @@ def run_compact_small_files(spark: SparkSession, tables_dir: str, output: str, s
 
     Fails, writing nothing, if a target file exists.
     """
-    files = small_files(spark, tables_dir).select(folder_of().alias("dir"), "path", "content")
+    return write_compacted_folders(small_files(spark, tables_dir), output, separator)
+
+
+def write_compacted_folders(files: DataFrame, output: str, separator: str | None = None):
+    """Write one merged file ``<output>/<folder>.txt`` per folder of (path, content) rows."""
+    files = files.select(folder_of().alias("dir"), "path", "content")
     return write_grouped_files(files, "dir", "path", "content", output, lambda d: d + ".txt", separator)
 
 
 def compact_small_files_to_n(spark: SparkSession, tables_dir: str, m: int = 16, separator: str | None = None) -> DataFrame:
-    """Place every file in one of at most ``m`` output files, in path order.
+    """Place every small file in one of at most ``m`` output files, in path order."""
+    return place_in_parts(small_files(spark, tables_dir, ("path", "content")), m, separator)
+
+
+def place_in_parts(files: DataFrame, m: int = 16, separator: str | None = None) -> DataFrame:
+    """Place every (path, content) row in one of at most ``m`` output files, in path order.
 
     Output: path, part (0-based), start (byte offset of the file's content
     in its part).  Parts follow the running byte total in path order, so
@@ -63,8 +88,9 @@ def compact_small_files_to_n(spark: SparkSession, tables_dir: str, m: int = 16,
     range gives each range its starting total (as many rows as ranges), and
     a window inside each range adds the rows before it.
     """
+    spark = files.sparkSession
     sep_len = len((separator or "").encode("utf-8"))
-    files = small_files(spark, tables_dir, ("path", "content")).select(
+    files = files.select(
         "path", (F.octet_length("content") + F.lit(sep_len)).cast("bigint").alias("w")
     )
     # Weight one byte per file on top of its size so empty files also advance.
@@ -100,9 +126,13 @@ def run_compact_small_files_to_n(
     spark: SparkSession, tables_dir: str, output: str, m: int = 16, separator: str | None = None
 ):
     """Write at most ``m`` files ``<output>/part-NNNNN``; sources are kept."""
-    placement = compact_small_files_to_n(spark, tables_dir, m, separator)
-    files = small_files(spark, tables_dir).join(placement, "path")
-    return write_grouped_files(files, "part", "path", "content", output, lambda p: f"part-{int(p):05d}", separator)
+    return write_parts(small_files(spark, tables_dir), output, m, separator)
+
+
+def write_parts(files: DataFrame, output: str, m: int = 16, separator: str | None = None):
+    """Write (path, content) rows into at most ``m`` files ``<output>/part-NNNNN``."""
+    placed = files.join(place_in_parts(files, m, separator), "path")
+    return write_grouped_files(placed, "part", "path", "content", output, lambda p: f"part-{int(p):05d}", separator)
 
 
 def _content_word_counts(texts: DataFrame, text: str) -> DataFrame:
@@ -124,7 +154,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Archives from a Parquet table (``*.parquet``) or a folder of archive files."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("path", "length", "content")
-    return spark.read.format("binaryFile").load(path).select("path", "length", "content")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length", "content")
 
 
 def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,36 @@ def records(lines: DataFrame) -> DataFrame:
     return joined.select(
         "path", "byte_offset", "seq_id", "description", sequence.alias("sequence")
     ).withColumn("length", F.char_length("sequence").cast("bigint"))
+
+
+def scan_fasta(spark, path: str) -> DataFrame:
+    """Read raw FASTA files: one row per record (path, seq_id, description, sequence, length).
+
+    Spark's text reader splits the files at ``\\n>``, the start of every
+    header but a file's first, so each row is one whole record and a large
+    file is read by many tasks without cutting a record.  The first piece
+    of a file keeps its ``>``; if it has none, it is text before the first
+    header and is dropped.  Which piece comes first in a file is known from
+    the split starting at byte 0 and the row order inside it.
+    """
+    raw = spark.read.option("lineSep", "\n>").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("chunk"),
+    )
+    firsts = raw.where(F.col("_block") == 0).groupBy("path").agg(F.min("_id").alias("_first"))
+    marked = raw.join(firsts, "path", "left").withColumn("_is_first", F.col("_id") == F.col("_first"))
+    records = marked.where(~F.coalesce("_is_first", F.lit(False)) | F.col("chunk").startswith(">"))
+    body = F.when(F.col("_is_first"), F.substring("chunk", 2, 1 << 30)).otherwise(F.col("chunk"))
+    parts = F.split(body, "\n", 2)
+    header = F.regexp_replace(parts.getItem(0), r"\r\z", "")
+    seq_text = F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit(""))
+    head = F.split(header, " ", 2)
+    out = records.select(
+        "path",
+        head.getItem(0).alias("seq_id"),
+        F.coalesce(F.try_element_at(head, F.lit(2)), F.lit("")).alias("description"),
+        F.regexp_replace(seq_text, "[\r\n]", "").alias("sequence"),
+    )
+    return out.withColumn("length", F.char_length("sequence").cast("bigint"))

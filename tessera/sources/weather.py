@@ -27,33 +27,27 @@ decimal comma that breaks a field) makes the line invalid; invalid lines go
 to a quarantine with the name of the first failing check instead of failing
 the job.
 
-Validation is a single anchored regular expression per line, evaluated by
-Spark's code-generated ``rlike``; only invalid lines evaluate the per-field
-checks that name the reason.
+Parsing and validation are the generic positional ones of
+``tessera.sources.delimited`` with the schema below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tessera.functions.text import drop_cr
+from tessera.sources import delimited
+from tessera.sources.delimited import DEC_RE, INT_RE, one_of
 
 # Month and weekday spellings of the observation files, in calendar order.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
-INT_RE = r"-?[0-9]+"
-DEC_RE = r"-?[0-9]+(?:\.[0-9]+)?"
-MONTH_RE = "(?:" + "|".join(MONTHS) + ")"
-DAY_RE = "(?:" + "|".join(WEEKDAYS) + ")"
-
 # (name, pattern, Spark type) of the 13 positional fields.
 FIELDS = (
     ("x", INT_RE, "int"),
     ("y", INT_RE, "int"),
-    ("month", MONTH_RE, "string"),
-    ("day", DAY_RE, "string"),
+    ("month", one_of(MONTHS), "string"),
+    ("day", one_of(WEEKDAYS), "string"),
     ("ffmc", DEC_RE, "double"),
     ("dmc", DEC_RE, "double"),
     ("dc", DEC_RE, "double"),
@@ -66,47 +60,17 @@ FIELDS = (
 )
 MEASURES = ("ffmc", "dmc", "dc", "isi", "temp", "rh", "wind", "rain", "area")
 
-# Whole-line pattern: the 13 fields, then anything after a further comma.
-RECORD_RE = r"(?s)\A" + ",".join(p for _, p, _ in FIELDS) + r"(?:,.*)?\z"
-
-
-def _field_ok(field: Column, pattern: str) -> Column:
-    return field.rlike(r"\A" + pattern + r"\z")
-
 
 def with_validation(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_t`` (line without CR), ``_f`` (fields) and ``valid`` columns."""
-    t = drop_cr(line)
-    return lines.select("*", t.alias("_t")).select(
-        "*", F.split("_t", ",").alias("_f"), F.col("_t").rlike(RECORD_RE).alias("valid")
-    )
-
-
-def reason(fields: Column) -> Column:
-    """Name of the first failing check of an invalid line."""
-    expr = F.when(F.size(fields) < 13, F.lit("fewer than 13 fields"))
-    for i, (name, pattern, typ) in enumerate(FIELDS):
-        kind = {"int": "an integer", "double": "a plain decimal"}.get(typ, "a known " + name)
-        expr = expr.when(~_field_ok(fields.getItem(i), pattern), F.lit(f"field {i} ({name}) is not {kind}"))
-    return expr.otherwise(F.lit("invalid record"))
-
-
-def typed_fields(fields: Column) -> list[Column]:
-    """The 13 fields of a valid line, typed by position."""
-    cols = []
-    for i, (name, _, typ) in enumerate(FIELDS):
-        v = fields.getItem(i)
-        cols.append((v if typ == "string" else v.try_cast(typ)).alias(name))
-    return cols
+    return delimited.with_validation(lines, FIELDS, ",", line)
 
 
 def parse_observations(lines: DataFrame, keep: tuple[str, ...] = ("path", "byte_offset"), line: str = "line") -> DataFrame:
     """Valid lines as typed observations: ``keep`` columns, then the 13 fields."""
-    v = with_validation(lines, line)
-    return v.where("valid").select(*keep, *typed_fields(F.col("_f")))
+    return delimited.parse_delimited(lines, FIELDS, keep, ",", line)
 
 
 def quarantine(lines: DataFrame, keep: tuple[str, ...] = ("path", "byte_offset"), line: str = "line") -> DataFrame:
     """Invalid lines, raw, with the first failing check as ``reason``."""
-    v = with_validation(lines, line)
-    return v.where(~F.col("valid")).select(*keep, F.col(line), reason(F.col("_f")).alias("reason"))
+    return delimited.quarantine_delimited(lines, FIELDS, keep, ",", line)
