@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("--tables", help="folder of input tables")
     parser.add_argument("--text", help="text file or folder, read line by line")
-    parser.add_argument("--input", help="archives: a Parquet table or a folder of archive files")
+    parser.add_argument("--input", help="a folder of input files (archives may also be a Parquet table)")
     parser.add_argument("--output")
     parser.add_argument("--quarantine")
     parser.add_argument("--store", help="summary table folder of an incremental job")
@@ -94,14 +94,22 @@ def main(argv: list[str] | None = None) -> int:
         WEATHER_JOBS[job](spark, args.tables, args.output, args.quarantine)
     elif job == "mean_wind_partials":
         weather.run_mean_wind_partials(spark, args.tables, args.output)
+    elif job == "base_counts":
+        sequences.run_base_counts(spark, args.tables, args.output)
+    elif job == "latest_count_results":
+        results.run_latest_count_results(spark, args.tables, args.store)
     elif job == "fasta_entropy":
         sequences.run_fasta_entropy(spark, args.tables, args.output)
     elif job == "merge_count_results":
         results.run_merge_count_results(spark, args.tables, args.output)
     elif job == "read_count_results":
         results.run_read_count_results(spark, args.tables, args.output, args.quarantine)
+    elif job == "compact_small_files" and args.input:
+        files.write_compacted_folders(files.read_small_files(spark, args.input), args.output, args.separator)
     elif job == "compact_small_files":
         files.run_compact_small_files(spark, args.tables, args.output, args.separator)
+    elif job == "compact_small_files_to_n" and args.input:
+        files.write_parts(files.read_small_files(spark, args.input), args.output, args.m, args.separator)
     elif job == "compact_small_files_to_n":
         files.run_compact_small_files_to_n(spark, args.tables, args.output, args.m, args.separator)
     elif job == "expand_archives":

@@ -93,6 +93,36 @@ def latest_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pick(spark, tables_dir, newest=True)
 
 
+def run_latest_count_results(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Merge the newest count of every key into a stored table keyed by key.
+
+    Each run merges the result files not yet committed to the store; a key
+    keeps the value of the newest file holding it (ties: greater path), so
+    an older file merged later never replaces a newer value.  Returns the
+    stored table: key, n, path, modified.
+    """
+    from tessera.sinks.keyed_table import KeyedTable
+
+    table = KeyedTable(spark, store, ["key"], "key string, n bigint, path string, modified timestamp_ntz")
+    lines = result_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified"))
+    pending = lines.select("path").distinct()
+    done = table.committed_batches()
+    if done:
+        committed = spark.createDataFrame([(p,) for p in sorted(done)], "path string")
+        pending = pending.join(committed, "path", "left_anti")
+    # One row per stored result file: the names of files, not their lines.
+    paths = [r[0] for r in pending.collect()]
+    if paths:
+        rows = parse_count_lines(lines.join(pending, "path", "left_semi"), keep=("path", "modified"))
+        newest = F.max_by(F.struct("n", "path", "modified"), F.struct("modified", "path")).alias("c")
+
+        def combine(u: DataFrame) -> DataFrame:
+            return u.groupBy("key").agg(newest).select("key", "c.n", "c.path", "c.modified")
+
+        table.merge(paths, combine(rows), combine)
+    return table.current()
+
+
 def first_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's count from the earliest file holding it (ties: smaller path)."""
     return _pick(spark, tables_dir, newest=False)

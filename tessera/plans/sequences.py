@@ -125,12 +125,26 @@ def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = 21, rsd
     return km.agg(F.count(F.lit(1)).alias("kmers"), F.approx_count_distinct("kmer", rsd).cast("double").alias("distinct_est"))
 
 
+def run_base_counts(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Stage A alone: write ``symbol<TAB>count`` text sorted by symbol."""
+    write_kv_text(base_counts(spark, tables_dir), "symbol", "n", output)
+
+
+def _refuse_existing(path: str) -> None:
+    from pyarrow import fs
+
+    filesystem, local = fs.FileSystem.from_uri(path)
+    if filesystem.get_file_info(local).type != fs.FileType.NotFound:
+        raise FileExistsError(f"output folder already exists: {path}")
+
+
 def run_fasta_entropy(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
-    """Two-stage entropy job writing into ``output`` (which must not exist).
+    """Two-stage entropy job writing into ``output``, which must not exist.
 
     Stage A writes ``symbol<TAB>count`` text to ``output/counts``; stage B
     reads it back and writes ``bases<TAB>entropy_bits`` to ``output/entropy``.
     """
+    _refuse_existing(output)
     counts_path = output.rstrip("/") + "/counts"
     entropy_path = output.rstrip("/") + "/entropy"
     write_kv_text(base_counts(spark, tables_dir), "symbol", "n", counts_path)

@@ -50,3 +50,14 @@ def test_small_count_lines(spark):
         33: "count does not fit 64 bits",
     }
     assert lines.where(F.col("line").isNull()).count() == 0
+
+
+def test_latest_results_store_replaces_older_values(spark, tables_dir, workdir):
+    import os
+
+    store = os.path.join(workdir, "latest")
+    got = results.run_latest_count_results(spark, tables_dir, store)
+    want = results.latest_count_results(spark, tables_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    again = results.run_latest_count_results(spark, tables_dir, store)
+    assert again.count() == want.count()
