@@ -28,6 +28,11 @@ def clean_tokens(tokens: DataFrame, token: str = "token") -> DataFrame:
     return tokens.select(*cols, clean_token(token).alias("word")).where(F.col("word") != "")
 
 
+def filter_term(df: DataFrame, term: str, col: str = "word") -> DataFrame:
+    """Rows whose cleaned ``col`` equals ``term`` exactly (case-sensitive)."""
+    return df.where(F.col(col) == F.lit(term))
+
+
 def words(df: DataFrame, keep: Sequence[str] = (), line: str = "line") -> DataFrame:
     """One row per cleaned word of every line (no positions), plus ``keep`` columns."""
     return df.select(*keep, F.explode(F.split(clean_line(line), " ")).alias("word")).where(F.col("word") != "")
