@@ -183,16 +183,23 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
 def approx_frequent_words(spark: SparkSession, tables_dir: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Heavy hitters: words holding more than ``phi`` of all word occurrences.
 
-    Counts come from the distributed word-count aggregation (partial per
-    task, spilling when large), so no task holds the whole vocabulary; they
-    are exact, which meets any error bound ``eps`` on the reported counts.
-    Words at or above ``phi - eps/2`` of the total are reported, which
-    includes every word above ``phi`` and none below ``phi - eps``.
+    Each task keeps a Misra-Gries summary of at most ``2 / eps`` counters
+    and summaries merge by addition (``tessera.operators.heavy_hitters``),
+    so memory and shuffle per task are bounded whatever the vocabulary.
+    Every word above ``phi`` of the total is reported, none below
+    ``phi - eps``, and each estimate is within ``eps`` of the total of the
+    true count.
     """
+    from tessera.operators.heavy_hitters import frequent
+
+    return frequent(words.words(corpus(spark, tables_dir, ["line"])), phi, eps)
+
+
+def frequent_words_exact(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:
+    """Words holding at least ``phi`` of all word occurrences, with exact counts."""
     counts = word_count_clean(spark, tables_dir)
     total = counts.select(F.sum("n")).scalar()
-    threshold = (F.lit(phi) - F.lit(eps) / 2) * total
-    return counts.where(F.col("n") >= threshold).select("word", F.col("n").alias("n_est"))
+    return counts.where(F.col("n") >= F.lit(phi) * total).select("word", F.col("n").alias("n_est"))
 
 
 def run_word_count_clean(spark: SparkSession, tables_dir: str, output: str) -> None:

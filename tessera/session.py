@@ -16,7 +16,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     provided by the deployment; the library never invents a machine-local
     folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    root = named or sc.getCheckpointDir()
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
