@@ -4,9 +4,11 @@ Burned area is mostly zero with a long tail, so the model predicts
 ``log1p(area)`` (hectares), as is usual for this kind of fire data.  The
 features are the fire-weather indices and weather readings (ffmc, dmc, dc,
 isi, temp, rh, wind, rain), the map cell (x, y) and one-hot month and
-weekday.  Training uses Spark MLlib's linear regression with elastic-net
-regularisation, whose solver aggregates over partitions, so it scales with
-the observations.
+weekday.  Training uses Spark MLlib's ridge linear regression with the
+normal-equation solver: one aggregation over the partitions builds the
+small Gram matrix, so training scales with the observations.  The feature
+rows are checkpointed once, so fitting and scoring do not parse the raw
+lines again, and all error measures come from one grouped aggregation.
 
 The observations are split into training and held-out rows; the result
 reports error on both, next to the baseline that always predicts the
@@ -16,7 +18,6 @@ training mean, so a reader sees whether the weather carries signal.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ def burned_area_pipeline() -> Pipeline:
     index = StringIndexer(inputCols=["month", "day"], outputCols=["month_i", "day_i"], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["month_i", "day_i"], outputCols=["month_v", "day_v"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "month_v", "day_v"], outputCol="features")
-    reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.5, standardization=True)
+    reg = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, solver="normal")
     return Pipeline(stages=[index, onehot, assemble, reg])
 
 
@@ -53,17 +54,26 @@ def burned_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_and_score(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Split ``rows`` (features and ``label``), fit, and score both splits."""
-    train, test = rows.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(spark)
+    split = F.when(F.rand(SEED) < F.lit(HOLDOUT_FRACTION), F.lit("test")).otherwise(F.lit("train"))
+    data = rows.withColumn("split", split).checkpoint()
+    train = data.where(F.col("split") == "train")
     fitted = burned_area_pipeline().fit(train)
     mean_label = train.select(F.avg("label")).first()[0] or 0.0
 
-    out = []
-    for split, part in (("train", train), ("test", test)):
-        pred = fitted.transform(part)
-        base = part.withColumn("prediction", F.lit(float(mean_label)))
-        for model, scored in (("linear_regression", pred), ("mean_baseline", base)):
-            ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-            n = scored.count()
-            metrics = [ev.setMetricName(m).evaluate(scored) if n else None for m in ("rmse", "mae", "r2")]
-            out.append((model, split, n, *metrics))
-    return spark.createDataFrame(out, "model string, split string, rows bigint, rmse double, mae double, r2 double")
+    scored = fitted.transform(data).select("split", "label", "prediction")
+    both = scored.select(F.lit("linear_regression").alias("model"), "*").unionByName(
+        scored.select(F.lit("mean_baseline").alias("model"), "split", "label", F.lit(float(mean_label)).alias("prediction"))
+    )
+    err = F.col("label") - F.col("prediction")
+    agg = both.groupBy("model", "split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sum(err * err).alias("_sse"),
+        F.var_pop("label").alias("_var"),
+    )
+    r2 = F.lit(1.0) - F.col("_sse") / (F.col("_var") * F.col("rows"))
+    return agg.select("model", "split", "rows", "rmse", "mae", r2.alias("r2"))
