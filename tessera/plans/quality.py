@@ -1,5 +1,6 @@
 """Data-quality reports over the landed files: late landings, repeated
-deliveries and the kinds of archive members.
+deliveries, per-run and per-file validation, kinds of archive members, and
+word counts by the period in the path.
 
 Late files matter to every job that partitions by landing day or merges
 daily partials: a file whose landing time lies weeks after the period in
@@ -102,3 +103,86 @@ FROM d GROUP BY station"""
 REPEATED_CORPUS_DELIVERIES_SQL = """SELECT path, count(*)::BIGINT AS rows, count(DISTINCT byte_offset)::BIGINT AS lines,
        (count(*) - count(DISTINCT byte_offset))::BIGINT AS extra_rows
 FROM corpus_lines GROUP BY path HAVING count(*) > count(DISTINCT byte_offset)"""
+
+
+def word_count_by_path_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned word counts per month folder of the corpus path (``yyyy-mm``).
+
+    These are the partial results a monthly rerun merges; unlike counts by
+    landing day, they do not move when a file lands late.
+    """
+    from tessera.operators import words
+
+    lines = read_table(spark, tables_dir, "corpus_lines", ["path", "line"])
+    month = F.regexp_extract("path", r"/(\d{4}-\d{2})/", 1).alias("month")
+    return words.word_counts(lines.select(month, "line"), by=["month"])
+
+
+def count_results_by_run_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored run folder: part files, lines, valid lines, rejected lines and the count total."""
+    from tessera.plans.results import check_count_lines
+
+    lines = read_table(spark, tables_dir, "result_lines", ["path", "line"])
+    c = check_count_lines(lines).select(
+        F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("run"),
+        "path",
+        (F.col("_tab") & F.col("_n").isNotNull()).alias("ok"),
+        "_n",
+    )
+    per_file = c.groupBy("run", "path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("ok").cast("long")).alias("valid"),
+        F.sum(F.when(F.col("ok"), F.col("_n"))).alias("total"),
+    )
+    agg = per_file.groupBy("run").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("valid").cast("bigint").alias("valid"),
+        F.sum("total").cast("bigint").alias("total"),
+    )
+    return agg.select("run", "files", "lines", "valid", (F.col("lines") - F.col("valid")).alias("rejected"), "total")
+
+
+def fasta_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per FASTA file: lines, headers, blank lines, CRLF lines and lines before the first header."""
+    lines = read_table(spark, tables_dir, "fasta_lines", ["path", "byte_offset", "line"])
+    is_header = F.col("line").startswith(">")
+    per_file = lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(is_header.cast("long")).cast("bigint").alias("headers"),
+        F.sum((F.regexp_replace("line", r"\r\z", "") == "").cast("long")).cast("bigint").alias("blank_lines"),
+        F.sum(F.col("line").endswith("\r").cast("long")).cast("bigint").alias("crlf_lines"),
+    )
+    # Lines before the first header belong to no record in the block-wise
+    # record scan, which never gathers a whole file in one task.
+    from tessera.sources.fasta import assign_records
+
+    lead = assign_records(lines).where(F.col("record").isNull()).groupBy("path").agg(F.count(F.lit(1)).alias("before_first_header"))
+    return per_file.join(lead, "path", "left").select(
+        "path", "lines", "headers", "blank_lines", "crlf_lines",
+        F.coalesce("before_first_header", F.lit(0)).cast("bigint").alias("before_first_header"),
+    )
+
+
+WORD_COUNT_BY_PATH_MONTH_SQL = r"""WITH l AS (
+  SELECT regexp_extract(path, '/([0-9]{4}-[0-9]{2})/', 1) AS month, line FROM corpus_lines
+), t AS (SELECT month, unnest(string_split(line, ' ')) AS token FROM l),
+w AS (SELECT month, regexp_replace(token, '[^A-Za-z0-9]', '', 'g') AS word FROM t)
+SELECT month, word, count(*)::BIGINT AS n FROM w WHERE word <> '' GROUP BY month, word"""
+COUNT_RESULTS_BY_RUN_CHECK_SQL = r"""WITH rl AS (
+  SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS run, regexp_replace(line, '\r$', '') AS t FROM result_lines
+), p AS (
+  SELECT run, path, CASE WHEN strpos(t, chr(9)) > 0 AND regexp_full_match(substr(t, strpos(t, chr(9)) + 1), '-?[0-9]+')
+                         THEN TRY_CAST(substr(t, strpos(t, chr(9)) + 1) AS BIGINT) END AS n FROM rl
+)
+SELECT run, count(DISTINCT path)::BIGINT AS files, count(*)::BIGINT AS lines, count(n)::BIGINT AS valid,
+       (count(*) - count(n))::BIGINT AS rejected, sum(n)::BIGINT AS total
+FROM p GROUP BY run"""
+FASTA_FILE_CHECK_SQL = r"""WITH f AS (
+  SELECT path, byte_offset, line, starts_with(line, '>') AS hdr FROM fasta_lines
+), first AS (SELECT path, min(CASE WHEN hdr THEN byte_offset END) AS fh FROM f GROUP BY path)
+SELECT f.path, count(*)::BIGINT AS lines, sum(hdr::INT)::BIGINT AS headers,
+       sum((regexp_replace(line, '\r$', '') = '')::INT)::BIGINT AS blank_lines,
+       sum(ends_with(line, chr(13))::INT)::BIGINT AS crlf_lines,
+       sum((fh IS NULL OR byte_offset < fh)::INT)::BIGINT AS before_first_header
+FROM f JOIN first USING (path) GROUP BY f.path"""

@@ -25,7 +25,8 @@ def result_lines(spark: SparkSession, tables_dir: str, columns=("path", "byte_of
     return read_table(spark, tables_dir, "result_lines", list(columns))
 
 
-def _checked(lines: DataFrame) -> DataFrame:
+def check_count_lines(lines: DataFrame) -> DataFrame:
+    """Add the checks of a stored line: ``_tab``, ``_key``, ``_count_text`` and ``_n``."""
     t = drop_cr("line")
     tab = F.instr(t, "\t")
     count_text = t.substr(tab + 1, F.lit(1 << 30))
@@ -48,13 +49,13 @@ def _reason() -> Column:
 
 def parse_count_lines(lines: DataFrame, keep=("path", "byte_offset")) -> DataFrame:
     """Valid stored lines as ``keep`` columns, ``key`` and ``n``."""
-    c = _checked(lines)
+    c = check_count_lines(lines)
     return c.where(F.col("_tab") & F.col("_n").isNotNull()).select(*keep, F.col("_key").alias("key"), F.col("_n").alias("n"))
 
 
 def quarantine_count_lines(lines: DataFrame) -> DataFrame:
     """Invalid stored lines with path, byte_offset, the raw line and a reason."""
-    c = _checked(lines)
+    c = check_count_lines(lines)
     bad = ~(F.col("_tab") & F.col("_n").isNotNull())
     return c.where(bad).select("path", "byte_offset", "line", _reason().alias("reason"))
 

@@ -11,6 +11,9 @@ CASES = [
     (quality.late_corpus_files_by_source, quality.LATE_CORPUS_FILES_BY_SOURCE_SQL),
     (quality.late_weather_files_by_station, quality.LATE_WEATHER_FILES_BY_STATION_SQL),
     (quality.repeated_corpus_deliveries, quality.REPEATED_CORPUS_DELIVERIES_SQL),
+    (quality.word_count_by_path_month, quality.WORD_COUNT_BY_PATH_MONTH_SQL),
+    (quality.count_results_by_run_check, quality.COUNT_RESULTS_BY_RUN_CHECK_SQL),
+    (quality.fasta_file_check, quality.FASTA_FILE_CHECK_SQL),
 ]
 
 
