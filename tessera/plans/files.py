@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import words
 from tessera.sinks.files import write_grouped_files
 from tessera.sources import archives as arc
 from tessera.sources.tables import read_table
