@@ -114,14 +114,14 @@ def duplicate_sequence_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmer_counts(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
-    """Occurrences of every k-mer (overlapping, within records)."""
-    km = sequences.kmers(fasta_records(spark, tables_dir), k)
+    """Occurrences of every k-mer (overlapping, within records), cut tile by tile."""
+    km = sequences.kmers_from_lines(fasta.sequence_lines(fasta_lines(spark, tables_dir)), k)
     return km.groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = 21, rsd: float = 0.01) -> DataFrame:
     """Exact k-mer occurrences and a HyperLogLog++ estimate of distinct k-mers."""
-    km = sequences.kmers(fasta_records(spark, tables_dir), k)
+    km = sequences.kmers_from_lines(fasta.sequence_lines(fasta_lines(spark, tables_dir)), k)
     return km.agg(F.count(F.lit(1)).alias("kmers"), F.approx_count_distinct("kmer", rsd).cast("double").alias("distinct_est"))
 
 

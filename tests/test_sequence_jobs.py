@@ -82,3 +82,17 @@ def test_windowed_entropy_with_tiny_blocks(spark, tables_dir, monkeypatch):
     """Window positions stay right when records span many blocks."""
     monkeypatch.setattr(fasta, "BLOCK_BYTES", 300)
     assert_same_rows(sequences.windowed_entropy(spark, tables_dir), sequences.WINDOWED_ENTROPY_SQL, tables_dir)
+
+
+@pytest.mark.parametrize("k,tile", [(4, 7), (21, 5), (4, 4096)])
+def test_line_level_kmers_equal_record_kmers(spark, tables_dir, monkeypatch, k, tile):
+    """Cutting k-mers tile by tile equals cutting them from whole records."""
+    from pyspark.sql import functions as F
+
+    from tessera.operators import sequences as seqops
+
+    monkeypatch.setattr(fasta, "BLOCK_BYTES", 500)
+    lines = sequences.fasta_lines(spark, tables_dir)
+    a = seqops.kmers_from_lines(fasta.sequence_lines(lines), k, tile).groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
+    b = seqops.kmers(fasta.records(lines), k).groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
