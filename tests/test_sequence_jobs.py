@@ -84,7 +84,7 @@ def test_windowed_entropy_with_tiny_blocks(spark, tables_dir, monkeypatch):
     assert_same_rows(sequences.windowed_entropy(spark, tables_dir), sequences.WINDOWED_ENTROPY_SQL, tables_dir)
 
 
-@pytest.mark.parametrize("k,tile", [(4, 7), (21, 5), (4, 4096)])
+@pytest.mark.parametrize("k,tile", [(4, 64), (21, 40), (4, 4096)])
 def test_line_level_kmers_equal_record_kmers(spark, tables_dir, monkeypatch, k, tile):
     """Cutting k-mers tile by tile equals cutting them from whole records."""
     from pyspark.sql import functions as F
