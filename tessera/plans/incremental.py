@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import words
 from tessera.plans.corpus import corpus
-from tessera.plans.weather import weather_lines
+from tessera.plans.weather import MERGE_MEAN_PARTIALS_SQL, weather_lines
 from tessera.session import fresh_folder
 from tessera.sinks.keyed_table import KeyedTable
 from tessera.sources import weather as wx
@@ -97,3 +97,13 @@ def run_daily_mean_wind_upsert(spark: SparkSession, tables_dir: str, store: str,
 def daily_mean_wind_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily mean-wind job over every landing day into a new store."""
     return run_daily_mean_wind_upsert(spark, tables_dir, fresh_folder(spark, "daily-mean-wind"))
+
+
+# Reference SQL (DuckDB): what the stored summaries hold after every landing
+# day has been merged, whatever the order of runs, reruns and restarts.
+DAILY_WORD_COUNT_UPSERT_SQL = r"""WITH l AS (
+  SELECT CAST(modified AS DATE) AS day, unnest(string_split(line, ' ')) AS token FROM corpus_lines
+), w AS (SELECT day, regexp_replace(token, '[^A-Za-z0-9]', '', 'g') AS word FROM l)
+SELECT word, count(*)::BIGINT AS n, max(day) AS last_day FROM w WHERE word <> '' GROUP BY word"""
+
+DAILY_MEAN_WIND_UPSERT_SQL = MERGE_MEAN_PARTIALS_SQL

@@ -44,3 +44,12 @@ def test_daily_mean_wind_upsert_equals_merged_partials(spark, tables_dir, workdi
         assert r["mean_wind"] == pytest.approx(expected[m]["mean_wind"], rel=1e-12)
     q = incremental.monthly_wind_table(spark, store).side_output("quarantine")
     assert q.count() == weather.quarantine_weather_lines(spark, tables_dir).count()
+
+
+def test_daily_jobs_match_sql(spark, tables_dir):
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(incremental.daily_word_count_upsert(spark, tables_dir), incremental.DAILY_WORD_COUNT_UPSERT_SQL, tables_dir)
+    assert_same_rows(
+        incremental.daily_mean_wind_upsert(spark, tables_dir), incremental.DAILY_MEAN_WIND_UPSERT_SQL, tables_dir, rel=1e-9
+    )
