@@ -33,7 +33,7 @@ SMOKE_NUMBER = 10
 
 
 def corpus(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("path", "byte_offset", "line")) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_lines", list(columns))
+    return read_table(spark, tables_dir, "corpus_lines", list(columns), spread_rows=True)
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

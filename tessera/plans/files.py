@@ -146,7 +146,7 @@ def small_files_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archives", ["path", "length", "content"])
+    return read_table(spark, tables_dir, "archives", ["path", "length", "content"], spread_rows=True)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -48,10 +48,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df if splits >= cores else df.repartition(cores)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one input table, keeping only ``columns`` when given."""
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None, spread_rows: bool = False
+) -> DataFrame:
+    """Read one input table, keeping only ``columns`` when given.
+
+    ``spread_rows`` asks for ``spread``: worth it before heavy per-row work
+    (tokenizing every line, decoding archives), not before light filters or
+    an immediate shuffle.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df.select(*columns) if columns else df)
+    df = df.select(*columns) if columns else df
+    return spread(df) if spread_rows else df
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
