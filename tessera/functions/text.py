@@ -3,8 +3,8 @@
 All of these are built-in Spark expressions, so they run inside whole-stage
 codegen and never send rows to Python.
 
-Tokenizing follows the classic Java ``String.split(" ")`` contract that the
-word-count jobs were written against:
+Tokenizing follows the rules of Java's ``String.split(" ")``, so counts agree
+with word counts produced by line-oriented Java jobs:
 
 * a line is split at every single space (U+0020); leading and inner empty
   pieces are kept, empty pieces at the end are dropped;

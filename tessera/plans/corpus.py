@@ -222,7 +222,7 @@ def run_smoke_constant(spark: SparkSession, tables_dir: str, output: str) -> Non
     write_kv_text(smoke_constant(spark, tables_dir), "key", "value", output)
 
 
-# Reference SQL (DuckDB) stating what each corpus job returns, token by token.
+# Expected-result SQL (DuckDB) stating what each corpus job returns, token by token.
 # The tests run these over the same tables and compare.  They tokenize and
 # clean every token separately, an independent route from the line-level
 # cleaning the jobs use.

@@ -191,7 +191,7 @@ def run_expand_archives(spark: SparkSession, input_path: str, output: str, quara
     s.where(~F.col("readable")).select("path", "length", "reason").write.mode("errorifexists").parquet(quarantine_output)
 
 
-# Reference SQL (DuckDB) for the small-file jobs.
+# Expected-result SQL (DuckDB) for the small-file jobs.
 COMPACT_SMALL_FILES_SQL = r"""WITH f AS (
   SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS dir, path, content FROM small_files
 )

@@ -99,7 +99,7 @@ def daily_mean_wind_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_mean_wind_upsert(spark, tables_dir, fresh_folder(spark, "daily-mean-wind"))
 
 
-# Reference SQL (DuckDB): what the stored summaries hold after every landing
+# Expected-result SQL (DuckDB): what the stored summaries hold after every landing
 # day has been merged, whatever the order of runs, reruns and restarts.
 DAILY_WORD_COUNT_UPSERT_SQL = r"""WITH l AS (
   SELECT CAST(modified AS DATE) AS day, unnest(string_split(line, ' ')) AS token FROM corpus_lines

@@ -80,7 +80,7 @@ def archive_member_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the quality reports.
+# Expected-result SQL (DuckDB) for the quality reports.
 LATE_CORPUS_FILES_BY_SOURCE_SQL = r"""WITH f AS (
   SELECT path, source, min(modified) AS landed FROM corpus_lines GROUP BY path, source
 ), d AS (

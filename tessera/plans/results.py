@@ -155,7 +155,7 @@ def run_read_count_results(spark: SparkSession, tables_dir: str, output: str, qu
     quarantine_count_results(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_output)
 
 
-# Reference SQL (DuckDB) for the stored-result jobs.
+# Expected-result SQL (DuckDB) for the stored-result jobs.
 VALID_COUNT_LINES_SQL = r"""
 rl AS (
   SELECT path, byte_offset, line, modified, regexp_replace(line, '\r$', '') AS t FROM result_lines

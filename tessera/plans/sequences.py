@@ -154,7 +154,7 @@ def run_fasta_entropy(spark: SparkSession, tables_dir: str, output: str) -> Data
     return result
 
 
-# Reference SQL (DuckDB) for the sequence jobs.  Records are rebuilt with a
+# Expected-result SQL (DuckDB) for the sequence jobs.  Records are rebuilt with a
 # per-file window and string_agg, an independent route from the block scan.
 FASTA_RECORDS_SQL_BASE = r"""
 fl AS (

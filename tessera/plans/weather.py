@@ -183,7 +183,7 @@ def run_mean_wind_partials(spark: SparkSession, tables_dir: str, output: str) ->
     mean_wind_partials(spark, tables_dir).write.mode("errorifexists").parquet(output)
 
 
-# Reference SQL (DuckDB) for the weather jobs.  It validates every field
+# Expected-result SQL (DuckDB) for the weather jobs.  It validates every field
 # separately, an independent route from the single whole-line pattern.
 VALID_WEATHER_SQL = r"""
 wl AS (
