@@ -163,10 +163,19 @@ def write_daily_word_counts(counts: DataFrame, path: str) -> None:
 
 
 def smoke_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One constant row when the corpus has any line, none otherwise."""
-    lines = corpus(spark, tables_dir, ["path"])
-    seen = lines.groupBy().agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 0)
-    return seen.select(F.lit(SMOKE_KEY + SMOKE_VALUE).alias("key"), F.lit(SMOKE_NUMBER).cast("int").alias("value"))
+    """One constant row when the corpus has any line, none otherwise.
+
+    Every line maps to the constant key and value; one value per key is
+    kept (``first_by_key``, a partial aggregate in every task), then the
+    key and value are joined and the literal 10 attached.
+    """
+    from tessera.operators.stats import first_by_key
+
+    lines = corpus(spark, tables_dir, ["path", "byte_offset"]).select(
+        F.lit(SMOKE_KEY).alias("k"), F.lit(SMOKE_VALUE).alias("v"), "path", "byte_offset"
+    )
+    one = first_by_key(lines.select("k", "v", F.struct("path", "byte_offset").alias("o")), ["k"], "v", "o")
+    return one.select(F.concat("k", "v").alias("key"), F.lit(SMOKE_NUMBER).cast("int").alias("value"))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -57,3 +57,21 @@ def test_counts_do_not_depend_on_partitioning(spark, tables_dir, parts):
     base = words.word_counts(lines)
     other = words.word_counts(lines.repartition(parts))
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_first_by_key_takes_the_smallest_order(spark):
+    from tessera.operators.stats import first_by_key
+
+    rows = [("a", "x", 3), ("a", "y", 1), ("b", "z", 2), ("a", "w", 2)]
+    df = spark.createDataFrame(rows, "k string, v string, o int").repartition(3)
+    got = {r["k"]: r["v"] for r in first_by_key(df, ["k"], "v", "o").collect()}
+    assert got == {"a": "y", "b": "z"}
+
+
+def test_smoke_job_gives_no_row_for_empty_input(spark, workdir):
+    import os
+
+    empty = spark.createDataFrame([], "path string, byte_offset bigint, line string, source string, modified timestamp_ntz")
+    folder = os.path.join(workdir, "tables")
+    empty.write.parquet(os.path.join(folder, "corpus_lines.parquet"))
+    assert corpus.smoke_constant(spark, folder).count() == 0
