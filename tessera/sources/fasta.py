@@ -44,19 +44,26 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
     """
     block_bytes = block_bytes or BLOCK_BYTES
     text = drop_cr("line")
-    df = lines.select(
-        "path",
-        "byte_offset",
-        text.alias("text"),
-        F.floor(F.col("byte_offset") / F.lit(block_bytes)).alias("block"),
-    ).withColumn("is_header", F.col("text").startswith(">"))
+    # Lines are shuffled once by (file, block).  The header flag is derived
+    # after the shuffle, so the line windows and the block summary read the
+    # same exchange (Spark reuses it) instead of scanning the lines twice.
+    df = (
+        lines.where(F.col("path").isNotNull() & F.col("byte_offset").isNotNull())
+        .select(
+            "path",
+            "byte_offset",
+            text.alias("text"),
+            F.floor(F.col("byte_offset") / F.lit(block_bytes)).alias("block"),
+        )
+        .repartition("path", "block")
+        .withColumn("is_header", F.col("text").startswith(">"))
+    )
     header_offset = F.when(F.col("is_header"), F.col("byte_offset"))
 
     in_block = Window.partitionBy("path", "block").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("_local", F.max(header_offset).over(in_block))
 
-    # One summary row per (file, block): a partial aggregate in every task,
-    # so this branch shuffles a few rows per task, not the lines.
+    # One summary row per (file, block), grouped on the existing partitioning.
     blocks = df.groupBy("path", "block").agg(F.max(header_offset).alias("_last"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select("path", "block", F.max("_last").over(earlier).alias("_carry"))
