@@ -61,16 +61,28 @@ def term_count(df: DataFrame, term: str, by: Sequence[str] = (), line: str = "li
     return matches.groupBy(*by, F.lit(term).alias("word")).agg(F.sum("_m").cast("bigint").alias("n"))
 
 
+# Up to this many terms are matched with a literal set inside the scan stage;
+# longer lists are joined as a table.
+LITERAL_TERMS_LIMIT = 1000
+
+
 def term_counts(df: DataFrame, terms: Sequence[str], line: str = "line") -> DataFrame:
     """Occurrences of each of several cleaned terms: ``term``, ``n``.
 
-    The term list is a small literal array (its size is the caller's list),
-    so the filter runs inside the scan stage without a join.
+    A short list is a literal set tested inside the scan stage.  A long
+    list becomes a one-column table joined to the words after their
+    partial count; Spark broadcasts it only when its measured size is under
+    the broadcast threshold and shuffles both sides otherwise.
     """
     wanted = sorted(set(terms))
-    arr = F.array(*[F.lit(t) for t in wanted]) if wanted else F.array().cast("array<string>")
-    ws = words(df, (), line).where(F.array_contains(arr, F.col("word")))
-    return ws.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    ws = words(df, (), line)
+    if len(wanted) <= LITERAL_TERMS_LIMIT:
+        arr = F.array(*[F.lit(t) for t in wanted]) if wanted else F.array().cast("array<string>")
+        ws = ws.where(F.array_contains(arr, F.col("word")))
+        return ws.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    table = df.sparkSession.createDataFrame([(t,) for t in wanted], "term string")
+    counts = ws.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(table, "term", "left_semi")
 
 
 def term_occurrences(df: DataFrame, term: str, keep: Sequence[str] = ("path", "byte_offset"), line: str = "line") -> DataFrame:

@@ -75,3 +75,12 @@ def test_smoke_job_gives_no_row_for_empty_input(spark, workdir):
     folder = os.path.join(workdir, "tables")
     empty.write.parquet(os.path.join(folder, "corpus_lines.parquet"))
     assert corpus.smoke_constant(spark, folder).count() == 0
+
+
+def test_long_term_lists_match_short_ones(spark, tables_dir, monkeypatch):
+    terms = ["Do", "do", "it", "unto", "111", "D-o", "nothing-here"]
+    lines = corpus.corpus(spark, tables_dir, ["line"])
+    short = sorted(map(tuple, words.term_counts(lines, terms).collect()))
+    monkeypatch.setattr(words, "LITERAL_TERMS_LIMIT", 2)
+    long = sorted(map(tuple, words.term_counts(lines, terms).collect()))
+    assert short == long and len(short) == 5
