@@ -228,8 +228,6 @@ DUPLICATE_SEQUENCE_IDS_SQL = f"""WITH {FASTA_RECORDS_SQL_BASE}
 SELECT seq_id, count(*)::BIGINT AS records, count(DISTINCT path)::BIGINT AS files
 FROM recs WHERE seq_id <> '' GROUP BY seq_id HAVING count(*) >= 2"""
 KMER_COUNTS_SQL = f"""WITH {FASTA_RECORDS_SQL_BASE},
-k AS (
-  SELECT unnest(list_transform(range(1, length(sequence) - 2), lambda i: substr(upper(sequence), i, 4))) AS kmer
-  FROM recs WHERE length(sequence) >= 4
-)
+u AS (SELECT upper(sequence) AS s, length(sequence) AS n FROM recs WHERE length(sequence) >= 4),
+k AS (SELECT unnest(list_transform(range(1, n - 2), lambda i: substr(s, i, 4))) AS kmer FROM u)
 SELECT kmer, count(*)::BIGINT AS n FROM k GROUP BY kmer"""

@@ -68,8 +68,8 @@ def test_kmers_law(spark, tables_dir):
     got = sequences.approx_distinct_kmers(spark, tables_dir).collect()[0]
     exact = duckdb_frame(
         f"""WITH {sequences.FASTA_RECORDS_SQL_BASE},
-        k AS (SELECT unnest(list_transform(range(1, length(sequence) - 19), lambda i: substr(upper(sequence), i, 21))) AS kmer
-              FROM recs WHERE length(sequence) >= 21)
+        u AS (SELECT upper(sequence) AS s, length(sequence) AS n FROM recs WHERE length(sequence) >= 21),
+        k AS (SELECT unnest(list_transform(range(1, n - 19), lambda i: substr(s, i, 21))) AS kmer FROM u)
         SELECT count(*) AS kmers, count(DISTINCT kmer) AS d FROM k""",
         tables_dir,
     ).iloc[0]
