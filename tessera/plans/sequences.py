@@ -125,6 +125,30 @@ def approx_distinct_kmers(spark: SparkSession, tables_dir: str, k: int = 21, rsd
     return km.agg(F.count(F.lit(1)).alias("kmers"), F.approx_count_distinct("kmer", rsd).cast("double").alias("distinct_est"))
 
 
+def kmer_spectrum(spark: SparkSession, tables_dir: str, k: int = 21) -> DataFrame:
+    """How many distinct k-mers occur exactly ``n`` times: ``n``, ``kmers``.
+
+    The spectrum of k-mer multiplicities summarises repeats and coverage;
+    it is two grouped aggregations over the k-mer counts.
+    """
+    counts = sequences.kmers_from_lines(fasta.sequence_lines(fasta_lines(spark, tables_dir)), k).groupBy("kmer").count()
+    return counts.groupBy(F.col("count").alias("n")).agg(F.count(F.lit(1)).alias("kmers"))
+
+
+def identical_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of non-empty records with the same sequence (case folded).
+
+    Output: ``digest`` (SHA-256 of the upper-cased sequence), ``length``,
+    ``records`` and ``files``, for every sequence held by two or more
+    records.  Records are grouped by digest, so only 32-byte keys shuffle.
+    """
+    recs = fasta_records(spark, tables_dir).where(F.col("length") > 0)
+    keyed = recs.select("path", F.sha2(F.upper("sequence"), 256).alias("digest"), "length")
+    per_file = keyed.groupBy("digest", "length", "path").agg(F.count(F.lit(1)).alias("r"))
+    agg = per_file.groupBy("digest", "length").agg(F.sum("r").cast("bigint").alias("records"), F.count(F.lit(1)).alias("files"))
+    return agg.where(F.col("records") >= 2)
+
+
 def run_base_counts(spark: SparkSession, tables_dir: str, output: str) -> None:
     """Stage A alone: write ``symbol<TAB>count`` text sorted by symbol."""
     write_kv_text(base_counts(spark, tables_dir), "symbol", "n", output)

@@ -96,3 +96,37 @@ def test_line_level_kmers_equal_record_kmers(spark, tables_dir, monkeypatch, k,
     a = seqops.kmers_from_lines(fasta.sequence_lines(lines), k, tile).groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
     b = seqops.kmers(fasta.records(lines), k).groupBy("kmer").agg(F.count(F.lit(1)).alias("n"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _records_py(tables_dir):
+    import hashlib
+
+    rows = duckdb_frame(f"WITH {sequences.FASTA_RECORDS_SQL_BASE} SELECT path, sequence FROM recs", tables_dir)
+    return [(p, s, hashlib.sha256(s.upper().encode()).hexdigest()) for p, s in zip(rows["path"], rows["sequence"])]
+
+
+def test_kmer_spectrum_matches_direct_counting(spark, tables_dir):
+    from collections import Counter
+
+    counts = Counter()
+    for _, seq, _ in _records_py(tables_dir):
+        s = seq.upper()
+        for i in range(len(s) - 20):
+            counts[s[i : i + 21]] += 1
+    want = Counter(counts.values())
+    got = {r["n"]: r["kmers"] for r in sequences.kmer_spectrum(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_tables_dir"])
+def test_identical_sequences_match_direct_grouping(spark, request, which):
+    from collections import defaultdict
+
+    tables = request.getfixturevalue(which)
+    groups = defaultdict(list)
+    for path, seq, digest in _records_py(tables):
+        if seq:
+            groups[(digest, len(seq))].append(path)
+    want = {k: (len(v), len(set(v))) for k, v in groups.items() if len(v) >= 2}
+    got = {(r["digest"], r["length"]): (r["records"], r["files"]) for r in sequences.identical_sequences(spark, tables).collect()}
+    assert got == want
