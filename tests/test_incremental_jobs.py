@@ -53,3 +53,17 @@ def test_daily_jobs_match_sql(spark, tables_dir):
     assert_same_rows(
         incremental.daily_mean_wind_upsert(spark, tables_dir), incremental.DAILY_MEAN_WIND_UPSERT_SQL, tables_dir, rel=1e-9
     )
+
+
+def test_uncommitted_snapshot_is_ignored(spark, tables_dir, workdir):
+    """A stop between writing a snapshot and committing it leaves no trace in the totals."""
+    store = os.path.join(workdir, "totals")
+    days = sorted(r[0] for r in corpus.corpus(spark, tables_dir, ["modified"]).select(F.to_date("modified")).distinct().collect())
+    incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=days[:3])
+    # An orphaned snapshot, as a stopped run would leave it (made up for the test).
+    spark.createDataFrame([("bogus", 999, None)], incremental.WORD_TOTALS_SCHEMA).write.parquet(
+        os.path.join(store, "v-000001-orphan")
+    )
+    got = incremental.run_daily_word_count_upsert(spark, tables_dir, store)
+    expected = {r["word"]: r["n"] for r in corpus.word_count_clean(spark, tables_dir).collect()}
+    assert {r["word"]: r["n"] for r in got.collect()} == expected
