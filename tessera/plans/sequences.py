@@ -255,3 +255,12 @@ KMER_COUNTS_SQL = f"""WITH {FASTA_RECORDS_SQL_BASE},
 u AS (SELECT upper(sequence) AS s, length(sequence) AS n FROM recs WHERE length(sequence) >= 4),
 k AS (SELECT unnest(list_transform(range(1, n - 2), lambda i: substr(s, i, 4))) AS kmer FROM u)
 SELECT kmer, count(*)::BIGINT AS n FROM k GROUP BY kmer"""
+KMER_SPECTRUM_SQL = f"""WITH {FASTA_RECORDS_SQL_BASE},
+u AS (SELECT upper(sequence) AS s, length(sequence) AS n FROM recs WHERE length(sequence) >= 21),
+k AS (SELECT unnest(list_transform(range(1, n - 19), lambda i: substr(s, i, 21))) AS kmer FROM u),
+c AS (SELECT kmer, count(*) AS m FROM k GROUP BY kmer)
+SELECT m::BIGINT AS n, count(*)::BIGINT AS kmers FROM c GROUP BY m"""
+IDENTICAL_SEQUENCES_SQL = f"""WITH {FASTA_RECORDS_SQL_BASE}
+SELECT sha256(upper(sequence)) AS digest, length(sequence)::BIGINT AS length, count(*)::BIGINT AS records,
+       count(DISTINCT path)::BIGINT AS files
+FROM recs WHERE sequence <> '' GROUP BY sha256(upper(sequence)), length(sequence) HAVING count(*) >= 2"""

@@ -18,6 +18,7 @@ CASES = [
     (sequences.sequence_length_stats_by_file, sequences.SEQUENCE_LENGTH_STATS_BY_FILE_SQL),
     (sequences.duplicate_sequence_ids, sequences.DUPLICATE_SEQUENCE_IDS_SQL),
     (sequences.kmer_counts, sequences.KMER_COUNTS_SQL),
+    (sequences.identical_sequences, sequences.IDENTICAL_SEQUENCES_SQL),
 ]
 
 
@@ -116,6 +117,7 @@ def test_kmer_spectrum_matches_direct_counting(spark, tables_dir):
     want = Counter(counts.values())
     got = {r["n"]: r["kmers"] for r in sequences.kmer_spectrum(spark, tables_dir).collect()}
     assert got == dict(want)
+    assert_same_rows(sequences.kmer_spectrum(spark, tables_dir), sequences.KMER_SPECTRUM_SQL, tables_dir)
 
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_tables_dir"])
