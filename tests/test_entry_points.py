@@ -81,3 +81,23 @@ def test_fasta_entropy_job_two_stages(spark, tables_dir, workdir):
     bases, bits = line.split("\t")
     want = sequences.fasta_entropy(spark, tables_dir).collect()[0]
     assert int(bases) == want["bases"] and float(bits) == pytest.approx(want["entropy_bits"], rel=1e-12)
+
+
+def test_folder_compaction_and_latest_store_commands(spark, tables_dir, workdir):
+    from tessera.plans import results
+
+    src = os.path.join(workdir, "inbox", "drop-01")
+    os.makedirs(src)
+    for name, text in (("a.txt", "one\n"), ("b.txt", "two")):
+        with open(os.path.join(src, name), "w") as fh:
+            fh.write(text)
+    out = os.path.join(workdir, "merged")
+    main(["compact_small_files", "--input", os.path.join(workdir, "inbox"), "--output", out, "--separator", "|"])
+    written = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".txt")]
+    assert len(written) == 1
+    with open(written[0]) as fh:
+        assert fh.read() == "one\n|two|"
+    store = os.path.join(workdir, "latest")
+    main(["latest_count_results", "--tables", tables_dir, "--store", store])
+    stored = results.run_latest_count_results(spark, tables_dir, store)
+    assert stored.count() == results.latest_count_results(spark, tables_dir).count()
