@@ -31,3 +31,16 @@ CASES = [
 def test_corpus_job_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+def test_daily_counts_are_written_one_folder_per_day(spark, tables_dir, workdir):
+    import os
+
+    counts = corpus.daily_word_counts(spark, tables_dir)
+    out = os.path.join(workdir, "daily")
+    corpus.write_daily_word_counts(counts, out)
+    days = {r["day"] for r in counts.select("day").distinct().collect()}
+    folders = {d for d in os.listdir(out) if d.startswith("day=")}
+    assert folders == {f"day={d.isoformat()}" for d in days}
+    back = spark.read.parquet(out).select("day", "word", "n")
+    assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
