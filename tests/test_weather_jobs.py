@@ -101,3 +101,19 @@ def test_quantiles_meet_rank_bound(spark, tables_dir):
             assert positions, (month, name, v)
             target = math.ceil(x * n)
             assert min(abs(i - target) for i in positions) <= 0.01 * n + 1
+
+
+def test_stored_partials_merge_to_monthly_means(spark, tables_dir, workdir):
+    import os
+
+    out = os.path.join(workdir, "partials")
+    weather.run_mean_wind_partials(spark, tables_dir, out)
+    stored = spark.read.parquet(out)
+    merged = {r["month"]: r["mean_wind"] for r in weather.merge_mean_partials(spark, tables_dir, stored).collect()}
+    direct = {r["month"]: r["mean_wind"] for r in weather.mean_wind_by_month(spark, tables_dir).collect()}
+    assert set(merged) == set(direct)
+    assert all(merged[m] == pytest.approx(direct[m], rel=1e-12) for m in direct)
+    regrouped = weather.merge_mean_partials(spark, tables_dir, stored.repartition(5, "path"))
+    assert {r["month"]: r["n"] for r in regrouped.collect()} == {
+        r["month"]: r["n"] for r in weather.merge_mean_partials(spark, tables_dir).collect()
+    }
