@@ -101,3 +101,21 @@ def test_folder_compaction_and_latest_store_commands(spark, tables_dir, workdir)
     main(["latest_count_results", "--tables", tables_dir, "--store", store])
     stored = results.run_latest_count_results(spark, tables_dir, store)
     assert stored.count() == results.latest_count_results(spark, tables_dir).count()
+
+
+def test_streaming_command_keeps_totals_across_runs(spark, tables_dir, workdir):
+    from pyspark.sql import functions as F
+
+    from tessera.sources.tables import table_path
+    from tessera.streaming import jobs
+
+    landing, state = os.path.join(workdir, "landing"), os.path.join(workdir, "state")
+    lines = spark.read.parquet(table_path(tables_dir, "corpus_lines"))
+    early = lines.where(F.col("modified") < F.lit("2026-05-01").cast("timestamp_ntz"))
+    early.repartition(3, "path").write.parquet(landing, mode="append")
+    main(["streaming_word_count", "--landing", landing, "--state", state])
+    lines.exceptAll(early).repartition(3, "path").write.parquet(landing, mode="append")
+    main(["streaming_word_count", "--landing", landing, "--state", state])
+    got = jobs.current_totals(spark, state, ["word"], ["n"], "word string, n bigint")
+    want = corpus.word_count_clean(spark, tables_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
