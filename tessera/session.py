@@ -37,3 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the checkpoint root for one run."""
     return posixpath.join(checkpoint_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark itself would resolve it.
+
+    Tasks and commits that write through ``pyarrow.fs`` need it: there a path
+    without a scheme would be on each machine's own disk.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(hadoop_path).toString()
