@@ -20,16 +20,18 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tessera.llm.lineage import stored
 
 #: Roles of documents: scored only, counted too, or counted and used to learn the weights.
 SCORED, COUNTED, TUNING = 0, 1, 2
 
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 4 << 20
 RANGE_CHARS = 8 << 20
 BUCKETS = 24
 FLOOR = 0.1
@@ -38,7 +40,9 @@ EM_ROUNDS = 60
 END_OF_TEXT = np.uint64(xxhash.xxh64_intdigest(b"\n"))
 PAIRED = np.uint64(0x9E3779B97F4A7C15)
 
-BLOCKS = "block long, role int, ids array<long>, sizes array<int>, words binary, sequence binary"
+BLOCKS = pa.schema({
+    "block": pa.int64(), "role": pa.int32(), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "words": pa.binary(), "sequence": pa.binary(),
+})
 REQUESTS = "pairs boolean, range int, block long, role int, keys binary, counts binary"
 ANSWERS = "pairs boolean, range int, block long, role int, totals binary, others binary, n_known long"
 SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
@@ -71,22 +75,23 @@ class _Block:
         self.sizes.append(len(words) + 1)
         self.chars += len(text)
 
-    def row(self) -> tuple:
+    def row(self) -> pa.RecordBatch:
         hashes = np.array([int(END_OF_TEXT), *map(xxhash.xxh64_intdigest, self.numbers)], dtype=np.uint64)
-        return (uuid4().int >> 65, self.role, self.ids, self.sizes, packed(hashes), packed(np.concatenate(self.sequence)))
+        values = (uuid4().int >> 65, self.role, self.ids, self.sizes, packed(hashes), packed(np.concatenate(self.sequence)))
+        return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, BLOCKS.types)], schema=BLOCKS)
 
 
-def _pack_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.split()[0] for f in BLOCKS.split(", ")]
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filling: dict[int, _Block] = {}
     for batch in batches:
         for doc_id, text, role in zip(batch["id"], batch["text"], batch["role"]):
+            role = role.as_py()
             block = filling.setdefault(role, _Block(role))
-            block.add(None if pd.isna(doc_id) else int(doc_id), text)
+            block.add(doc_id.as_py(), text.as_py())
             if block.chars >= BLOCK_CHARS:
-                yield pd.DataFrame([filling.pop(role).row()], columns=columns)
+                yield filling.pop(role).row()
     for block in filling.values():
-        yield pd.DataFrame([block.row()], columns=columns)
+        yield block.row()
 
 
 def _keys(words: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +194,7 @@ def score_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     likely; without tuning documents, the three estimates have equal weights.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), F.col(role_column).cast("int").alias("role"))
-    blocks = stored(rows.mapInPandas(_pack_documents, BLOCKS), "token-blocks")
+    blocks = stored(rows.mapInArrow(_pack_documents, from_arrow_schema(BLOCKS)), "token-blocks")
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = 1 << (chars // RANGE_CHARS).bit_length()
     answers = stored(blocks.mapInPandas(_ask(ranges), REQUESTS).groupBy("pairs", "range").applyInPandas(_answer, ANSWERS), "token-counts")
