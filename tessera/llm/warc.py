@@ -211,4 +211,6 @@ def read_archives(archives: DataFrame, path_column: str = "archive") -> DataFram
                 yield pd.DataFrame(rows, columns=columns)
 
     columns = [field.split()[0] for field in RECORDS.split(", ")]
-    return archives.select(F.col(path_column).alias("path")).repartition("path").mapInPandas(read, RECORDS)
+    paths = archives.select(F.col(path_column).alias("path"))
+    # A given number of partitions stays as it is; otherwise a short list of paths would be read by one task.
+    return paths.repartition(max(1, paths.count()), "path").mapInPandas(read, RECORDS)
