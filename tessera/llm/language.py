@@ -88,8 +88,8 @@ def fit_languages(
     text_column: str = "text",
     lang_column: str = "lang",
     sample_chars: int = 12_000_000,
-    max_words: int = 50_000,
-    max_grams: int = 50_000,
+    max_words: int = 30_000,
+    max_grams: int = 20_000,
 ) -> LanguageModel:
     """Learn from rows with a text and a language.
 
