@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.lineage import settled
@@ -214,16 +214,18 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     """
     for passes, automaton in enumerate(_automata(items, window, item_id, item_text)):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        cleaned = (settled(docs) if passes else docs).withColumn("_cleaned", _cleaned(shared, max_coverage)(F.col(text_column)))
-        docs = cleaned.where(F.col("_cleaned").isNotNull() | F.col(text_column).isNull()).withColumn(text_column, F.col("_cleaned")).select(docs.columns)
+        rows = (settled(docs) if passes else docs).select(F.struct("*").alias("row"))
+        cleaned = rows.withColumn("text", _cleaned(shared, max_coverage)(F.col(f"row.{text_column}")))
+        kept = cleaned.where(F.col("text").isNotNull() | F.col(f"row.{text_column}").isNull())
+        docs = kept.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
     return docs
 
 
-def _cleaned(shared, max_coverage: float) -> Column:
+def _cleaned(shared, max_coverage: float):
     @F.pandas_udf("string")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = shared.value
         for texts in batches:
             yield texts.map(lambda t: t if t is None else without_overlaps(t, automaton, max_coverage))
 
-    return clean
+    return clean.asNondeterministic()  # else the filter on the result would run it a second time
