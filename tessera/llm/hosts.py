@@ -24,9 +24,10 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``;
     ``n_dup_lines``, lines with a word that equal an earlier line; and
     ``n_repeat_words``, words in three-word windows that occur twice or more.
-    A null text counts as an empty one.
+    A null text counts as an empty one.  Existing columns of these names are replaced.
     """
-    kept = [c for c in docs.columns if c != text_column]
+    others = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", text_column).columns
+    kept = [F.struct(*others).alias("_row")]
     text = F.coalesce(text_column, F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACE))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
@@ -37,7 +38,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
     )
     counted = split.select(
-        *kept,
+        "_row",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -64,7 +65,9 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
     # A window adds the words, three at most, that the repeated window before it doesn't reach.
     words = "coalesce(aggregate(_repeats, struct(0L as n, -3 as last), (a, i) -> struct(a.n + least(3, i - a.last) as n, i as last), a -> a.n), 0L)"
-    return repeated.withColumn("n_repeat_words", F.expr(words)).drop("_windows", "_repeats")
+    return repeated.select(
+        "_row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", F.expr(words).alias("n_repeat_words")
+    )
 
 
 def judge_hosts(checked: DataFrame, host_column: str, failed_column: str, max_failure_rate: float = 0.5, max_prior: float = 1000.0) -> DataFrame:

@@ -127,13 +127,8 @@ def mix(
     plan = settled(planned.join(ends, names, "left"))
 
     epochs = F.explode(F.sequence(F.lit(0), F.col("whole")))
-    taken = own.select("*", F.struct(*leaf, counted).alias("_leaf")).join(
-        plan, [F.col("_leaf")[n] == plan[n] for n in names]
-    )
-    taken = taken.withColumn("_epoch", epochs).where(
-        (F.col("_epoch") < F.col("whole")) | ((F.col("rest") > 0) & (_order(seed, F.col("whole"), list(key_columns)) < F.col("end")))
-    )
-    return taken.select(
-        *own.columns,
-        F.struct(*[F.col("_leaf")[n].alias(level) for n, level in zip(names, levels)], F.col("_leaf.tokens").alias("tokens"), F.col("_epoch").alias("epoch"), "leaf_budget").alias("mixture"),
-    )
+    offered = own.select(F.struct("*").alias("row"), *leaf, counted).join(plan, names).withColumn("epoch", epochs)
+    in_prefix = _order(seed, F.col("whole"), [f"row.{k}" for k in key_columns]) < F.col("end")
+    taken = offered.where((F.col("epoch") < F.col("whole")) | ((F.col("rest") > 0) & in_prefix))
+    branch = [F.col(n).alias(level) for n, level in zip(names, levels)]
+    return taken.select("row.*", F.struct(*branch, "tokens", "epoch", "leaf_budget").alias("mixture"))

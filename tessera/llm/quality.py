@@ -23,15 +23,15 @@ STRUCTURE = ["upper", "symbols", "digits", "short_words", "long_words", "doubled
 LENGTH_CLASSES = 8
 
 
-def _with_features(docs: DataFrame, text: Column, length: Column | None) -> DataFrame:
-    """``docs`` with ``_words`` and a column per structure statistic and length class, all between 0 and 1.
+def _with_features(docs: DataFrame, text: Column, length: Column | None, *carried: Column) -> DataFrame:
+    """The ``carried`` columns of ``docs`` with ``_words`` and a column per structure statistic and length class, all between 0 and 1.
 
     Statistics are roots of shares, which sets small shares apart from none.
     """
-    content = F.coalesce(text, F.lit(""))
+    docs = docs.select(*carried, F.coalesce(text, F.lit("")).alias("_text"), (F.lit(0) if length is None else F.coalesce(length, F.lit(0))).alias("_recorded"))
+    content = F.col("_text")
     chars = F.greatest(F.length(content), F.lit(1))
-    recorded = F.coalesce(length, F.lit(0)) if length is not None else F.lit(0)
-    length_class = F.least(F.lit(LENGTH_CLASSES - 1), F.floor(F.log10(F.greatest(recorded, F.lit(0)) + 1) * 1.5))
+    length_class = F.least(F.lit(LENGTH_CLASSES - 1), F.floor(F.log10(F.greatest("_recorded", F.lit(0)) + 1) * 1.5))
     split = docs.withColumns({"_words": F.split(content, r"\s+"), "_lines": F.split(content, "\n")})
     share = lambda pattern: F.regexp_count(content, F.lit(pattern)) / chars
     shares = [
@@ -46,7 +46,7 @@ def _with_features(docs: DataFrame, text: Column, length: Column | None) -> Data
     ]
     classes = [(length_class == i).cast("double") for i in range(LENGTH_CLASSES)]
     features = {f"_{n}": F.sqrt(s.cast("double")) for n, s in zip(STRUCTURE, shares)} | {f"_length_{i}": c for i, c in enumerate(classes)}
-    return split.withColumns(features).drop("_lines")
+    return split.withColumns(features).drop("_lines", "_text", "_recorded")
 
 
 def fit_quality(
@@ -71,7 +71,7 @@ def fit_quality(
     picked = known.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     columns = {"text": F.col(text_column)} | ({"length": F.col(length_column)} if length_column else {})
     rows = docs.select(F.col(key).alias("_key"), *[c.alias(n) for n, c in columns.items()]).join(picked, "_key")
-    rows = settled(_with_features(rows, F.col("text"), F.col("length") if length_column else None).drop("text"))
+    rows = settled(_with_features(rows, F.col("text"), F.col("length") if length_column else None, F.col("_label")))
     if rows.isEmpty():
         return None
     stages = [
@@ -94,5 +94,6 @@ def quality_score(docs: DataFrame, model: PipelineModel | None, text_column: str
     """
     if model is None:
         return docs.withColumn("quality_score", F.lit(0.5))
-    scored = model.transform(_with_features(docs.drop("quality_score"), F.col(text_column), F.col(length_column) if length_column else None))
-    return scored.withColumn("quality_score", vector_to_array("_probability")[1]).select(*[c for c in docs.columns if c != "quality_score"], "quality_score")
+    own = docs.drop("quality_score")
+    featured = _with_features(own, F.col(text_column), F.col(length_column) if length_column else None, F.struct("*").alias("_row"))
+    return model.transform(featured).select("_row.*", vector_to_array("_probability")[1].alias("quality_score"))

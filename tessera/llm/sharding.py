@@ -118,11 +118,10 @@ def shard_by_bytes(df: DataFrame, size: Column, key_columns: list[str], shards:
     counts = sizes.select(F.col("key").alias("_key")).select(*placed).groupBy("shard", "_piece").agg(F.count("*").alias("_rows"))
     in_shard = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "_piece", F.coalesce(F.sum("_rows").over(in_shard), F.lit(0)).alias("_start"))
-    in_piece = Window.partitionBy("shard", "_piece").orderBy("_key", *key_columns)
+    in_piece = Window.partitionBy("shard", "_piece").orderBy("_key", *[f"_row.{k}" for k in key_columns])
     return (
-        own.withColumn("_key", key)
-        .select("*", *placed)
+        own.select(F.struct("*").alias("_row"), key.alias("_key"))
+        .select("_row", "_key", *placed)
         .join(starts, ["shard", "_piece"])
-        .withColumn("slot", F.col("_start") + F.row_number().over(in_piece) - 1)
-        .select(*own.columns, "shard", "slot")
+        .select("_row.*", "shard", (F.col("_start") + F.row_number().over(in_piece) - 1).alias("slot"))
     )
