@@ -1,11 +1,9 @@
-"""Daily incremental jobs: each landing day merges into a stored summary.
-
-Input rows are split into batches by the calendar date of ``modified``.  A
-run merges every batch that is not yet committed into a ``KeyedTable`` and
-commits them with it, so rerunning a day or restarting after a stop counts
-no day twice.  Catching up on many days merges them in one pass (their
-partial sums and maxima commute), which costs one job instead of one per
-day; a daily schedule passes one day per run.
+"""Daily incremental jobs: each landing day's partial results are kept and summed up.
+
+A run computes the days whose files it hasn't seen yet, by the calendar date of
+``modified``.  When files land on a day that was computed earlier, today included,
+that day is computed again and replaced, so running at any time of the day loses
+nothing and counts nothing twice.  Catching up on many days takes one pass.
 """
 
 from __future__ import annotations
@@ -19,44 +17,48 @@ from tessera.operators import words
 from tessera.plans.corpus import corpus
 from tessera.plans.weather import MERGE_MEAN_PARTIALS_SQL, weather_lines
 from tessera.session import fresh_folder
-from tessera.sinks.keyed_table import KeyedTable
+from tessera.sinks.daily_partials import DailyPartials
 from tessera.sources import weather as wx
 
-WORD_TOTALS_SCHEMA = "word string, n bigint, last_day date"
-MONTHLY_WIND_SCHEMA = "month string, sum_wind double, n bigint"
+WORD_PARTIALS = "day date, word string, n bigint"
+WIND_PARTIALS = "day date, month string, sum_wind double, n bigint"
+REJECTED_LINES = "path string, byte_offset bigint, day date, line string, reason string"
+
+
+def changed_days(store: DailyPartials, lines: DataFrame, days: Iterable | None) -> dict[str, str]:
+    """Days, of those asked for, that hold other lines than when they were committed; with their new signature."""
+    wanted = None if days is None else {str(d) for d in days}
+    line_id = F.xxhash64("path", "byte_offset")
+    found = lines.where(F.col("day").isNotNull()).groupBy(F.col("day").cast("string").alias("day")).agg(
+        F.count("*").alias("lines"), F.bit_xor(line_id).alias("mixed"), F.min(line_id).alias("least"), F.max("modified").alias("last")
+    )
+    # One row per landing day: a small list, bounded by the calendar.
+    now = {r["day"]: f"{r['lines']} {r['mixed']} {r['least']} {r['last']}" for r in found.collect()}
+    known = store.signatures()
+    return {d: s for d, s in now.items() if known.get(d) != s and (wanted is None or d in wanted)}
 
 
-def _pending(table: KeyedTable, days_df: DataFrame, days: Iterable | None) -> list[str]:
-    if days is None:
-        # One row per landing day: a small list, bounded by the calendar.
-        days = [r[0] for r in days_df.select("day").distinct().collect()]
-    done = table.committed_batches()
-    return sorted(str(d) for d in days if d is not None and str(d) not in done)
+def _of_days(lines: DataFrame, days: Iterable[str]) -> DataFrame:
+    return lines.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
 
 
-def word_totals_table(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, store, ["word"], WORD_TOTALS_SCHEMA)
+def word_totals(store: DailyPartials) -> DataFrame:
+    """Stored totals: word, n and the last day that had the word."""
+    return store.current("words", WORD_PARTIALS).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("day").alias("last_day"))
 
 
 def run_daily_word_count_upsert(spark: SparkSession, tables_dir: str, store: str, days: Iterable | None = None) -> DataFrame:
-    """Merge the cleaned word counts of uncommitted days into the stored totals.
+    """Bring the stored word counts up to date; returns the totals: word, n, last_day.
 
     ``days`` limits the run to those landing days (all days when None).
-    Returns the stored totals: word, n, last_day.
     """
-    table = word_totals_table(spark, store)
-    lines = corpus(spark, tables_dir, ["modified", "line"]).select(F.to_date("modified").alias("day"), "line")
-    todo = _pending(table, lines, days)
+    partials = DailyPartials(spark, store)
+    day = F.to_date("modified").alias("day")
+    todo = changed_days(partials, corpus(spark, tables_dir, ["path", "byte_offset", "modified"]).select("*", day), days)
     if todo:
-        batch = lines.where(F.col("day").isin([F.lit(d).cast("date") for d in todo]))
-        counts = words.word_counts(batch, by=["day"])
-        rows = counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("day").alias("last_day"))
-
-        def combine(u: DataFrame) -> DataFrame:
-            return u.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_day").alias("last_day"))
-
-        table.merge(todo, rows, combine)
-    return table.current()
+        lines = corpus(spark, tables_dir, ["modified", "line"]).select(day, "line")
+        partials.replace(todo, {"words": words.word_counts(_of_days(lines, todo), by=["day"])})
+    return word_totals(partials)
 
 
 def daily_word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,34 +66,21 @@ def daily_word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_word_count_upsert(spark, tables_dir, fresh_folder(spark, "daily-word-totals"))
 
 
-def monthly_wind_table(spark: SparkSession, store: str) -> KeyedTable:
-    return KeyedTable(spark, store, ["month"], MONTHLY_WIND_SCHEMA)
-
-
-def _with_mean(summary: DataFrame) -> DataFrame:
-    return summary.select("month", "sum_wind", "n", (F.col("sum_wind") / F.col("n")).alias("mean_wind"))
-
-
 def run_daily_mean_wind_upsert(spark: SparkSession, tables_dir: str, store: str, days: Iterable | None = None) -> DataFrame:
-    """Merge the monthly wind sums of uncommitted days into the stored summary.
+    """Bring the stored wind sums up to date; returns month, sum_wind, n, mean_wind.
 
-    Rejected lines of the merged days are committed with them as the side
-    table ``quarantine``.  Returns month, sum_wind, n, mean_wind.
+    The rejected lines of each day are stored beside its sums, as the table ``rejected``.
     """
-    table = monthly_wind_table(spark, store)
+    partials = DailyPartials(spark, store)
     lines = weather_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified")).withColumn("day", F.to_date("modified"))
-    todo = _pending(table, lines, days)
+    todo = changed_days(partials, lines, days)
     if todo:
-        batch = lines.where(F.col("day").isin([F.lit(d).cast("date") for d in todo]))
-        obs = wx.parse_observations(batch, keep=())
-        rows = obs.groupBy("month").agg(F.sum("wind").alias("sum_wind"), F.count(F.lit(1)).alias("n"))
-        rejected = wx.quarantine(batch, keep=("path", "byte_offset", "day"))
-
-        def combine(u: DataFrame) -> DataFrame:
-            return u.groupBy("month").agg(F.sum("sum_wind").alias("sum_wind"), F.sum("n").cast("bigint").alias("n"))
-
-        table.merge(todo, rows, combine, side={"quarantine": rejected})
-    return _with_mean(table.current())
+        batch = _of_days(lines, todo)
+        observed = wx.parse_observations(batch.withColumnRenamed("day", "landed"), keep=("landed",))
+        sums = observed.groupBy(F.col("landed").alias("day"), "month").agg(F.sum("wind").alias("sum_wind"), F.count("*").alias("n"))
+        partials.replace(todo, {"wind": sums, "rejected": wx.quarantine(batch, keep=("path", "byte_offset", "day"))})
+    totals = partials.current("wind", WIND_PARTIALS).groupBy("month").agg(F.sum("sum_wind").alias("sum_wind"), F.sum("n").cast("bigint").alias("n"))
+    return totals.withColumn("mean_wind", F.col("sum_wind") / F.col("n"))
 
 
 def daily_mean_wind_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

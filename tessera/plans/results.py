@@ -10,6 +10,8 @@ a non-integer count, a line cut short) go to a quarantine.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def check_count_lines(lines: DataFrame) -> DataFrame:
     """Add the checks of a stored line: ``_tab``, ``_key``, ``_count_text`` and ``_n``."""
     t = drop_cr("line")
     tab = F.instr(t, "\t")
-    count_text = t.substr(tab + 1, F.lit(1 << 30))
+    count_text = t.substr(tab + 1, F.length(t))
     return lines.select(
         "*",
         (tab > 0).alias("_tab"),
@@ -107,20 +109,17 @@ def run_latest_count_results(spark: SparkSession, tables_dir: str, store: str) -
     table = KeyedTable(spark, store, ["key"], "key string, n bigint, path string, modified timestamp_ntz")
     lines = result_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified"))
     pending = lines.select("path").distinct()
-    done = table.committed_batches()
-    if done:
-        committed = spark.createDataFrame([(p,) for p in sorted(done)], "path string")
-        pending = pending.join(committed, "path", "left_anti")
-    # One row per stored result file: the names of files, not their lines.
-    paths = [r[0] for r in pending.collect()]
-    if paths:
+    merged = table.side_output("files")
+    if merged is not None:
+        pending = pending.join(merged, "path", "left_anti")
+    if not pending.isEmpty():
         rows = parse_count_lines(lines.join(pending, "path", "left_semi"), keep=("path", "modified"))
         newest = F.max_by(F.struct("n", "path", "modified"), F.struct("modified", "path")).alias("c")
 
         def combine(u: DataFrame) -> DataFrame:
             return u.groupBy("key").agg(newest).select("key", "c.n", "c.path", "c.modified")
 
-        table.merge(paths, combine(rows), combine)
+        table.merge([uuid.uuid4().hex], combine(rows), combine, side={"files": pending})
     return table.current()
 
 

@@ -1,0 +1,51 @@
+"""A log of commits beside a stored table, kept in the table's own file system.
+
+The log is read and written through Hadoop's file systems, the ones Spark
+itself writes the table with, so a path means the same place to both.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class CommitLog:
+    """Numbered JSON records under ``<root>/_commits``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
+        self._conf = spark._jsc.hadoopConfiguration()
+        folder = self._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_commits")
+        self._files = folder.getFileSystem(self._conf)
+        self._folder = self._files.makeQualified(folder)
+
+    def _at(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(self._folder, name)
+
+    def records(self) -> list[dict]:
+        """All committed records, oldest first; each has its ``version``."""
+        if not self._files.exists(self._folder):
+            return []
+        found = []
+        for status in self._files.listStatus(self._folder):
+            if status.getPath().getName().endswith(".json"):
+                stream = self._files.open(status.getPath())
+                try:
+                    found.append(json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+                finally:
+                    stream.close()
+        return sorted(found, key=lambda r: r["version"])
+
+    def append(self, record: dict) -> None:
+        """Commit ``record`` as its ``version``; fails if another run committed that version first."""
+        unfinished = self._at(f".{record['version']:06d}-{uuid.uuid4().hex}.tmp")
+        stream = self._files.create(unfinished, False)
+        stream.write(json.dumps(record).encode("utf-8"))
+        stream.close()
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._folder.toUri(), self._conf)
+        no_options = self._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        context.rename(unfinished, self._at(f"{record['version']:06d}.json"), no_options)

@@ -1,0 +1,52 @@
+"""Partial results per day, replaced as a whole when a day's input changes.
+
+A run writes the partial rows of the days it computed and commits which days
+they are, with a signature of each day's input.  A day whose input has a new
+signature, because files landed since, is computed again and its newer rows take
+the place of the older ones.  Totals are sums over the newest rows of each day,
+so nothing is lost or counted twice, whatever the order of runs and stops.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.sinks.commit_log import CommitLog
+
+
+class DailyPartials:
+    """Tables of partial rows with a ``day`` column, stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, self.root)
+
+    def signatures(self) -> dict[str, str]:
+        """The input signature of every committed day."""
+        return {day: s for record in self.log.records() for day, s in record["days"].items()}
+
+    def replace(self, days: dict[str, str], tables: dict[str, DataFrame]) -> None:
+        """Store the partial rows of ``days`` (day to signature) and commit them together."""
+        records = self.log.records()
+        version = records[-1]["version"] + 1 if records else 0
+        paths = {name: posixpath.join(self.root, name, f"v-{version:06d}-{uuid.uuid4().hex}") for name in tables}
+        for name, rows in tables.items():
+            rows.withColumn("_version", F.lit(version)).write.parquet(paths[name])
+        self.log.append({"version": version, "days": days, "tables": paths})
+
+    def current(self, name: str, schema: str) -> DataFrame:
+        """The newest partial rows of every committed day."""
+        records = self.log.records()
+        newest = {day: r["version"] for r in records for day in r["days"]}
+        live = set(newest.values())
+        paths = [r["tables"][name] for r in records if r["version"] in live]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        versions = F.create_map(*[F.lit(x) for pair in newest.items() for x in pair])
+        rows = self.spark.read.schema(f"{schema}, _version int").parquet(*paths)
+        return rows.where(F.col("_version") == versions[F.col("day").cast("string")]).drop("_version")

@@ -20,18 +20,12 @@ shuffle on the key.
 
 from __future__ import annotations
 
-import json
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(uri: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(uri)
+from tessera.sinks.commit_log import CommitLog
 
 
 class KeyedTable:
@@ -42,35 +36,22 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
-        self._filesystem, self._root_path = _fs(self.root)
-
-    def _commits(self) -> list[dict]:
-        from pyarrow import fs
-
-        folder = posixpath.join(self._root_path, "_commits")
-        if self._filesystem.get_file_info(folder).type == fs.FileType.NotFound:
-            return []
-        records = []
-        for info in self._filesystem.get_file_info(fs.FileSelector(folder)):
-            if info.base_name.endswith(".json"):
-                with self._filesystem.open_input_stream(info.path) as fh:
-                    records.append(json.loads(fh.read().decode("utf-8")))
-        return sorted(records, key=lambda r: r["version"])
+        self.log = CommitLog(spark, self.root)
 
     def committed_batches(self) -> set[str]:
         """Every batch id merged into a committed version."""
-        return {b for r in self._commits() for b in r["batches"]}
+        return {b for r in self.log.records() for b in r["batches"]}
 
     def current(self) -> DataFrame:
         """The latest committed snapshot (empty before the first commit)."""
-        commits = self._commits()
+        commits = self.log.records()
         if not commits:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(commits[-1]["snapshot"])
 
     def side_output(self, name: str) -> DataFrame | None:
         """Union of the committed side outputs called ``name`` (None if none)."""
-        paths = [r["side"][name] for r in self._commits() if name in r.get("side", {})]
+        paths = [r["side"][name] for r in self.log.records() if name in r.get("side", {})]
         return self.spark.read.parquet(*paths) if paths else None
 
     def merge(
@@ -92,7 +73,7 @@ class KeyedTable:
         done = self.committed_batches()
         if not batches or any(b in done for b in batches):
             return False
-        commits = self._commits()
+        commits = self.log.records()
         version = commits[-1]["version"] + 1 if commits else 0
         snapshot = f"{self.root}/v-{version:06d}-{uuid.uuid4().hex}"
         merged = combine(self.current().unionByName(rows.select(*self.current().columns)))
@@ -101,12 +82,5 @@ class KeyedTable:
         for name, df in (side or {}).items():
             side_paths[name] = f"{self.root}/{name}/v-{version:06d}-{uuid.uuid4().hex}"
             df.write.mode("errorifexists").parquet(side_paths[name])
-        record = json.dumps({"version": version, "snapshot": snapshot, "batches": batches, "side": side_paths})
-        record = record.encode("utf-8")
-        folder = posixpath.join(self._root_path, "_commits")
-        self._filesystem.create_dir(folder, recursive=True)
-        tmp = posixpath.join(folder, f".{version:06d}-{uuid.uuid4().hex}.tmp")
-        with self._filesystem.open_output_stream(tmp) as fh:
-            fh.write(record)
-        self._filesystem.move(tmp, posixpath.join(folder, f"{version:06d}.json"))
+        self.log.append({"version": version, "snapshot": snapshot, "batches": batches, "side": side_paths})
         return True

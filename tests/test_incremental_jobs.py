@@ -1,9 +1,12 @@
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import corpus, incremental, weather
+from tessera.sinks.commit_log import CommitLog
+from tessera.sinks.daily_partials import DailyPartials
 
 
 def _rows(df):
@@ -16,12 +19,13 @@ def test_daily_word_count_upsert_equals_batch_after_rerun_and_restart(spark, tab
     first, rest = days[: len(days) // 3], days[len(days) // 3 :]
     incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=first)
     # Rerunning committed days changes nothing.
-    before = _rows(incremental.word_totals_table(spark, store).current())
+    partials = DailyPartials(spark, store)
+    before = _rows(incremental.word_totals(partials))
     incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=first[:2])
-    assert _rows(incremental.word_totals_table(spark, store).current()) == before
+    assert _rows(incremental.word_totals(partials)) == before and len(partials.log.records()) == 1
     # A restart picks up every remaining day exactly once.
     got = incremental.run_daily_word_count_upsert(spark, tables_dir, store)
-    assert incremental.word_totals_table(spark, store).committed_batches() == {str(d) for d in days}
+    assert set(partials.signatures()) == {str(d) for d in days}
     expected = {r["word"]: r["n"] for r in corpus.word_count_clean(spark, tables_dir).collect()}
     got_rows = {r["word"]: (r["n"], r["last_day"]) for r in got.collect()}
     assert {w: v[0] for w, v in got_rows.items()} == expected
@@ -42,7 +46,7 @@ def test_daily_mean_wind_upsert_equals_merged_partials(spark, tables_dir, workdi
     for m, r in got.items():
         assert r["n"] == expected[m]["n"]
         assert r["mean_wind"] == pytest.approx(expected[m]["mean_wind"], rel=1e-12)
-    q = incremental.monthly_wind_table(spark, store).side_output("quarantine")
+    q = DailyPartials(spark, store).current("rejected", incremental.REJECTED_LINES)
     assert q.count() == weather.quarantine_weather_lines(spark, tables_dir).count()
 
 
@@ -61,9 +65,34 @@ def test_uncommitted_snapshot_is_ignored(spark, tables_dir, workdir):
     days = sorted(r[0] for r in corpus.corpus(spark, tables_dir, ["modified"]).select(F.to_date("modified")).distinct().collect())
     incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=days[:3])
     # An orphaned snapshot, as a stopped run would leave it (made up for the test).
-    spark.createDataFrame([("bogus", 999, None)], incremental.WORD_TOTALS_SCHEMA).write.parquet(
-        os.path.join(store, "v-000001-orphan")
+    spark.createDataFrame([(None, "bogus", 999, 1)], f"{incremental.WORD_PARTIALS}, _version int").write.parquet(
+        os.path.join(store, "words", "v-000001-orphan")
     )
     got = incremental.run_daily_word_count_upsert(spark, tables_dir, store)
     expected = {r["word"]: r["n"] for r in corpus.word_count_clean(spark, tables_dir).collect()}
     assert {r["word"]: r["n"] for r in got.collect()} == expected
+
+
+def test_files_landing_on_a_committed_day_are_counted(spark, workdir):
+    """A run at 08:00 and one at 20:00 of the same day; the second file lands between them."""
+
+    def land(name, text, hour):
+        at = datetime.datetime(2026, 3, 1, hour)
+        rows = [(f"/data/corpus/a/2026-03/{name}", 0, text, "a", at)]
+        spark.createDataFrame(rows, "path string, byte_offset bigint, line string, source string, modified timestamp_ntz").write.mode("append").parquet(os.path.join(workdir, "corpus_lines.parquet"))
+
+    store = os.path.join(workdir, "store")
+    land("one.txt", "tea and milk", 8)
+    incremental.run_daily_word_count_upsert(spark, workdir, store)
+    land("two.txt", "tea or water", 12)
+    got = {r["word"]: r["n"] for r in incremental.run_daily_word_count_upsert(spark, workdir, store).collect()}
+    assert got == {"tea": 2, "and": 1, "milk": 1, "or": 1, "water": 1}
+    assert {r["word"]: r["n"] for r in incremental.run_daily_word_count_upsert(spark, workdir, store).collect()} == got
+
+
+def test_a_version_is_committed_once(spark, workdir):
+    log = CommitLog(spark, workdir)
+    log.append({"version": 0, "by": "first"})
+    with pytest.raises(Exception, match="exist"):
+        log.append({"version": 0, "by": "second"})
+    assert log.records() == [{"version": 0, "by": "first"}]
