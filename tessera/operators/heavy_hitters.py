@@ -1,72 +1,23 @@
-"""Heavy hitters in bounded memory with mergeable Misra-Gries summaries.
-
-Every task keeps at most ``k`` counters.  Words arrive in Arrow batches; a
-batch's words are counted with pandas, added to the counters, and whenever
-more than ``k`` words are held, the ``(k+1)``-th largest count is subtracted
-from all counters and the non-positive ones dropped.  A summary built from
-``N_t`` words undercounts any word by at most ``N_t / (k + 1)`` and never
-overcounts it.
-
-Summaries of all tasks are added per word with an ordinary grouped
-aggregation, so the undercount of the sum is at most ``N / (k + 1)``, and
-each task ships at most ``k`` rows whatever the skew or the vocabulary.
-With ``k = ceil(2 / eps)`` every estimate lies in ``[n - eps*N/2, n]``;
-reporting the words whose estimate reaches ``(phi - eps) * N`` therefore
-includes every word above ``phi * N`` and none below ``(phi - eps) * N``.
-"""
+"""Frequent words in bounded memory, with Spark's own sketch of frequent items."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = _reduce(counts.add(batch["word"].value_counts(), fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"word": counts.index.astype(object), "c": counts.values.astype("int64")})
-        yield out.assign(seen=0)
-        yield pd.DataFrame({"word": [None], "c": [0], "seen": [seen]})
-
-    return summarize
-
-
-def misra_gries(words: DataFrame, eps: float, word: str = "word") -> DataFrame:
-    """Merged summary: ``word``, ``c`` (undercount at most eps*N/2) and the total ``N``.
+def frequent(words: DataFrame, phi: float, eps: float, word: str = "word") -> DataFrame:
+    """Words whose share of all words exceeds ``phi``: ``word``, ``n_est``.
 
-    Returns one row per summarized word plus the total number of words seen
-    in column ``N`` (the same on every row).
+    Every word above ``phi`` of the total is reported and none below
+    ``phi - eps``; estimates are within ``eps`` of the total.  A sketch that
+    tracks ``m`` items is off by at most 3.5 / m of the total, so ``7 / eps``
+    items keep the error under half of ``eps``.  Each task has one sketch.
     """
-    from tessera.session import checkpoint_root
-
-    k = math.ceil(2 / eps)
-    parts = words.select(F.col(word).alias("word")).mapInPandas(_summaries(k), "word string, c bigint, seen bigint")
-    # The summaries are small (at most k rows per task); checkpointing them
-    # runs the Python pass once for both the total and the merge below.
-    checkpoint_root(words.sparkSession)
-    parts = parts.checkpoint()
-    total = parts.select(F.sum("seen")).scalar()
-    merged = parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("c"))
-    return merged.select("word", "c", total.alias("N"))
-
-
-def frequent(words: DataFrame, phi: float, eps: float, word: str = "word") -> DataFrame:
-    """Words whose share of all words exceeds ``phi`` (error ``eps``): ``word``, ``n_est``."""
-    s = misra_gries(words, eps, word)
-    return s.where(F.col("c") >= (F.lit(phi) - F.lit(eps)) * F.col("N")).select("word", F.col("c").alias("n_est"))
+    most = math.ceil(1 / (phi - eps))
+    tracked = max(most, math.ceil(7 / eps))
+    found = words.agg(F.call_function("approx_top_k", F.col(word), F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("total"))
+    rows = found.select(F.explode("top").alias("t"), "total")
+    return rows.where(F.col("t.count") >= (phi - eps / 2) * F.col("total")).select(F.col("t.item").alias("word"), F.col("t.count").alias("n_est"))

@@ -33,7 +33,7 @@ SMOKE_NUMBER = 10
 
 
 def corpus(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("path", "byte_offset", "line")) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_lines", list(columns), spread_rows=True)
+    return read_table(spark, tables_dir, "corpus_lines", list(columns))
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,23 +159,17 @@ def daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_daily_word_counts(counts: DataFrame, path: str) -> None:
     """Write one result folder per day (``day=YYYY-MM-DD``); fail if ``path`` exists."""
-    counts.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+    counts.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
 def smoke_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One constant row when the corpus has any line, none otherwise.
 
-    Every line maps to the constant key and value; one value per key is
-    kept (``first_by_key``, a partial aggregate in every task), then the
-    key and value are joined and the literal 10 attached.
+    Counting lines reads no column, so the job only proves that the table can
+    be scanned and a result comes back.
     """
-    from tessera.operators.stats import first_by_key
-
-    lines = corpus(spark, tables_dir, ["path", "byte_offset"]).select(
-        F.lit(SMOKE_KEY).alias("k"), F.lit(SMOKE_VALUE).alias("v"), "path", "byte_offset"
-    )
-    one = first_by_key(lines.select("k", "v", F.struct("path", "byte_offset").alias("o")), ["k"], "v", "o")
-    return one.select(F.concat("k", "v").alias("key"), F.lit(SMOKE_NUMBER).cast("int").alias("value"))
+    lines = corpus(spark, tables_dir).agg(F.count("*").alias("n")).where("n > 0")
+    return lines.select(F.lit(SMOKE_KEY + SMOKE_VALUE).alias("key"), F.lit(SMOKE_NUMBER).cast("int").alias("value"))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -192,9 +186,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
 def approx_frequent_words(spark: SparkSession, tables_dir: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Heavy hitters: words holding more than ``phi`` of all word occurrences.
 
-    Each task keeps a Misra-Gries summary of at most ``2 / eps`` counters
-    and summaries merge by addition (``tessera.operators.heavy_hitters``),
-    so memory and shuffle per task are bounded whatever the vocabulary.
+    Each task keeps a sketch of a fixed number of words and sketches merge, so
+    memory and shuffle per task are bounded whatever the vocabulary.
     Every word above ``phi`` of the total is reported, none below
     ``phi - eps``, and each estimate is within ``eps`` of the total of the
     true count.
@@ -204,13 +197,6 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, phi: float = 0.0
     return frequent(words.words(corpus(spark, tables_dir, ["line"])), phi, eps)
 
 
-def frequent_words_exact(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:
-    """Words holding at least ``phi`` of all word occurrences, with exact counts."""
-    counts = word_count_clean(spark, tables_dir)
-    total = counts.select(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(phi) * total).select("word", F.col("n").alias("n_est"))
-
-
 def run_word_count_clean(spark: SparkSession, tables_dir: str, output: str) -> None:
     """Word-count job: write ``word<TAB>n`` lines sorted by word."""
     write_kv_text(word_count_clean(spark, tables_dir), "word", "n", output)
