@@ -79,8 +79,3 @@ def line_has_term(line: Column | str, term: str) -> Column:
     """
     padded = F.concat(F.lit(" "), clean_line(line), F.lit(" "))
     return F.instr(padded, f" {term} ") > 0
-
-
-def is_blank(line: Column | str) -> Column:
-    """True when the line is empty or holds only spaces (U+0020)."""
-    return F.rtrim(_col(line)) == F.lit("")

@@ -49,7 +49,9 @@ def entropy_total(counts: DataFrame, keys: Sequence[str] = (), n: str = "n") ->
         F.sum(F.col(n) * F.log2(F.col(n))).alias("_s"),
     )
     h = F.log2(F.col("total")) - F.col("_s") / F.col("total")
-    return agg.where(F.col("total") > 0).select(*keys, "total", "distinct", _non_negative(h).alias("entropy_bits"))
+    # Rounding must not lift the result above its bounds: 0 for one symbol, log2(distinct) for more.
+    bits = F.when(F.col("distinct") == 1, F.lit(0.0)).otherwise(F.least(_non_negative(h), F.log2("distinct")))
+    return agg.where(F.col("total") > 0).select(*keys, "total", "distinct", bits.alias("entropy_bits"))
 
 
 def entropy_terms(counts: DataFrame, keys: Sequence[str] = (), n: str = "n") -> DataFrame:

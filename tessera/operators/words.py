@@ -9,6 +9,7 @@ to one row per task before anything moves across the network.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -53,36 +54,26 @@ def term_count(df: DataFrame, term: str, by: Sequence[str] = (), line: str = "li
     """Occurrences of one cleaned ``term``: ``by`` columns, ``word``, ``n``.
 
     Groups without a match give no row (never a zero).  Matches are counted
-    per line with array functions, so nothing is exploded.
+    per line with array functions, so nothing is exploded.  A cleaned word
+    holds ASCII letters and digits only; any other term is refused.
     """
+    if not re.fullmatch("[A-Za-z0-9]+", term):
+        raise ValueError(f"not a cleaned word: {term!r}")
     matches = df.where(line_has_term(line, term)).select(*by, count_term_in_line(line, term).alias("_m"))
     # Grouping by the term itself (not a bare global aggregate) keeps "no
     # match" at zero rows, in batch and streaming alike.
     return matches.groupBy(*by, F.lit(term).alias("word")).agg(F.sum("_m").cast("bigint").alias("n"))
 
 
-# Up to this many terms are matched with a literal set inside the scan stage;
-# longer lists are joined as a table.
-LITERAL_TERMS_LIMIT = 1000
-
-
 def term_counts(df: DataFrame, terms: Sequence[str], line: str = "line") -> DataFrame:
     """Occurrences of each of several cleaned terms: ``term``, ``n``.
 
-    A short list is a literal set tested inside the scan stage.  A long
-    list becomes a one-column table joined to the words after their
-    partial count; Spark broadcasts it only when its measured size is under
-    the broadcast threshold and shuffles both sides otherwise.
+    The terms become a one-column table that keeps the matching words after
+    their partial count; Spark broadcasts it only when its measured size is
+    under the broadcast threshold and shuffles both sides otherwise.
     """
-    wanted = sorted(set(terms))
-    ws = words(df, (), line)
-    if len(wanted) <= LITERAL_TERMS_LIMIT:
-        arr = F.array(*[F.lit(t) for t in wanted]) if wanted else F.array().cast("array<string>")
-        ws = ws.where(F.array_contains(arr, F.col("word")))
-        return ws.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
-    table = df.sparkSession.createDataFrame([(t,) for t in wanted], "term string")
-    counts = ws.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(table, "term", "left_semi")
+    table = df.sparkSession.createDataFrame([(t,) for t in sorted(set(terms))], "term string")
+    return word_counts(df, line=line).withColumnRenamed("word", "term").join(table, "term", "left_semi")
 
 
 def term_occurrences(df: DataFrame, term: str, keep: Sequence[str] = ("path", "byte_offset"), line: str = "line") -> DataFrame:

@@ -4,9 +4,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 from tessera.sinks.files import write_grouped_files
 from tessera.sources import archives as arc
 from tessera.sources.tables import read_table
@@ -20,14 +21,28 @@ def small_files(spark: SparkSession, tables_dir: str, columns=("path", "content"
     return read_table(spark, tables_dir, "small_files", list(columns))
 
 
+def lenient_text(content: str) -> Column:
+    """Bytes as UTF-8 text, with a replacement character for what isn't."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
 def read_small_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of text files, subfolders included, as rows (path, content, length, modified).
 
-    Spark's file sources skip zero-length files, so empty files do not
-    appear here; a landed ``small_files`` table keeps them.
+    Spark's file sources skip zero-length files, so those are added from the
+    folder's listing.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return raw.select("path", F.decode("content", "UTF-8").alias("content"), "length", F.col("modificationTime").alias("modified"))
+    read = raw.select("path", lenient_text("content").alias("content"), "length", F.col("modificationTime").alias("modified"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listing = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    empty = []
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
+            empty.append((status.getPath().toString(), "", 0, status.getModificationTime()))
+    added = spark.createDataFrame(empty, "path string, content string, length bigint, modified bigint")
+    return read.unionByName(added.withColumn("modified", F.timestamp_millis("modified")))
 
 
 def folder_of(path: str = "path"):
@@ -72,11 +87,11 @@ def write_compacted_folders(files: DataFrame, output: str, separator: str | None
 
 def compact_small_files_to_n(spark: SparkSession, tables_dir: str, m: int = 16, separator: str | None = None) -> DataFrame:
     """Place every small file in one of at most ``m`` output files, in path order."""
-    return place_in_parts(small_files(spark, tables_dir, ("path", "content")), m, separator)
+    return place_in_parts(small_files(spark, tables_dir, ("path", "length")), m, separator)
 
 
 def place_in_parts(files: DataFrame, m: int = 16, separator: str | None = None) -> DataFrame:
-    """Place every (path, content) row in one of at most ``m`` output files, in path order.
+    """Place every (path, length) row in one of at most ``m`` output files, in path order.
 
     Output: path, part (0-based), start (byte offset of the file's content
     in its part).  Parts follow the running byte total in path order, so
@@ -89,13 +104,13 @@ def place_in_parts(files: DataFrame, m: int = 16, separator: str | None = None)
     """
     spark = files.sparkSession
     sep_len = len((separator or "").encode("utf-8"))
-    files = files.select(
-        "path", (F.octet_length("content") + F.lit(sep_len)).cast("bigint").alias("w")
-    )
+    files = files.select("path", (F.col("length") + F.lit(sep_len)).cast("bigint").alias("w"))
     # Weight one byte per file on top of its size so empty files also advance.
     files = files.withColumn("weight", F.col("w") + F.lit(1))
     ranges = max(1, spark.sparkContext.defaultParallelism)
-    ranged = files.repartitionByRange(ranges, "path").withColumn("rid", F.spark_partition_id())
+    # A row's range is stored once: computed again in another branch, it could differ.
+    checkpoint_root(spark)
+    ranged = files.repartitionByRange(ranges, "path").withColumn("rid", F.spark_partition_id()).checkpoint()
 
     per_range = ranged.groupBy("rid").agg(F.sum("w").alias("rw"), F.sum("weight").alias("rweight"))
     before = Window.orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,7 +145,8 @@ def run_compact_small_files_to_n(
 
 def write_parts(files: DataFrame, output: str, m: int = 16, separator: str | None = None):
     """Write (path, content) rows into at most ``m`` files ``<output>/part-NNNNN``."""
-    placed = files.join(place_in_parts(files, m, separator), "path")
+    sized = files.select("path", F.octet_length("content").alias("length"))
+    placed = files.join(place_in_parts(sized, m, separator), "path")
     return write_grouped_files(placed, "part", "path", "content", output, lambda p: f"part-{int(p):05d}", separator)
 
 
@@ -146,7 +162,7 @@ def small_files_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archives", ["path", "length", "content"], spread_rows=True)
+    return read_table(spark, tables_dir, "archives", ["path", "length", "content"])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -176,7 +192,7 @@ def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned word count over the ``.txt`` members of readable archives."""
     m = expand_archives(spark, tables_dir).where(F.col("member").endswith(".txt"))
-    return _content_word_counts(m.select(F.decode("content", "UTF-8").alias("text")), "text")
+    return _content_word_counts(m.select(lenient_text("content").alias("text")), "text")
 
 
 def run_expand_archives(spark: SparkSession, input_path: str, output: str, quarantine_output: str) -> None:

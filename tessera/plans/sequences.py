@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import entropy, sequences
+from tessera.session import path_exists
 from tessera.sinks.kv_text import scan_kv_text, write_kv_text
 from tessera.sources import fasta
 from tessera.sources.tables import read_table
@@ -154,11 +155,8 @@ def run_base_counts(spark: SparkSession, tables_dir: str, output: str) -> None:
     write_kv_text(base_counts(spark, tables_dir), "symbol", "n", output)
 
 
-def _refuse_existing(path: str) -> None:
-    from pyarrow import fs
-
-    filesystem, local = fs.FileSystem.from_uri(path)
-    if filesystem.get_file_info(local).type != fs.FileType.NotFound:
+def _refuse_existing(spark: SparkSession, path: str) -> None:
+    if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
 
 
@@ -168,7 +166,7 @@ def run_fasta_entropy(spark: SparkSession, tables_dir: str, output: str) -> Data
     Stage A writes ``symbol<TAB>count`` text to ``output/counts``; stage B
     reads it back and writes ``bases<TAB>entropy_bits`` to ``output/entropy``.
     """
-    _refuse_existing(output)
+    _refuse_existing(spark, output)
     counts_path = output.rstrip("/") + "/counts"
     entropy_path = output.rstrip("/") + "/entropy"
     write_kv_text(base_counts(spark, tables_dir), "symbol", "n", counts_path)

@@ -48,3 +48,9 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem.makeQualified(hadoop_path).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would find something at ``path``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import qualified_path
+
 WRITE_SCHEMA = "group string, staged string, files bigint, bytes bigint"
 
 
@@ -82,6 +84,7 @@ def write_grouped_files(
     """
     sep = (separator or "").encode("utf-8")
     run = uuid.uuid4().hex
+    output = qualified_path(df.sparkSession, output)
     staging = output.rstrip("/") + f"/_staging-{run}"
     rows = df.select(F.col(group).cast("string").alias("group"), F.col(order).alias("_order"), F.col(content).alias("content"))
     ordered = rows.repartition("group").sortWithinPartitions("group", "_order").select("group", "content")

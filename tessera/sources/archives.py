@@ -107,7 +107,7 @@ def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 members = read_members(fmt, bytes(content))
                 readable, reason = True, None
             except Exception as exc:  # every decoding failure marks the upload unreadable
-                members, readable, reason = [], False, f"{type(exc).__name__}: {exc}"[:200]
+                members, readable, reason = [], False, f"{type(exc).__name__}: {exc}"
             status = {
                 "path": [path], "length": [length], "format": [fmt], "readable": [readable], "reason": [reason],
                 "members": [len(members) if readable else None],

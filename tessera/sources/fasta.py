@@ -77,7 +77,7 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
 def headers(lines: DataFrame) -> DataFrame:
     """Header lines: ``path``, ``byte_offset``, ``seq_id``, ``description``."""
     text = drop_cr("line")
-    h = lines.where(F.col("line").startswith(">")).select("path", "byte_offset", F.substring(text, 2, 1 << 30).alias("h"))
+    h = lines.where(F.col("line").startswith(">")).select("path", "byte_offset", text.substr(F.lit(2), F.length(text)).alias("h"))
     parts = F.split("h", " ", 2)
     return h.select(
         "path",
@@ -136,7 +136,7 @@ def scan_fasta(spark, path: str) -> DataFrame:
     firsts = raw.where(F.col("_block") == 0).groupBy("path").agg(F.min("_id").alias("_first"))
     marked = raw.join(firsts, "path", "left").withColumn("_is_first", F.col("_id") == F.col("_first"))
     records = marked.where(~F.coalesce("_is_first", F.lit(False)) | F.col("chunk").startswith(">"))
-    body = F.when(F.col("_is_first"), F.substring("chunk", 2, 1 << 30)).otherwise(F.col("chunk"))
+    body = F.when(F.col("_is_first"), F.col("chunk").substr(F.lit(2), F.length("chunk"))).otherwise(F.col("chunk"))
     parts = F.split(body, "\n", 2)
     header = F.regexp_replace(parts.getItem(0), r"\r\z", "")
     seq_text = F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit(""))

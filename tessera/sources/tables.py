@@ -21,45 +21,16 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-LINE_TABLES = ("corpus_lines", "weather_lines", "fasta_lines", "result_lines")
-FILE_TABLES = ("small_files", "archives")
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``tables_dir``."""
     return posixpath.join(tables_dir.rstrip("/"), f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that lands in fewer tasks than the cluster has cores.
-
-    A large table is read as many splits and is returned unchanged.  A small
-    table stored as one Parquet row group scans as a single task; the
-    per-row work that follows (tokenizing, validation, exploding characters)
-    would then run on one core, so its rows are dealt round-robin over the
-    cores first.  The extra exchange only ever moves a table smaller than
-    one split per core.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep Spark's own split planning
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
-def read_table(
-    spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None, spread_rows: bool = False
-) -> DataFrame:
-    """Read one input table, keeping only ``columns`` when given.
-
-    ``spread_rows`` asks for ``spread``: worth it before heavy per-row work
-    (tokenizing every line, decoding archives), not before light filters or
-    an immediate shuffle.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read one input table, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    df = df.select(*columns) if columns else df
-    return spread(df) if spread_rows else df
+    return df.select(*columns) if columns else df
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -70,4 +41,4 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))

@@ -2,7 +2,10 @@ import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tessera.plans import files
+from tessera.session import path_exists, qualified_path
 from tessera.sources import fasta
 
 
@@ -63,7 +66,35 @@ def test_compaction_from_a_folder_of_files(spark, workdir):
             fh.write(text)
     df = files.read_small_files(spark, src)
     merged = {os.path.basename(r["dir"]): r["content"] for r in files.compact_by_folder(df, "|").collect()}
-    # Zero-length files are skipped by Spark's file sources.
-    assert merged == {"drop-01": "alpha\n|beta|", "drop-02": "x\r\ny\r\n|"}
+    assert merged == {"drop-01": "alpha\n|beta||", "drop-02": "x\r\ny\r\n|"}
     place = {os.path.basename(r["path"]): (r["part"], r["start"]) for r in files.place_in_parts(df, 2).collect()}
     assert place["a.txt"][1] == 0 and len({p for p, _ in place.values()}) <= 2
+
+
+def test_bytes_that_are_not_text_are_replaced(spark):
+    """The broken bytes are made up for the test."""
+    df = spark.createDataFrame([(bytearray(b"caf\xc3\xa9 \xff end"),)], "content binary")
+    assert df.select(files.lenient_text("content").alias("t")).first()["t"] == "café \ufffd end"
+
+
+def test_placement_does_not_depend_on_exchange_reuse(spark):
+    df = spark.range(300_000).select(F.format_string("/in/%08d.txt", F.xxhash64("id") % 10**8).alias("path"), (F.col("id") % 97).alias("length")).dropDuplicates(["path"])
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = sorted((r["part"], r["path"], r["start"], r["length"]) for r in files.place_in_parts(df, 5).join(df, "path").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for before, after in zip(rows, rows[1:]):
+        assert after[2] == (before[2] + before[3] if before[0] == after[0] else 0)
+
+
+def test_paths_without_a_scheme_are_on_the_default_file_system(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://store/")
+    conf.set("fs.viewfs.mounttable.store.link./data", "file:///tmp")
+    try:
+        assert qualified_path(spark, "/data/x") == "viewfs://store/data/x"
+        assert path_exists(spark, "/data") and not path_exists(spark, "/tmp")
+    finally:
+        conf.set("fs.defaultFS", before)

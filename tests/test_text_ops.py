@@ -1,9 +1,12 @@
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.format import decimal_text
 from tessera.operators import words
+from tessera.operators.entropy import entropy_total
 from tessera.plans import corpus
 
 # The white space of these lines matters; JSON keeps it visible.
@@ -77,10 +80,25 @@ def test_smoke_job_gives_no_row_for_empty_input(spark, workdir):
     assert corpus.smoke_constant(spark, folder).count() == 0
 
 
-def test_long_term_lists_match_short_ones(spark, tables_dir, monkeypatch):
-    terms = ["Do", "do", "it", "unto", "111", "D-o", "nothing-here"]
-    lines = corpus.corpus(spark, tables_dir, ["line"])
-    short = sorted(map(tuple, words.term_counts(lines, terms).collect()))
-    monkeypatch.setattr(words, "LITERAL_TERMS_LIMIT", 2)
-    long = sorted(map(tuple, words.term_counts(lines, terms).collect()))
-    assert short == long and len(short) == 5
+def test_terms_are_counted_as_whole_cleaned_words(spark):
+    lines = spark.createDataFrame([("Do it, do it.",), ('"D-o" unto',), ("",)], "line string")
+    got = {r["term"]: r["n"] for r in words.term_counts(lines, ["Do", "it", "it", "D-o", "nothing", ""]).collect()}
+    assert got == {"Do": 2, "it": 2}
+    assert words.term_count(lines, "nothing").count() == 0
+    for odd in ("a b", "", "D-o"):
+        with pytest.raises(ValueError):
+            words.term_count(lines, odd)
+
+
+def test_entropy_stays_within_its_bounds(spark):
+    counts = spark.createDataFrame([("one", "a", 13), ("two", "a", 3), ("two", "b", 3), ("two", "c", 3)], "g string, symbol string, n bigint")
+    got = {r["g"]: r["entropy_bits"] for r in entropy_total(counts, ["g"]).collect()}
+    assert got["one"] == 0.0 and math.log2(3) - 1e-12 < got["two"] <= math.log2(3)
+
+
+def test_decimal_text_of_extreme_numbers(spark):
+    numbers = {8.0: "8.0", -2.5: "-2.5", 0.0: "0.0", 1.5e20: "150000000000000000000.0", -1e7: "-10000000.0", 1.23456789e8: "123456789.0",
+               12345678.9: "12345678.9", 1e-19: "0.0000000000000000001", -2.5e-4: "-0.00025", 1e300: "1" + "0" * 300 + ".0"}
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", decimal_text(F.col("x")).alias("t")).collect()
+    assert {r["x"]: r["t"] for r in rows} == numbers
+    assert all(float(t) == x for x, t in numbers.items())
