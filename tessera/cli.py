@@ -5,6 +5,9 @@ Run with ``spark-submit -m``-style launchers or ``python -m tessera.cli``::
     python -m tessera.cli word_count_clean --tables /data/tables --output /out/wc
     python -m tessera.cli word_count_clean --text /data/corpus --output /out/wc
     python -m tessera.cli mean_wind_by_month --tables T --output O --quarantine Q
+    python -m tessera.cli mean_wind_by_month --text /data/weather --output O --quarantine Q
+    python -m tessera.cli fasta_entropy --text /data/sequences --output O
+    python -m tessera.cli merge_count_results --text /out/wc --output O
     python -m tessera.cli expand_archives --input /uploads --output O --quarantine Q
     python -m tessera.cli daily_word_count_upsert --tables T --store S [--day 2026-03-01]
     python -m tessera.cli streaming_word_count --landing L --state S
@@ -91,15 +94,22 @@ def main(argv: list[str] | None = None) -> int:
     if job in TEXT_JOBS:
         _text_job(spark, job, args)
     elif job in WEATHER_JOBS:
-        WEATHER_JOBS[job](spark, args.tables, args.output, args.quarantine)
+        if args.text:
+            weather.run_from_text(spark, job, args.text, args.output, args.quarantine)
+        else:
+            WEATHER_JOBS[job](spark, args.tables, args.output, args.quarantine)
     elif job == "mean_wind_partials":
         weather.run_mean_wind_partials(spark, args.tables, args.output)
     elif job == "base_counts":
         sequences.run_base_counts(spark, args.tables, args.output)
     elif job == "latest_count_results":
         results.run_latest_count_results(spark, args.tables, args.store)
+    elif job == "fasta_entropy" and args.text:
+        sequences.run_fasta_entropy_from_files(spark, args.text, args.output)
     elif job == "fasta_entropy":
         sequences.run_fasta_entropy(spark, args.tables, args.output)
+    elif job == "merge_count_results" and args.text:
+        write_kv_text(results.merged_counts(scan_text(spark, args.text)), "key", "n", args.output)
     elif job == "merge_count_results":
         results.run_merge_count_results(spark, args.tables, args.output)
     elif job == "read_count_results":

@@ -74,7 +74,12 @@ def quarantine_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total count per key over all stored runs, and how many runs hold it."""
-    rows = parse_count_lines(result_lines(spark, tables_dir), keep=("path",))
+    return merged_counts(result_lines(spark, tables_dir))
+
+
+def merged_counts(lines: DataFrame) -> DataFrame:
+    """Total count per key of stored (path, line) rows, and how many files hold it."""
+    rows = parse_count_lines(lines, keep=("path",))
     per_run = rows.groupBy("key", "path").agg(F.sum("n").alias("n"))
     return per_run.groupBy("key").agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("runs"))
 

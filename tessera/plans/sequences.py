@@ -161,7 +161,17 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
 
 
 def run_fasta_entropy(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
-    """Two-stage entropy job writing into ``output``, which must not exist.
+    """Two-stage entropy job over the landed FASTA lines; see ``run_entropy``."""
+    return run_entropy(spark, base_counts(spark, tables_dir), output)
+
+
+def run_fasta_entropy_from_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Two-stage entropy job over a folder of plain FASTA files; see ``run_entropy``."""
+    return run_entropy(spark, entropy.symbol_counts(fasta.scan_fasta(spark, path), "sequence", fold_upper=True), output)
+
+
+def run_entropy(spark: SparkSession, symbols: DataFrame, output: str) -> DataFrame:
+    """Entropy of ``symbol`` counts (``n``), written into ``output``, which must not exist.
 
     Stage A writes ``symbol<TAB>count`` text to ``output/counts``; stage B
     reads it back and writes ``bases<TAB>entropy_bits`` to ``output/entropy``.
@@ -169,7 +179,7 @@ def run_fasta_entropy(spark: SparkSession, tables_dir: str, output: str) -> Data
     _refuse_existing(spark, output)
     counts_path = output.rstrip("/") + "/counts"
     entropy_path = output.rstrip("/") + "/entropy"
-    write_kv_text(base_counts(spark, tables_dir), "symbol", "n", counts_path)
+    write_kv_text(symbols, "symbol", "n", counts_path)
     counts = scan_kv_text(spark, counts_path, "bigint").select(F.col("key").alias("symbol"), F.col("value").alias("n"))
     result = entropy.entropy_total(counts).select(F.col("total").alias("bases"), "entropy_bits")
     write_kv_text(result.select(F.col("bases").cast("string").alias("bases"), "entropy_bits"), "bases", "entropy_bits", entropy_path)

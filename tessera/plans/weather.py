@@ -16,7 +16,7 @@ from tessera.functions.format import labelled_report
 from tessera.operators import stats
 from tessera.sinks.kv_text import write_kv_text
 from tessera.sources import weather as wx
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, scan_text
 
 # Label of the global mean temperature result line.
 MEAN_LABEL = "Media:"
@@ -78,8 +78,8 @@ def max_wind_temp_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_of(path: str = "path"):
-    """The station, i.e. the name of the folder holding the file."""
-    return F.element_at(F.split(F.col(path), "/"), -2)
+    """The station: the path segment after ``/data/weather/``, however deep the file lies."""
+    return F.regexp_extract(F.col(path), "^/data/weather/([^/]+)/", 1)
 
 
 def extremes_by_station_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +178,24 @@ def run_max_wind_temp_by_weekday(spark: SparkSession, tables_dir: str, output: s
     quarantine_weather_lines(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_output)
 
 
+def run_from_text(spark: SparkSession, job: str, text: str, output: str, quarantine_output: str) -> None:
+    """Run a weather job on a folder of plain CSV files, subfolders included.
+
+    Writes the same key/value text as the job on a landed table, and the
+    rejected lines with their files.
+    """
+    lines = scan_text(spark, text)
+    obs = wx.parse_observations(lines, ())
+    result, key, value = {
+        "mean_temperature": (lambda: stats.mean_global(obs, "temp", MEAN_LABEL), "label", "mean"),
+        "mean_wind_by_month": (lambda: stats.mean_by_key(obs, ["month"], "wind", "mean_wind"), "month", "mean_wind"),
+        "max_wind_temp_by_month": (lambda: _extremes(obs, ["month"]), "month", "report"),
+        "max_wind_temp_by_weekday": (lambda: _extremes(obs, ["day"]), "day", "report"),
+    }[job]
+    write_kv_text(result(), key, value, output)
+    wx.quarantine(lines, ("path",)).write.mode("errorifexists").parquet(quarantine_output)
+
+
 def run_mean_wind_partials(spark: SparkSession, tables_dir: str, output: str) -> None:
     """Store the per-file partial mean state as a table for later merges."""
     mean_wind_partials(spark, tables_dir).write.mode("errorifexists").parquet(output)

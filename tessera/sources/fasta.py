@@ -127,7 +127,7 @@ def scan_fasta(spark, path: str) -> DataFrame:
     header and is dropped.  Which piece comes first in a file is known from
     the split starting at byte 0 and the row order inside it.
     """
-    raw = spark.read.option("lineSep", "\n>").text(path).select(
+    raw = spark.read.option("lineSep", "\n>").option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),

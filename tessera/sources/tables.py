@@ -34,11 +34,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder of text files: (path, line).
+    """One row per line of a text file or a folder of them, subfolders included: (path, line).
 
     Blank lines are kept.  Use this to run the text jobs on plain files
     instead of a landed line table.
     """
     from pyspark.sql import functions as F
 
-    return spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
