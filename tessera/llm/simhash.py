@@ -146,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     distinct = settled(marked.groupBy("fp").agg(F.count("*").alias("n"), F.min("id").alias("first")))
     roots = components(near_links(distinct, max_bits)).select(F.col("node").alias("fp"), "root")
     rooted = distinct.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    names = settled(rooted.groupBy("root").agg(F.min("first").alias("component_id")))  # stored, so that Spark can split the join on a large group
     named = settled(rooted.join(names, "root").select("fp", "component_id"))
     return marked.join(named, "fp").select(F.col("id").alias(id_column), "fp", "component_id")
 
