@@ -108,7 +108,7 @@ def mix(
     # Where the last epoch's prefix ends: first the piece of the order, then the document in it.
     placed = rows.join(planned.where("rest > 0"), names).withColumn("place", _order(seed, F.col("whole"), keys))
     piece = F.when(F.col("piece_bits") > 0, F.expr("shiftright(place, 64 - piece_bits)")).otherwise(F.lit(0).cast("long"))
-    placed = placed.withColumn("piece", piece)
+    placed = settled(placed.withColumn("piece", piece))  # stored, so that Spark can split the join on a large leaf
     so_far = Window.partitionBy(*names).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = (
         placed.groupBy(*names, "piece", "rest").agg(F.sum("tokens").alias("piece_tokens"))
