@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.entropy import symbol_counts
@@ -27,36 +27,13 @@ def base_composition(seq_lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_line.groupBy(*keys).agg(F.sum("acgt").cast("bigint").alias("acgt"), F.sum("gc").cast("bigint").alias("gc"))
 
 
-def record_positions(seq_lines: DataFrame, block_bytes: int | None = None) -> DataFrame:
-    """Add ``line_start``: the 0-based position of a line's first character in its record.
-
-    The running total of earlier line lengths is taken in two levels, as
-    the record scan does: inside each (file, record, 1 MiB block) by a
-    window over the block's lines, then across blocks by a window over one
-    row per (record, block).  No window group holds more than one block of
-    lines, however long the record.
-    """
-    from tessera.sources.fasta import BLOCK_BYTES
-
-    b = block_bytes or BLOCK_BYTES
-    lines = seq_lines.select("*", F.floor(F.col("byte_offset") / F.lit(b)).alias("_block"), F.char_length("text").alias("_len"))
-    in_block = Window.partitionBy("path", "record", "_block").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("_in_block", F.coalesce(F.sum("_len").over(in_block), F.lit(0)))
-    totals = lines.groupBy("path", "record", "_block").agg(F.sum("_len").alias("_block_len"))
-    earlier = Window.partitionBy("path", "record").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("path", "record", "_block", F.coalesce(F.sum("_block_len").over(earlier), F.lit(0)).alias("_block_start"))
-    joined = lines.join(starts, ["path", "record", "_block"])
-    return joined.select(*seq_lines.columns, (F.col("_block_start") + F.col("_in_block")).cast("bigint").alias("line_start"))
-
-
 def window_symbol_counts(seq_lines: DataFrame, w: int) -> DataFrame:
     """Symbol counts per fixed window of ``w`` positions of every record.
 
     Each character at position ``i`` of a line starting at ``line_start``
     lands in the window starting at ``w * ((line_start + i) div w)``.
     """
-    starts = record_positions(seq_lines)
-    chars = starts.select(
+    chars = seq_lines.select(
         "path", "record", "line_start", F.posexplode(F.split(F.upper("text"), "")).alias("i", "symbol")
     ).where(F.col("symbol") != "")
     win = F.floor((F.col("line_start") + F.col("i")) / F.lit(w)).cast("bigint")
@@ -95,7 +72,7 @@ def kmers_from_lines(seq_lines: DataFrame, k: int, tile: int | None = None) -> D
     ever holds more than one tile, however long the record.
     """
     t = tile or KMER_TILE
-    lines = record_positions(seq_lines).where(F.char_length("text") > 0)
+    lines = seq_lines.where(F.char_length("text") > 0)
     s = F.col("line_start")
     e = F.col("line_start") + F.char_length("text")
     first = F.greatest(F.floor((s - F.lit(k - 1)) / F.lit(t)), F.lit(0)).cast("bigint")

@@ -36,11 +36,13 @@ BLOCK_BYTES = 1 << 20
 
 
 def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFrame:
-    """Lines with ``text`` (CR dropped), ``is_header`` and ``record``.
+    """Lines with ``text`` (CR dropped), ``is_header``, ``record`` and ``line_start``.
 
     ``record`` is the byte offset of the header opening the line's record
     (a header is its own record's first line), or null before the first
-    header of the file.
+    header of the file.  ``line_start`` is the position of the line's first
+    character in its record's sequence, from 0: the characters before it in
+    the file, less those before its header.
     """
     block_bytes = block_bytes or BLOCK_BYTES
     text = drop_cr("line")
@@ -57,20 +59,38 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
         )
         .repartition("path", "block")
         .withColumn("is_header", F.col("text").startswith(">"))
+        .withColumn("_chars", F.when(F.col("is_header"), F.lit(0)).otherwise(F.char_length("text")))
     )
     header_offset = F.when(F.col("is_header"), F.col("byte_offset"))
+    header_start = F.when(F.col("is_header"), F.col("_before"))
 
     in_block = Window.partitionBy("path", "block").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_local", F.max(header_offset).over(in_block))
+    df = df.withColumn("_before", F.sum("_chars").over(in_block) - F.col("_chars"))
+    df = df.withColumns({"_local": F.max(header_offset).over(in_block), "_local_start": F.max(header_start).over(in_block)})
 
     # One summary row per (file, block), grouped on the existing partitioning.
-    blocks = df.groupBy("path", "block").agg(F.max(header_offset).alias("_last"))
+    blocks = df.groupBy("path", "block").agg(
+        F.max(header_offset).alias("_last"), F.max(header_start).alias("_last_start"), F.sum("_chars").alias("_total")
+    )
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("path", "block", F.max("_last").over(earlier).alias("_carry"))
+    blocks = blocks.withColumn("_above", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    carry = blocks.select(
+        "path",
+        "block",
+        "_above",
+        F.max("_last").over(earlier).alias("_carry"),
+        F.max(F.col("_above") + F.col("_last_start")).over(earlier).alias("_carry_start"),
+    )
 
     joined = df.join(carry, ["path", "block"], "left")
+    header_at = F.coalesce(F.col("_above") + F.col("_local_start"), "_carry_start")
     return joined.select(
-        "path", "byte_offset", "text", "is_header", F.coalesce("_local", "_carry").alias("record")
+        "path",
+        "byte_offset",
+        "text",
+        "is_header",
+        F.coalesce("_local", "_carry").alias("record"),
+        (F.col("_above") + F.col("_before") - header_at).alias("line_start"),
     )
 
 
@@ -88,9 +108,9 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def sequence_lines(lines: DataFrame) -> DataFrame:
-    """Sequence lines inside records: ``path``, ``record``, ``byte_offset``, ``text``."""
+    """Sequence lines inside records: ``path``, ``record``, ``byte_offset``, ``text``, ``line_start``."""
     a = assign_records(lines)
-    return a.where(~F.col("is_header") & F.col("record").isNotNull()).select("path", "record", "byte_offset", "text")
+    return a.where(~F.col("is_header") & F.col("record").isNotNull()).select("path", "record", "byte_offset", "text", "line_start")
 
 
 def record_lengths(lines: DataFrame) -> DataFrame:
@@ -145,6 +165,6 @@ def scan_fasta(spark, path: str) -> DataFrame:
         "path",
         head.getItem(0).alias("seq_id"),
         F.coalesce(F.try_element_at(head, F.lit(2)), F.lit("")).alias("description"),
-        F.regexp_replace(seq_text, "[\r\n]", "").alias("sequence"),
+        F.regexp_replace(seq_text, r"\r?\n|\r\z", "").alias("sequence"),
     )
     return out.withColumn("length", F.char_length("sequence").cast("bigint"))

@@ -61,3 +61,10 @@ def test_only_archive_decoding_runs_python(spark, tables_dir):
 def test_per_group_top_k_limits_before_the_shuffle(spark, tables_dir):
     plan = plan_of(corpus.top_words_by_source(spark, tables_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_window_positions_come_from_the_shuffle_that_finds_records(spark, tables_dir):
+    """Line text moves by (path, block) only, never again by record."""
+    plan = plan_of(sequences.windowed_entropy(spark, tables_dir))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\btext#[^\n]*\nArguments: hashpartitioning\(([^\n]*?), \d+\)", plan)
+    assert moved and all(re.fullmatch(r"path#\d+, block#\d+L", keys) for keys in moved)
