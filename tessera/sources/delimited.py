@@ -5,8 +5,9 @@ position: field ``i`` of the line split at ``sep`` must match ``pattern``
 (a Java regular expression, anchored here) and is cast to ``type``.  Fields
 after the last one named are ignored.  One trailing carriage return is
 dropped first.  A line is valid when it has enough fields and every named
-field matches; validation is one anchored regular expression per line, and
-only invalid lines evaluate the per-field checks that name the reason.
+field matches and integers fit their type; validation is one anchored regular
+expression per line, and only invalid lines evaluate the per-field checks
+that name the reason.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tessera.functions.text import drop_cr
 INT_RE = r"-?[0-9]+"
 DEC_RE = r"-?[0-9]+(?:\.[0-9]+)?"
 
+INTEGERS = ("int", "bigint")
+
 Field = tuple[str, str, str]
 
 
@@ -40,9 +43,17 @@ def record_pattern(fields: Sequence[Field], sep: str = ",") -> str:
 def with_validation(lines: DataFrame, fields: Sequence[Field], sep: str = ",", line: str = "line") -> DataFrame:
     """Add ``_t`` (line without CR), ``_f`` (fields) and ``valid`` columns."""
     t = drop_cr(line)
-    return lines.select("*", t.alias("_t")).select(
-        "*", F.split("_t", re.escape(sep)).alias("_f"), F.col("_t").rlike(record_pattern(fields, sep)).alias("valid")
-    )
+    split = lines.select("*", t.alias("_t")).select("*", F.split("_t", re.escape(sep)).alias("_f"))
+    valid = F.col("_t").rlike(record_pattern(fields, sep))
+    for i, (_, _, typ) in enumerate(fields):
+        if typ in INTEGERS:
+            valid = valid & _fits(F.get("_f", F.lit(i)), typ)
+    return split.select("*", valid.alias("valid"))
+
+
+def _fits(value: Column, typ: str) -> Column:
+    """False for integers too large for their type, which a cast would turn into null."""
+    return value.try_cast(typ).isNotNull() if typ in INTEGERS else F.lit(True)
 
 
 def _kind(name: str, typ: str) -> str:
@@ -53,7 +64,7 @@ def reason(fields_col: Column, fields: Sequence[Field]) -> Column:
     """Name of the first failing check of an invalid line."""
     expr = F.when(F.size(fields_col) < len(fields), F.lit(f"fewer than {len(fields)} fields"))
     for i, (name, pattern, typ) in enumerate(fields):
-        ok = fields_col.getItem(i).rlike(r"\A" + pattern + r"\z")
+        ok = fields_col.getItem(i).rlike(r"\A" + pattern + r"\z") & _fits(fields_col.getItem(i), typ)
         expr = expr.when(~ok, F.lit(f"field {i} ({name}) is not {_kind(name, typ)}"))
     return expr.otherwise(F.lit("invalid record"))
 

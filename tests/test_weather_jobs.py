@@ -117,3 +117,10 @@ def test_stored_partials_merge_to_monthly_means(spark, tables_dir, workdir):
     assert {r["month"]: r["n"] for r in regrouped.collect()} == {
         r["month"]: r["n"] for r in weather.merge_mean_partials(spark, tables_dir).collect()
     }
+
+
+def test_integers_too_large_for_their_column_are_rejected(spark):
+    fields = "{},2,aug,mon,90,30,100,5,21.5,40,3.1,0,0"
+    lines = spark.createDataFrame([("/f", i, fields.format(x)) for i, x in enumerate(["2147483647", "2147483648"])], "path string, byte_offset bigint, line string")
+    assert [r["x"] for r in wx.parse_observations(lines).collect()] == [2147483647]
+    assert [(r["byte_offset"], r["reason"]) for r in wx.quarantine(lines).collect()] == [(1, "field 0 (x) is not an integer")]
