@@ -179,13 +179,13 @@ def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads that cannot be read completely, with a reason."""
-    s = arc.status(arc.scan_archives(archive_table(spark, tables_dir)))
+    s = arc.status(arc.scan_archives(archive_table(spark, tables_dir), contents=False))
     return s.where(~F.col("readable")).select("path", "length", "reason")
 
 
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Format, readability, member count and unpacked bytes of every archive."""
-    s = arc.status(arc.scan_archives(archive_table(spark, tables_dir)))
+    s = arc.status(arc.scan_archives(archive_table(spark, tables_dir), contents=False))
     return s.select("path", arc.format_column().alias("format"), "readable", "members", "bytes")
 
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.files import expand_archives
+from tessera.plans.files import archive_table
 from tessera.plans.weather import station_of
+from tessera.sources import archives
 from tessera.sources.tables import read_table
 
 
@@ -72,7 +73,7 @@ def archive_member_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     The extension is the lower-cased text after the last dot of the member's
     base name (empty when there is none).
     """
-    members = expand_archives(spark, tables_dir)
+    members = archives.members(archives.scan_archives(archive_table(spark, tables_dir), contents=False))
     base = F.element_at(F.split("member", "/"), -1)
     ext = F.when(base.contains("."), F.lower(F.element_at(F.split(base, r"\."), -1))).otherwise(F.lit(""))
     return members.groupBy(ext.alias("extension")).agg(

@@ -27,6 +27,7 @@ import io
 import tarfile
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -99,7 +100,7 @@ def read_members(fmt: str | None, data: bytes) -> list[tuple[str, bytes]]:
     raise ValueError("unknown archive format")
 
 
-def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan_batches(batches: Iterator[pd.DataFrame], contents: bool = True) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
             fmt = archive_format(path)
@@ -120,14 +121,18 @@ def _scan_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({
                     "path": [path] * n, "length": [length] * n, "format": [fmt] * n, "readable": [True] * n,
                     "reason": [None] * n, "members": [None] * n, "bytes": [None] * n,
-                    "member": [m for m, _ in members], "content": [c for _, c in members],
+                    "member": [m for m, _ in members], "content": [c if contents else None for _, c in members],
                     "size": [len(c) for _, c in members], "is_member": [True] * n,
                 })
 
 
-def scan_archives(archives: DataFrame) -> DataFrame:
-    """One status row per archive plus one row per member of readable ones."""
-    return archives.select("path", "length", "content").mapInPandas(_scan_batches, SCAN_SCHEMA)
+def scan_archives(archives: DataFrame, contents: bool = True) -> DataFrame:
+    """One status row per archive plus one row per member of readable ones.
+
+    Without ``contents``, members are read and checked all the same, but only
+    their names and sizes leave the task.
+    """
+    return archives.select("path", "length", "content").mapInPandas(partial(_scan_batches, contents=contents), SCAN_SCHEMA)
 
 
 def members(scan: DataFrame) -> DataFrame:
