@@ -102,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
         weather.run_mean_wind_partials(spark, args.tables, args.output)
     elif job == "base_counts":
         sequences.run_base_counts(spark, args.tables, args.output)
+    elif job == "mask_low_complexity":
+        sequences.run_mask_low_complexity(spark, args.tables, args.output)
     elif job == "latest_count_results":
         results.run_latest_count_results(spark, args.tables, args.store)
     elif job == "fasta_entropy" and args.text:

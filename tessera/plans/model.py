@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.weather import observations
+from tessera.sources.delimited import parse_delimited, quarantine_delimited
+from tessera.sources.tables import read_table
+from tessera.sources.weather import FIELDS
 
 NUMERIC_FEATURES = ("ffmc", "dmc", "dc", "isi", "temp", "rh", "wind", "rain", "x", "y")
 HOLDOUT_FRACTION = 0.2
@@ -52,6 +55,40 @@ def burned_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_and_score(spark, training_rows(spark, tables_dir))
 
 
+# Fire reports have the fields of observations, with an empty area where a fire wasn't surveyed yet.
+REPORT_FIELDS = (
+    *[(name, pattern, "string" if typ == "string" else "double") for name, pattern, typ in FIELDS[:-1]],
+    ("area", r"(?:[0-9]+(?:\.[0-9]+)?)?", "double"),
+)
+
+
+def missing_burned_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated burned area of the fires that were not surveyed yet, from the table ``fire_report_lines``."""
+    return estimate_areas(read_table(spark, tables_dir, "fire_report_lines", ["path", "byte_offset", "line"]))
+
+
+def estimate_areas(lines: DataFrame) -> DataFrame:
+    """``path``, ``byte_offset`` and ``area_est`` of each report without an area, learned from all reports with one.
+
+    No estimate is below 0 or above the largest surveyed area.  Without surveyed
+    reports there is nothing to learn from, and no row.
+    """
+    reports = parse_delimited(lines, REPORT_FIELDS, keep=("path", "byte_offset"))
+    surveyed = reports.where("area is not null").withColumn("label", F.log1p("area"))
+    largest = surveyed.agg(F.max("label")).first()[0]
+    missing = reports.where("area is null")
+    if largest is None:
+        return missing.select("path", "byte_offset", F.lit(0.0).alias("area_est")).limit(0)
+    estimate = F.greatest(F.lit(0.0), F.least(F.col("prediction"), F.lit(largest)))
+    return burned_area_pipeline().fit(surveyed).transform(missing).select("path", "byte_offset", F.expm1(estimate).alias("area_est"))
+
+
+def run_fire_report_quarantine(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write the lines that are no fire reports, with the first failing check."""
+    lines = read_table(spark, tables_dir, "fire_report_lines", ["path", "byte_offset", "line"])
+    quarantine_delimited(lines, REPORT_FIELDS, keep=("path", "byte_offset")).write.mode("errorifexists").parquet(output)
+
+
 def fit_and_score(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Split ``rows`` (features and ``label``), fit, and score both splits."""
     from tessera.session import checkpoint_root

@@ -10,6 +10,7 @@ a non-integer count, a line cut short) go to a quarantine.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import NOT_WORD_CHAR, drop_cr
 from tessera.operators import entropy
+from tessera.session import qualified_path
 from tessera.sinks.kv_text import write_kv_text
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, scan_text
 
 COUNT_RE = r"\A-?[0-9]+\z"
 
@@ -84,6 +86,23 @@ def merged_counts(lines: DataFrame) -> DataFrame:
     return per_run.groupBy("key").agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("runs"))
 
 
+def merged_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and newest count per key of the result folders that earlier jobs wrote under ``folder``.
+
+    A run is a folder of files; ``last_run`` is the greatest path, below
+    ``folder``, of a run that has the key, and ``last_n`` its count there.
+    """
+    no_host = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
+    root = re.sub(no_host, "", qualified_path(spark, folder)).rstrip("/")
+    path = F.regexp_replace("path", no_host, "")
+    run = F.regexp_replace(path.substr(F.lit(len(root) + 1), F.length(path)), "/[^/]*$", "")
+    rows = parse_count_lines(scan_text(spark, folder).select(run.alias("run"), "line"), keep=("run",))
+    per_run = rows.groupBy("key", "run").agg(F.sum("n").alias("n"))
+    return per_run.groupBy("key").agg(
+        F.sum("n").alias("n"), F.count("*").alias("runs"), F.max("run").alias("last_run"), F.max_by("n", "run").alias("last_n")
+    )
+
+
 def _pick(spark: SparkSession, tables_dir: str, newest: bool) -> DataFrame:
     rows = parse_count_lines(result_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified")), keep=("path", "modified"))
     value = F.struct("n", "path", "modified")

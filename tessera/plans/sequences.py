@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import entropy, sequences
+from tessera.operators.complexity import masked_sequence
 from tessera.session import path_exists
 from tessera.sinks.kv_text import scan_kv_text, write_kv_text
 from tessera.sources import fasta
@@ -150,6 +151,26 @@ def identical_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where(F.col("records") >= 2)
 
 
+def mask_low_complexity(spark: SparkSession, tables_dir: str, w: int = 50, max_bits: float = 1.2) -> DataFrame:
+    """Every record with its low-entropy stretches replaced by N, so that repeats don't swamp later searches.
+
+    ``masked`` counts the characters in windows of ``w`` whose entropy is below
+    ``max_bits``.  Records shorter than a window stay as they are.
+    """
+    return _masked_records(spark, tables_dir, w, max_bits).select("path", "byte_offset", "seq_id", "found.*")
+
+
+def _masked_records(spark: SparkSession, tables_dir: str, w: int, max_bits: float) -> DataFrame:
+    return fasta_records(spark, tables_dir).withColumn("found", masked_sequence(F.col("sequence"), w, max_bits))
+
+
+def run_mask_low_complexity(spark: SparkSession, tables_dir: str, output: str, w: int = 50, max_bits: float = 1.2) -> None:
+    """Write the masked records as FASTA text."""
+    header = F.concat(F.lit(">"), F.rtrim(F.concat_ws(" ", "seq_id", "description")))
+    text = F.concat_ws("\n", header, F.nullif("found.sequence", F.lit("")))
+    _masked_records(spark, tables_dir, w, max_bits).select(text).write.mode("errorifexists").text(output)
+
+
 def run_base_counts(spark: SparkSession, tables_dir: str, output: str) -> None:
     """Stage A alone: write ``symbol<TAB>count`` text sorted by symbol."""
     write_kv_text(base_counts(spark, tables_dir), "symbol", "n", output)
@@ -166,8 +187,10 @@ def run_fasta_entropy(spark: SparkSession, tables_dir: str, output: str) -> Data
 
 
 def run_fasta_entropy_from_files(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Two-stage entropy job over a folder of plain FASTA files; see ``run_entropy``."""
-    return run_entropy(spark, entropy.symbol_counts(fasta.scan_fasta(spark, path), "sequence", fold_upper=True), output)
+    """Two-stage entropy job over a folder of plain FASTA files; see ``run_entropy``.  Also returns the number of records."""
+    found = fasta.scan_fasta(spark, path)
+    result = run_entropy(spark, entropy.symbol_counts(found, "sequence", fold_upper=True), output)
+    return result.select(found.select(F.count("*")).scalar().alias("records"), "bases", "entropy_bits")
 
 
 def run_entropy(spark: SparkSession, symbols: DataFrame, output: str) -> DataFrame:

@@ -148,6 +148,24 @@ def approx_temperature_quantiles_by_month(spark: SparkSession, tables_dir: str,
     return q.select("month", "n", *[F.col("q").getItem(i).alias(name) for i, name in enumerate(("q25", "q50", "q75"))])
 
 
+def summaries_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature, monthly mean wind and monthly maxima of a folder of CSV files: ``job``, ``key``, ``measure``, ``value``.
+
+    All three come from one pass over the files, as one row of partial results per month.
+    """
+    months = wx.parse_observations(scan_text(spark, folder), keep=()).groupBy("month").agg(
+        F.count("*").alias("n"), F.sum("temp").alias("temp"), F.sum("wind").alias("wind"), F.max("wind").alias("max_wind"), F.max("temp").alias("max_temp")
+    )
+    row = lambda job, measure, value: F.struct(F.lit(job).alias("job"), F.col("month").alias("key"), F.lit(measure).alias("measure"), value.alias("value"))
+    monthly = months.select(F.inline(F.array(
+        row("mean_wind_by_month", "wind", F.col("wind") / F.col("n")),
+        row("max_wind_temp_by_month", "wind", F.col("max_wind")),
+        row("max_wind_temp_by_month", "temp", F.col("max_temp")),
+    )))
+    overall = months.agg((F.sum("temp") / F.sum("n")).alias("value")).where("value is not null")
+    return overall.select(F.lit("mean_temperature").alias("job"), F.lit(MEAN_LABEL).alias("key"), F.lit("temp").alias("measure"), "value").unionByName(monthly)
+
+
 def run_parse_weather_lines(spark: SparkSession, tables_dir: str, output: str, quarantine_output: str) -> None:
     """Write typed observations and the quarantine of rejected lines as tables."""
     parse_weather_lines(spark, tables_dir).write.mode("errorifexists").parquet(output)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tessera.cli import main
+from tessera.plans import results
 from tessera.sinks.kv_text import scan_kv_text
 
 
@@ -38,3 +39,12 @@ def test_files_equal_the_table(spark, small_tables_dir, workdir, name, jobs):
                 assert float(value) == pytest.approx(float(landed[key]), rel=1e-12)
             except ValueError:
                 assert value == landed[key]
+
+
+def test_newest_run_and_totals_of_result_folders(spark, workdir):
+    for path, text in {"b/run-1/part-0": "x\t1\n\t5\n", "b/run-1/part-1": "x\t2\r\nbad\n", "b/run-2/part-0": "x\t10\n", "a/run-9/part-0": "\"q\t-4\n"}.items():
+        os.makedirs(os.path.dirname(f"{workdir}/{path}"), exist_ok=True)
+        with open(f"{workdir}/{path}", "w", newline="") as out:
+            out.write(text)
+    got = sorted(tuple(r) for r in results.merged_runs(spark, workdir).collect())
+    assert got == [("", 5, 1, "/b/run-1", 5), ('"q', -4, 1, "/a/run-9", -4), ("x", 13, 2, "/b/run-2", 10)]

@@ -1,3 +1,4 @@
+import math
 import random
 
 from tessera.plans import model
@@ -35,3 +36,32 @@ def test_model_on_tables_reports_both_splits(spark, tables_dir):
     from tessera.plans import weather
 
     assert rows["train"] + rows["test"] == weather.parse_weather_lines(spark, tables_dir).count()
+
+
+def test_missing_areas_are_estimated_from_surveyed_fires(spark, tables_dir, workdir):
+    """Hide a tenth of the surveyed areas: the estimates must halve the error of the mean."""
+    lines = spark.read.parquet(f"{tables_dir}/fire_report_lines.parquet").select("path", "byte_offset", "line").collect()
+    rng, hidden, known, rows = random.Random(8), {}, [], []
+    for path, offset, line in lines:
+        fields = line.rstrip("\r").split(",")
+        if len(fields) >= 13 and fields[2] in wx.MONTHS and fields[12]:
+            if rng.random() < 0.1:
+                hidden[path, offset] = math.log1p(float(fields[12]))
+                line = ",".join([*fields[:12], "", *fields[13:]])
+            else:
+                known.append(math.log1p(float(fields[12])))
+        rows.append((path, offset, line))
+    found = model.estimate_areas(spark.createDataFrame(rows, "path string, byte_offset bigint, line string")).collect()
+    assert all(math.isfinite(r["area_est"]) and r["area_est"] >= 0 for r in found)
+    mean = sum(known) / len(known)
+    errors = [(math.log1p(r["area_est"]) - hidden[r["path"], r["byte_offset"]]) ** 2 for r in found if (r["path"], r["byte_offset"]) in hidden]
+    assert len(errors) > 0.9 * len(hidden) and len(known) >= 1500
+    assert sum(errors) / len(errors) <= 0.5 * sum((a - mean) ** 2 for a in hidden.values()) / len(hidden)
+
+
+def test_no_surveyed_fire_gives_no_estimate(spark):
+    report = "1,2,aug,mon,90,30,100,5,21.5,40,3.1,0,"
+    lines = spark.createDataFrame([("/f", 0, report), ("/f", 50, "x,y")], "path string, byte_offset bigint, line string")
+    assert model.estimate_areas(lines).collect() == []
+    one_known = lines.unionByName(spark.createDataFrame([("/f", 60, report + "7.5")], lines.schema))
+    assert [(r["byte_offset"], round(r["area_est"], 6)) for r in model.estimate_areas(one_known).collect()] == [(0, 7.5)]
