@@ -154,3 +154,18 @@ def test_small_archives_and_truncation(spark):
     ]
     bad = {r["path"] for r in arc.status(scan).where(~F.col("readable")).collect()}
     assert bad == {"/u/d.zip", "/u/e.tar", "/u/f.tar.gz"}
+
+
+def test_archives_landing_in_two_runs_are_expanded_and_quarantined_once(spark, tables_dir, workdir):
+    from tessera.streaming.jobs import run_streaming_expand_archives
+
+    landing, state = os.path.join(workdir, "landing"), os.path.join(workdir, "state")
+    archives = spark.read.parquet(f"{tables_dir}/archives.parquet")
+    early = F.pmod(F.xxhash64("path"), F.lit(2)) == 0
+    for part in (early, ~early):
+        archives.where(part).write.parquet(landing, mode="append")
+        members = run_streaming_expand_archives(spark, landing, state)
+    rows = lambda df: sorted(map(tuple, df.select("path", "length").collect()))
+    rejected = spark.read.parquet(f"{state}/quarantine")
+    assert rows(rejected) == rows(files.quarantine_archives(spark, tables_dir)) != []
+    assert members.count() == files.expand_archives(spark, tables_dir).count()
