@@ -151,11 +151,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     return marked.join(named, "fp").select(F.col("id").alias(id_column), "fp", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the document with the smallest ``doc_id`` stays.
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without near-duplicates: one document of each group stays.
 
-    Rows without a ``doc_id`` can't be told apart from their copies and are all kept.
+    A hash of id and text picks it, so every run picks the same one.  Rows that
+    share an id but not the text are documents of their own, as are rows
+    without an id; of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text_column).alias("key"))
+    groups = near_duplicate_groups(keyed.select("key", f"row.{text_column}"), shingle_words, max_bits, "key", text_column)
+    chosen = settled(groups.where("key = component_id").groupBy("key").agg(F.count("*").alias("copies")))
+    kept = keyed.join(chosen, "key")
+    repeated = kept.where("copies > 1").withColumns({"id": F.col(f"row.{id_column}"), "text": F.col(f"row.{text_column}")})
+    once = repeated.dropDuplicates(["id", "text"]).select("row")
+    return kept.where("copies = 1").select("row").unionByName(once).select("row.*")

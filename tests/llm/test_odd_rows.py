@@ -57,6 +57,14 @@ def test_stages_keep_other_columns(spark, folder, position, empty):
     assert all(r[c] == "kept" for r in rows for c in CLASHES if c not in replaced)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other = "completely different words stand here and nothing else is like them at all"
+    rows = [(3, PROSE), (5, PROSE), (5, other), (None, PROSE), (None, "a third text of its own that has no copy"), (7, None), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = [r["text"] or "" for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(texts) == sorted({t or "" for _, t in rows})
+
+
 def test_shards_hold_every_row_once(spark):
     docs = _documents(spark)
     rows = sharding.shard_by_bytes(docs, F.octet_length("text"), ["doc_id"], shards=3).collect()
