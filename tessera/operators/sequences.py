@@ -5,26 +5,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import drop_cr
 from tessera.operators.entropy import symbol_counts
 
+# Stands for a header among symbols; no line holds it.
+HEADER = "\n"
+
 
 def line_symbol_counts(seq_lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Upper-cased symbol counts of sequence lines, per ``keys``."""
     return symbol_counts(seq_lines, "text", keys=keys, fold_upper=True)
 
 
-def base_composition(seq_lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts of A/C/G/T and of G/C per group, without exploding characters."""
-    up = F.upper("text")
-    per_line = seq_lines.select(
-        *keys,
-        F.char_length(F.regexp_replace(up, "[^ACGT]", "")).alias("acgt"),
-        F.char_length(F.regexp_replace(up, "[^GC]", "")).alias("gc"),
+def file_symbol_counts(lines: DataFrame) -> DataFrame:
+    """Upper-cased symbol counts of each FASTA file's records: ``path``, ``symbol``, ``n``.
+
+    Symbols are counted where the lines are read, so only counts are shuffled.
+    Text before a file's first header belongs to no record.  Files that have
+    such text show it in their counts, as a symbol before that header; only
+    their lines up to the last such header are read again, to be subtracted.
+    """
+    rows = lines.where(F.col("path").isNotNull() & F.col("byte_offset").isNotNull()).select(
+        "path", "byte_offset", F.upper(drop_cr("line")).alias("text")
+    )
+    found = F.when(F.col("text").startswith(">"), F.array(F.lit(HEADER))).otherwise(F.split("text", ""))
+    counts = (
+        rows.select("path", "byte_offset", F.explode(found).alias("symbol"))
+        .where(F.col("symbol") != "")
+        .groupBy("path", "symbol")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("byte_offset").alias("first"))
     )
-    return per_line.groupBy(*keys).agg(F.sum("acgt").cast("bigint").alias("acgt"), F.sum("gc").cast("bigint").alias("gc"))
+    header = F.min(F.when(F.col("symbol") == HEADER, F.col("first"))).over(Window.partitionBy("path"))
+    # A file without a header has no records.  All branches below need the same columns, so Spark counts once.
+    counts = counts.withColumn("header", header).where((F.col("symbol") != HEADER) & F.col("header").isNotNull() & (F.col("n") > 0))
+
+    early = counts.where("first < header").groupBy("path").agg(F.max("header").alias("header"))
+    last = early.agg(F.coalesce(F.max("header"), F.lit(0))).scalar()
+    outside = rows.where(F.col("byte_offset") < last).join(early, "path").where("byte_offset < header")
+    surplus = symbol_counts(outside, "text", keys=["path"]).withColumn("n", -F.col("n"))
+    both = counts.select("path", "symbol", "n").unionByName(surplus)
+    return both.groupBy("path", "symbol").agg(F.sum("n").alias("n")).where("n > 0")
+
+
+def base_composition(text: Column) -> dict[str, Column]:
+    """How many characters are one of A, C, G and T, and how many G or C, without exploding them."""
+    up = F.upper(text)
+    return {"acgt": F.char_length(F.regexp_replace(up, "[^ACGT]", "")), "gc": F.char_length(F.regexp_replace(up, "[^GC]", ""))}
 
 
 def window_symbol_counts(seq_lines: DataFrame, w: int) -> DataFrame:

@@ -32,7 +32,8 @@ def fasta_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage A: occurrences of every symbol over all records."""
-    return sequences.line_symbol_counts(fasta.sequence_lines(fasta_lines(spark, tables_dir)))
+    counts = sequences.file_symbol_counts(fasta_lines(spark, tables_dir))
+    return counts.groupBy("symbol").agg(F.sum("n").alias("n"))
 
 
 def base_counts_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def entropy_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entropy_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entropy of the symbol distribution of each file, all records together."""
-    counts = sequences.line_symbol_counts(fasta.sequence_lines(fasta_lines(spark, tables_dir)), keys=["path"])
+    counts = sequences.file_symbol_counts(fasta_lines(spark, tables_dir))
     h = entropy.entropy_total(counts, keys=["path"])
     return h.select("path", F.col("total").alias("bases"), F.col("distinct").alias("distinct_symbols"), "entropy_bits")
 
@@ -85,7 +86,7 @@ def windowed_entropy(spark: SparkSession, tables_dir: str, w: int = 100) -> Data
 def gc_content_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of G and C among the A, C, G and T of every record."""
     lines = fasta_lines(spark, tables_dir)
-    comp = sequences.base_composition(fasta.sequence_lines(lines), ["path", "record"]).withColumnRenamed("record", "byte_offset")
+    comp = fasta.record_sums(lines, sequences.base_composition(F.col("line")))
     hdr = fasta.headers(lines).select("path", "byte_offset", "seq_id")
     joined = hdr.join(comp, ["path", "byte_offset"], "left")
     acgt = F.coalesce("acgt", F.lit(0)).cast("bigint")

@@ -26,7 +26,7 @@ which puts one whole record in one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import drop_cr
@@ -35,9 +35,12 @@ from tessera.functions.text import drop_cr
 BLOCK_BYTES = 1 << 20
 
 
-def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFrame:
+def assign_records(lines: DataFrame, block_bytes: int | None = None, measures: dict[str, Column] | None = None) -> DataFrame:
     """Lines with ``text`` (CR dropped), ``is_header``, ``record`` and ``line_start``.
 
+    With ``measures``, figures computed from ``line``, the result has those in
+    place of ``text``, and only they and the length (``chars``) are shuffled.
+
     ``record`` is the byte offset of the header opening the line's record
     (a header is its own record's first line), or null before the first
     header of the file.  ``line_start`` is the position of the line's first
@@ -46,6 +49,10 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
     """
     block_bytes = block_bytes or BLOCK_BYTES
     text = drop_cr("line")
+    length = F.when(~F.coalesce(text.startswith(">"), F.lit(False)), F.coalesce(F.char_length(text), F.lit(0)))
+    carried = {"text": text} if measures is None else {**measures, "_length": length}
+    is_header = F.col("text").startswith(">") if measures is None else F.col("_length").isNull()
+    chars = F.char_length("text") if measures is None else F.col("_length")
     # Lines are shuffled once by (file, block).  The header flag is derived
     # after the shuffle, so the line windows and the block summary read the
     # same exchange (Spark reuses it) instead of scanning the lines twice.
@@ -54,12 +61,12 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
         .select(
             "path",
             "byte_offset",
-            text.alias("text"),
+            *[c.alias(name) for name, c in carried.items()],
             F.floor(F.col("byte_offset") / F.lit(block_bytes)).alias("block"),
         )
         .repartition("path", "block")
-        .withColumn("is_header", F.col("text").startswith(">"))
-        .withColumn("_chars", F.when(F.col("is_header"), F.lit(0)).otherwise(F.char_length("text")))
+        .withColumn("is_header", is_header)
+        .withColumn("_chars", F.when(F.col("is_header"), F.lit(0)).otherwise(chars))
     )
     header_offset = F.when(F.col("is_header"), F.col("byte_offset"))
     header_start = F.when(F.col("is_header"), F.col("_before"))
@@ -87,7 +94,7 @@ def assign_records(lines: DataFrame, block_bytes: int | None = None) -> DataFram
     return joined.select(
         "path",
         "byte_offset",
-        "text",
+        *(["text"] if measures is None else [*measures, F.col("_chars").alias("chars")]),
         "is_header",
         F.coalesce("_local", "_carry").alias("record"),
         (F.col("_above") + F.col("_before") - header_at).alias("line_start"),
@@ -119,9 +126,14 @@ def record_lengths(lines: DataFrame) -> DataFrame:
     Header rows contribute zero characters, so records without a sequence
     still appear, with length 0.
     """
-    a = assign_records(lines).where(F.col("record").isNotNull())
-    chars = F.when(F.col("is_header"), F.lit(0)).otherwise(F.char_length("text"))
-    return a.groupBy("path", F.col("record").alias("byte_offset")).agg(F.sum(chars).cast("bigint").alias("length"))
+    a = assign_records(lines, measures={}).where(F.col("record").isNotNull())
+    return a.groupBy("path", F.col("record").alias("byte_offset")).agg(F.sum("chars").cast("bigint").alias("length"))
+
+
+def record_sums(lines: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Sums of ``measures``, figures computed from ``line``, over each record's sequence lines: ``path``, ``byte_offset`` and the sums."""
+    a = assign_records(lines, measures=measures).where(~F.col("is_header") & F.col("record").isNotNull())
+    return a.groupBy("path", F.col("record").alias("byte_offset")).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
 def records(lines: DataFrame) -> DataFrame:

@@ -68,3 +68,14 @@ def test_window_positions_come_from_the_shuffle_that_finds_records(spark, tables
     plan = plan_of(sequences.windowed_entropy(spark, tables_dir))
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\n]*\btext#[^\n]*\nArguments: hashpartitioning\(([^\n]*?), \d+\)", plan)
     assert moved and all(re.fullmatch(r"path#\d+, block#\d+L", keys) for keys in moved)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [sequences.fasta_entropy, sequences.entropy_by_file, sequences.gc_content_by_record, sequences.sequence_length_stats_by_file],
+    ids=lambda j: j.__name__,
+)
+def test_sequence_text_is_not_shuffled(spark, tables_dir, job):
+    """Counts and lengths are taken where lines are read.  The one text that may move lies before a file's first header."""
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\n]*)", plan_of(job(spark, tables_dir)))
+    assert moved and not any(re.search(r"\b(text|line)#", columns) for columns in moved)

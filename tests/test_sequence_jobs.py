@@ -132,3 +132,15 @@ def test_identical_sequences_match_direct_grouping(spark, request, which):
     want = {k: (len(v), len(set(v))) for k, v in groups.items() if len(v) >= 2}
     got = {(r["digest"], r["length"]): (r["records"], r["files"]) for r in sequences.identical_sequences(spark, tables).collect()}
     assert got == want
+
+
+def test_text_before_the_first_header_is_not_counted(spark):
+    from tessera.operators import sequences as seqops
+
+    rows = [
+        ("early", 0, "acg\r"), ("early", 5, ">x"), ("early", 8, "GG"), ("no header", 0, "TTT"), ("usual", 0, ">h"), ("usual", 3, "aN"), ("usual", 3, "aN"),
+        ("usual", 6, ">k"), ("blank first", 0, ""), ("blank first", 1, ">z"), ("blank first", 4, "c"), (None, 0, "A"), ("usual", None, "A"),
+    ]
+    lines = spark.createDataFrame(rows, "path string, byte_offset long, line string")
+    found = {tuple(r) for r in seqops.file_symbol_counts(lines).collect()}
+    assert found == {("early", "G", 2), ("usual", "A", 2), ("usual", "N", 2), ("blank first", "C", 1)}
