@@ -32,7 +32,7 @@ from tessera.llm.lineage import stored
 SCORED, COUNTED, TUNING = 0, 1, 2
 
 BLOCK_CHARS = 4 << 20
-RANGE_CHARS = 8 << 20
+RANGE_CHARS = 4 << 20
 BUCKETS = 24
 FLOOR = 0.1
 PARTS_PER_OCTAVE = 8
