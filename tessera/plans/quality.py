@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.plans.files import archive_table
 from tessera.plans.weather import station_of
 from tessera.sources import archives
+from tessera.sources.fasta import assign_records
 from tessera.sources.tables import read_table
 
 
@@ -156,9 +157,7 @@ def fasta_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     # Lines before the first header belong to no record in the block-wise
     # record scan, which never gathers a whole file in one task.
-    from tessera.sources.fasta import assign_records
-
-    lead = assign_records(lines).where(F.col("record").isNull()).groupBy("path").agg(F.count(F.lit(1)).alias("before_first_header"))
+    lead = assign_records(lines, measures={}).where(F.col("record").isNull()).groupBy("path").agg(F.count(F.lit(1)).alias("before_first_header"))
     return per_file.join(lead, "path", "left").select(
         "path", "lines", "headers", "blank_lines", "crlf_lines",
         F.coalesce("before_first_header", F.lit(0)).cast("bigint").alias("before_first_header"),
