@@ -1,7 +1,7 @@
 """Finding credentials in text, also where they are encoded.
 
 A text is searched as it stands.  Then every part that reads as URL escapes,
-Unicode escapes, base64 or compressed data is decoded into a new layer, which is
+Unicode escapes, base64, also if wrapped into lines, or compressed data is decoded into a new layer, which is
 searched and decoded in turn until no layer gives a new one.  Each character of
 a layer remembers which characters of the original text it came from.
 """
@@ -25,10 +25,14 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
+MIN_CODED = 20
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Lines that may be base64 wrapped at some width; other text may stand before the first and after the last.
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{4,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
 #: Compressed data that unpacks to more than this is reported as unread, so that a tiny input can't fill memory.
 MAX_UNPACKED = 64 << 20
@@ -36,13 +40,19 @@ MAX_UNPACKED = 64 << 20
 
 @dataclass
 class Layer:
-    """Decoded text; character ``i`` stands for ``starts[i]`` to ``ends[i]`` of the original. None: the original itself."""
+    """Decoded text; character ``i`` stands for ``starts[i]`` to ``ends[i]`` of the original. None: the original itself.
+
+    If ``part`` is set, all characters stand for that span of the original.
+    """
 
     text: str
     starts: np.ndarray | None = None
     ends: np.ndarray | None = None
+    part: tuple[int, int] | None = None
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
+        if self.part:
+            return self.part
         if self.starts is None:
             return start, end
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
@@ -64,6 +74,8 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
     def keep(start: int, end: int) -> None:
         pieces.append(layer.text[start:end])
+        if layer.part:
+            return
         starts.append(np.arange(start, end) if layer.starts is None else layer.starts[start:end])
         ends.append(np.arange(start + 1, end + 1) if layer.ends is None else layer.ends[start:end])
 
@@ -73,15 +85,34 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
             first, last = layer.origin(*m.span())
             keep(at, m.start())
             pieces.append(decoded)
-            starts.append(np.full(len(decoded), first))
-            ends.append(np.full(len(decoded), last))
+            if not layer.part:
+                starts.append(np.full(len(decoded), first))
+                ends.append(np.full(len(decoded), last))
             at = m.end()
     if not at:
         return None
     keep(at, len(layer.text))
+    if layer.part:
+        return Layer("".join(pieces), part=layer.part)
     return Layer("".join(pieces), np.concatenate(starts), np.concatenate(ends))
 
 
+def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of neighbouring lines that may be one wrapped base64 part: equally long ones, then a shorter one if it follows."""
+    for run in _LINES.finditer(text):
+        lines = [m.span() for m in _LINE.finditer(text, *run.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            last = first + 1
+            while last < len(lines) and widths[last] == widths[first]:
+                last += 1
+            tail = last < len(lines) and widths[last] < widths[first]
+            if last + tail - first > 1:
+                yield lines[first : last + tail]
+            first = last
+
+
 def _from_url(escapes: str) -> str | None:
     try:
         return bytes.fromhex(escapes.replace("%", "")).decode("utf-8")
@@ -100,11 +131,11 @@ class Scan:
         self.plain = set((start, end, kind) for kind, start, end in matches(text))
         self.found = set(self.plain)
         self.unread = 0
-        waiting, seen = [Layer(text)], {text}
+        waiting, seen = [Layer(text)], {(text, None)}
         while waiting:
             for layer in self._layers(waiting.pop()):
-                if layer and layer.text not in seen:
-                    seen.add(layer.text)
+                if layer and (layer.text, layer.part) not in seen:
+                    seen.add((layer.text, layer.part))
                     waiting.append(layer)
                     for kind, start, end in matches(layer.text):
                         self.found.add((*layer.origin(start, end), kind))
@@ -115,6 +146,13 @@ class Scan:
         if "\\u" in layer.text:
             yield _rewritten(layer, _UNICODE, _from_unicode)
         yield _rewritten(layer, _BASE64, self._from_base64)
+        for lines in _wrapped(layer.text):
+            # The shorter last line may be other text.
+            for own in (lines, lines[:-1]):
+                coded = "".join(layer.text[start:end] for start, end in own)
+                if len(own) > 1 and len(coded) >= MIN_CODED and (decoded := self._from_base64(coded)):
+                    yield Layer(decoded, part=layer.origin(own[0][0], own[-1][1]))
+                    break
 
     def _from_base64(self, coded: str) -> str | None:
         body = coded.rstrip("=").replace("-", "+").replace("_", "/")
@@ -129,10 +167,9 @@ class Scan:
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
             data = self._unpacked(data)
         try:
-            text = data.decode("utf-8")
+            return data.decode("utf-8")
         except UnicodeDecodeError:
             return None
-        return text if text.isprintable() or all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
     def _unpacked(self, data: bytes) -> bytes:
         reader = zlib.decompressobj(wbits=47)  # gzip or zlib, whichever the header names

@@ -160,6 +160,27 @@ def test_credentials_in_layers():
     assert credentials.Scan("").found == set()
 
 
+@pytest.mark.parametrize("width", [16, 64, 76])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    "])
+def test_credentials_in_wrapped_base64(width, end):
+    secret = "password=correct-horse-battery"  # made up for this test
+    noise = random.Random(3).randbytes(300).hex(" ", 1)
+    for filled in range(0, 60, 7):
+        data = f"{'.' * filled} {secret} {noise}".encode()
+        for whole in (data, zlib.compress(f"{noise} {secret}".encode()), data[: len(data) // 57 * 57]):
+            coded = base64.b64encode(whole).decode()
+            part = end.join(coded[i : i + width] for i in range(0, len(coded), width))
+            scan = credentials.Scan(f"-----BEGIN DATA-----\n{part}\n-----END DATA-----")
+            assert (21, 21 + len(part), "assign") in scan.found
+
+
+def test_credentials_beside_unprintable_characters():
+    secret = "password=correct-horse-battery"  # made up for this test
+    for odd in ("\ufeff", "\u00a0", "\u200b", "\0"):
+        part = base64.b64encode(f"{odd}{secret}".encode()).decode()
+        assert (4, 4 + len(part), "assign") in credentials.Scan(f"see {part} end").found
+
+
 def test_hosts_are_judged_by_shrunk_rates(spark):
     rows = [("bad", True)] * 40 + [("good", False)] * 400 + [("new", True)] + [(None, False), (None, True), ("good", None)]
     found = hosts.judge_hosts(spark.createDataFrame(rows + [("bad", False)], "host string, failed boolean"), "host", "failed").collect()
