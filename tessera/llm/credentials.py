@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pandas as pd
@@ -34,8 +38,17 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{4,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
-#: Compressed data that unpacks to more than this is reported as unread, so that a tiny input can't fill memory.
-MAX_UNPACKED = 64 << 20
+#: Percent-encoded gzip or zlib data, in which letters, digits and some marks stand for themselves and + for a blank.
+_URL_PACKED = re.compile(r"(?:%1[Ff]%8[Bb]|(?:x|%78)%(?:01|5[Ee]|9[Cc]|[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~!*'()/+-])+")
+
+#: Unpacked data is searched in texts of about this many characters, so that a tiny input can't fill memory.
+UNPACKED_CHARS = 64 << 20
+#: Characters at the end of such a text that the next one begins with; more if an encoded part reaches further back.
+REPEATED_CHARS = 1 << 20
+_CODED_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\.~!*'()\r\n"
+#: Data packed more often than this packs itself, which would never end.
+MAX_PACKED = 100
+_PIECE = 1 << 16
 
 
 @dataclass
@@ -113,6 +126,38 @@ def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
             first = last
 
 
+def _is_packed(data: bytes) -> bool:
+    """Whether gzip or zlib data begins here: by its header, and because it can be unpacked."""
+    gzip = data[:2] == b"\x1f\x8b"
+    if not gzip and (len(data) < 2 or data[0] & 0x8F != 8 or int.from_bytes(data[:2], "big") % 31):
+        return False
+    try:
+        return bool(zlib.decompressobj(wbits=47).decompress(data[:_PIECE], 64)) or gzip
+    except zlib.error:
+        return False
+
+
+def _members(packed: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of all gzip or zlib members that follow each other, as far as it can be read."""
+    reader = zlib.decompressobj(wbits=47)  # gzip or zlib, whichever the header names
+    for data in packed:
+        more = True
+        while more:
+            if reader.eof:
+                data = data.lstrip(b"\0")  # padding between members
+                if not data:
+                    break
+                reader = zlib.decompressobj(wbits=47)
+            try:
+                out = reader.decompress(data, _PIECE)
+            except zlib.error:
+                return
+            if out:
+                yield out
+            data = reader.unused_data if reader.eof else reader.unconsumed_tail
+            more = bool(data) or len(out) == _PIECE
+
+
 def _from_url(escapes: str) -> str | None:
     try:
         return bytes.fromhex(escapes.replace("%", "")).decode("utf-8")
@@ -125,62 +170,109 @@ def _from_unicode(escapes: str) -> str | None:
 
 
 class Scan:
-    """All credentials of one text; ``unread`` counts compressed parts that were too large to unpack."""
+    """All credentials of one text; ``unread`` counts compressed parts in which something could not be read as a whole:
+    an encoded part of more than ``UNPACKED_CHARS`` characters, or data that packs itself."""
 
     def __init__(self, text: str):
         self.plain = set((start, end, kind) for kind, start, end in matches(text))
         self.found = set(self.plain)
         self.unread = 0
-        waiting, seen = [Layer(text)], {(text, None)}
-        while waiting:
-            for layer in self._layers(waiting.pop()):
-                if layer and (layer.text, layer.part) not in seen:
-                    seen.add((layer.text, layer.part))
+        waiting, seen = [Layer(text)], {self._key(Layer(text))}
+        self._unpacking: list[Iterator[Layer]] = []
+        while waiting or self._unpacking:
+            if waiting:
+                layers = self._layers(waiting.pop())
+            elif layer := next(self._unpacking[-1], None):
+                layers = [layer]
+            else:
+                self._unpacking.pop()
+                continue
+            for layer in layers:
+                if layer and (key := self._key(layer)) not in seen:
+                    seen.add(key)
                     waiting.append(layer)
                     for kind, start, end in matches(layer.text):
                         self.found.add((*layer.origin(start, end), kind))
 
+    @staticmethod
+    def _key(layer: Layer) -> tuple[bytes, tuple[int, int] | None]:
+        return hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), layer.part
+
     def _layers(self, layer: Layer) -> Iterator[Layer | None]:
         if "%" in layer.text:
             yield _rewritten(layer, _URL, _from_url)
+            for m in _URL_PACKED.finditer(layer.text):
+                self._unpack(unquote_to_bytes(m[0].replace("+", " ")), layer.origin(*m.span()))
         if "\\u" in layer.text:
             yield _rewritten(layer, _UNICODE, _from_unicode)
-        yield _rewritten(layer, _BASE64, self._from_base64)
+        for m in _BASE64.finditer(layer.text):
+            if data := _from_base64(m[0]):
+                self._unpack(data, layer.origin(*m.span()))
+        yield _rewritten(layer, _BASE64, lambda coded: _as_text(_from_base64(coded)))
         for lines in _wrapped(layer.text):
             # The shorter last line may be other text.
             for own in (lines, lines[:-1]):
                 coded = "".join(layer.text[start:end] for start, end in own)
-                if len(own) > 1 and len(coded) >= MIN_CODED and (decoded := self._from_base64(coded)):
-                    yield Layer(decoded, part=layer.origin(own[0][0], own[-1][1]))
-                    break
+                if len(own) > 1 and len(coded) >= MIN_CODED and (data := _from_base64(coded)):
+                    part = layer.origin(own[0][0], own[-1][1])
+                    decoded = _as_text(data)
+                    if decoded:
+                        yield Layer(decoded, part=part)
+                    if self._unpack(data, part) or decoded:
+                        break
+
+    def _unpack(self, data: bytes, part: tuple[int, int]) -> bool:
+        """Put the content of compressed ``data`` on the list of what is still to search; False if it isn't compressed."""
+        packed = _is_packed(data)
+        if packed:
+            self._unpacking.append(self._unpacked(data, part))
+        return packed
+
+    def _unpacked(self, data: bytes, part: tuple[int, int]) -> Iterator[Layer]:
+        """The innermost content of compressed data, as texts that overlap."""
+        content, whole = iter([data[i : i + _PIECE] for i in range(0, len(data), _PIECE)]), True
+        for times in range(MAX_PACKED + 1):
+            head = b""
+            while len(head) < _PIECE and (piece := next(content, b"")):
+                head += piece
+            content = chain([head], content)
+            if not _is_packed(head):
+                break
+            whole = times < MAX_PACKED
+            content = _members(content)
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        text, pieces, size = "", [], 0
+        for piece in content:
+            pieces.append(decoder.decode(piece))
+            size += len(pieces[-1])
+            if size >= UNPACKED_CHARS:
+                text = "".join([text, *pieces])
+                yield Layer(text, part=part)
+                again = len(text[:-REPEATED_CHARS].rstrip(_CODED_CHARS))
+                if len(text) - again > UNPACKED_CHARS:
+                    whole, again = False, len(text) - REPEATED_CHARS
+                text, pieces, size = text[again:], [], 0
+        self.unread += not whole
+        yield Layer("".join([text, *pieces]), part=part)
+
+
+def _from_base64(coded: str) -> bytes | None:
+    body = coded.rstrip("=").replace("-", "+").replace("_", "/")
+    if body.isalpha() and (body.islower() or body[1:].islower()):
+        return None  # a long word
+    if len(body) % 4 == 1:
+        return None
+    try:
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return None
+
 
-    def _from_base64(self, coded: str) -> str | None:
-        body = coded.rstrip("=").replace("-", "+").replace("_", "/")
-        if body.isalpha() and (body.islower() or body[1:].islower()):
-            return None  # a long word
-        if len(body) % 4 == 1:
-            return None
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            return None
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-            data = self._unpacked(data)
-        try:
-            return data.decode("utf-8")
-        except UnicodeDecodeError:
-            return None
-
-    def _unpacked(self, data: bytes) -> bytes:
-        reader = zlib.decompressobj(wbits=47)  # gzip or zlib, whichever the header names
-        try:
-            out = reader.decompress(data, MAX_UNPACKED)
-        except zlib.error:
-            return data
-        if reader.unconsumed_tail:
-            self.unread += 1
-            return b""
-        return out
+def _as_text(data: bytes | None) -> str | None:
+    try:
+        return data.decode("utf-8") if data else None
+    except UnicodeDecodeError:
+        return None
 
 
 def _in_order(found: set[tuple[int, int, str]]) -> list[dict]:
@@ -190,7 +282,7 @@ def _in_order(found: set[tuple[int, int, str]]) -> list[dict]:
 
 def secrets_in(text: Column) -> Column:
     """A struct column: ``plain``, the credentials that stand in the whole text as it is; ``all``, with those found
-    in decoded layers, as the span of the encoded part; and ``unread``, compressed parts too large to unpack.
+    in decoded layers, as the span of the encoded part; and ``unread``, compressed parts not read as a whole.
 
     Spans count code points, ends exclusive, and are sorted by start, then kind.  A null text is an empty one.
     """

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 import zlib
+from urllib.parse import quote, quote_plus
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +182,43 @@ def test_credentials_beside_unprintable_characters():
         assert (4, 4 + len(part), "assign") in credentials.Scan(f"see {part} end").found
 
 
+def test_credentials_in_compressed_data(monkeypatch):
+    secret = b"password=correct-horse-battery"  # made up for this test
+    noise = random.Random(3).randbytes(3000).hex(" ", 1).encode()
+    small = zlib.compressobj(wbits=9)
+    packed = {
+        "twice": gzip.compress(gzip.compress(secret)),
+        "zlib in gzip in gzip": gzip.compress(gzip.compress(zlib.compress(secret))),
+        "second member": gzip.compress(b"first") + gzip.compress(secret),
+        "padded member": gzip.compress(b"") + bytes(9) + gzip.compress(secret) + b"rest",
+        "small window": small.compress(secret) + small.flush(),
+        "coded inside": gzip.compress(b"%b %b %b" % (noise, base64.b64encode(gzip.compress(noise + secret)), noise)),
+        "not UTF-8": gzip.compress("café ".encode("latin-1") + secret),
+    }
+    for size in (credentials.UNPACKED_CHARS, 7000):
+        monkeypatch.setattr(credentials, "UNPACKED_CHARS", size)
+        monkeypatch.setattr(credentials, "REPEATED_CHARS", 100)
+        monkeypatch.setattr(credentials, "_PIECE", 1000)
+        for name, data in packed.items():
+            part = base64.b64encode(data).decode()
+            scan = credentials.Scan(f"see {part} and {part} end")
+            second = 9 + len(part)
+            assert {(4, 4 + len(part), "assign"), (second, second + len(part), "assign")} <= scan.found, name
+            assert scan.unread == 0
+    for data in (packed["twice"], zlib.compress(secret)):
+        for part in (quote(data), quote_plus(data), "".join(f"%{b:02x}" for b in data)):
+            assert (4, 4 + len(part), "assign") in credentials.Scan(f"see {part} end").found
+
+
+def test_credentials_behind_much_unpacked_data(monkeypatch):
+    monkeypatch.setattr(credentials, "UNPACKED_CHARS", 1 << 20)
+    monkeypatch.setattr(credentials, "REPEATED_CHARS", 1 << 10)
+    secret = b"password=correct-horse-battery"  # made up for this test
+    part = base64.b64encode(gzip.compress(b"no news. " * (credentials.UNPACKED_CHARS // 2) + secret)).decode()
+    scan = credentials.Scan(part)
+    assert (0, len(part), "assign") in scan.found and scan.unread == 0
+
+
 def test_hosts_are_judged_by_shrunk_rates(spark):
     rows = [("bad", True)] * 40 + [("good", False)] * 400 + [("new", True)] + [(None, False), (None, True), ("good", None)]
     found = hosts.judge_hosts(spark.createDataFrame(rows + [("bad", False)], "host string, failed boolean"), "host", "failed").collect()
