@@ -8,6 +8,7 @@ item, is an overlap, and every document word in one is hit.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -133,6 +134,16 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """A text's bytes without the given spans of its words."""
+    places = [m.span() for m in WORD.finditer(data)]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(data[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, data[at:]])
+
+
 def without_overlaps(text: str, automaton: ItemAutomaton, max_coverage: float) -> str | None:
     """``text`` without its overlaps, or None if they cover more than ``max_coverage`` of its words.
 
@@ -149,12 +160,7 @@ def without_overlaps(text: str, automaton: ItemAutomaton, max_coverage: float) -
         removed += sum(end - start for start, end in spans)
         if removed > max_coverage * total:
             return None
-        places = [m.span() for m in WORD.finditer(data)]
-        kept, at = [], 0
-        for start, end in spans:
-            kept.append(data[at : places[start][0]])
-            at = places[end - 1][1]
-        data = b"".join([*kept, data[at:]])
+        data = _without(data, spans)
 
 
 def _automata(items: DataFrame, window: int, item_id: str, text: str) -> Iterator[ItemAutomaton]:
@@ -212,13 +218,44 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     A document whose overlaps cover more than ``max_coverage`` of its words is
     dropped.  Texts without overlaps stay as they are, null ones too.
     """
-    for passes, automaton in enumerate(_automata(items, window, item_id, item_text)):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        rows = (settled(docs) if passes else docs).select(F.struct("*").alias("row"))
-        cleaned = rows.withColumn("text", _cleaned(shared, max_coverage)(F.col(f"row.{text_column}")))
-        kept = cleaned.where(F.col("text").isNotNull() | F.col(f"row.{text_column}").isNull())
-        docs = kept.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
-    return docs
+    automata = _automata(items, window, item_id, item_text)
+    automaton = next(automata)
+    if next(automata, None):
+        return _removed_in_rounds(docs, items, window, max_coverage, text_column, item_id, item_text)
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    cleaned = docs.select(F.struct("*").alias("row")).withColumn("text", _cleaned(shared, max_coverage)(F.col(f"row.{text_column}")))
+    kept = cleaned.where(F.col("text").isNotNull() | F.col(f"row.{text_column}").isNull())
+    return kept.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def _removed_in_rounds(docs: DataFrame, items: DataFrame, window: int, max_coverage: float, text_column: str, item_id: str, item_text: str) -> DataFrame:
+    """``remove_overlaps`` for items that take several automata.
+
+    Each round finds the overlaps with all items before it cuts any.  Texts that
+    were cut go through another round, until nothing is left to cut.
+    """
+    changed = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"), F.lit(None).cast("long").alias("total"), F.lit(0).cast("long").alias("removed"))
+    finished = []
+    while not finished or not changed.isEmpty():
+        found = settled(find_overlaps(changed, items, window, "text", item_id, item_text))
+        finished.append(found.where(F.size("overlaps.hits") == 0).select("row", "text"))
+        n_hit = F.aggregate("overlaps.hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
+        counted = found.where(F.size("overlaps.hits") > 0).select(
+            "row", "text", "overlaps.hits", F.coalesce("total", "overlaps.n_words").alias("total"), (F.col("removed") + n_hit).alias("removed")
+        )
+        kept = counted.where(F.col("removed") <= F.lit(float(max_coverage)) * F.col("total"))
+        changed = settled(kept.select("row", _cut()("text", "hits").alias("text"), "total", "removed"))
+    rows = functools.reduce(DataFrame.union, finished)
+    return rows.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def _cut():
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
+        spans = ([(h["start"], h["end"]) for h in own] for own in hits)
+        return pd.Series([_without(t.encode("utf-8", "replace"), own).decode("utf-8") for t, own in zip(texts, spans)], dtype=object)
+
+    return cut
 
 
 def _cleaned(shared, max_coverage: float):

@@ -129,6 +129,20 @@ def test_overlaps_are_the_same_in_several_passes(spark, monkeypatch):
     assert once[0]["overlaps"]["items"] == [str(i) for i in range(8)]
 
 
+def test_overlap_removal_is_the_same_in_several_passes(spark, monkeypatch):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rest = " ".join(f"r{i}" for i in range(50))
+    items = spark.createDataFrame([(1, one), (2, two), (3, three)], "item_id long, text string")
+    split = f"a0 a1 a2 a3 a4 {two} a5 a6 a7 a8 a9"  # the first passage comes together once the second is cut
+    texts = [f"{one} {rest} {two[:119]}", f"{rest} {rest} {rest} {rest} {split}", f"{rest} {rest} {three}", rest, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    once = sorted(contamination.remove_overlaps(docs, items).collect())
+    assert [r["doc_id"] for r in once] == [1, 2, 3, 4, 5]
+    for words in (50, 90):
+        monkeypatch.setattr(contamination, "AUTOMATON_WORDS", words)
+        assert sorted(contamination.remove_overlaps(docs, items).collect()) == once
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("x", "a", 10), ("x", "b", 1000), ("y", "c", 1000), ("z", "d", 0)], "level_0 string, level_1 string, capacity long")
     found = {r["level_1"]: round(r["budget"], 6) for r in mixing.leaf_budgets(leaves, ["level_0", "level_1"], {}, 200).collect()}
