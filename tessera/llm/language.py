@@ -83,6 +83,16 @@ def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[list[s
     return list(table.index), np.log(values / values.sum(axis=0))
 
 
+def _sampling_rates(chars: dict[str, int], sample_chars: int) -> dict[str, float]:
+    """The share of each language's characters to take: equally many of each, and what small ones lack goes to the others."""
+    rates, left = {}, sample_chars
+    for done, (lang, n) in enumerate(sorted(chars.items(), key=lambda x: (x[1], x[0]))):
+        taken = min(n, left / (len(chars) - done))
+        rates[lang] = taken / n if n else 1.0
+        left -= taken
+    return rates
+
+
 def fit_languages(
     labelled: DataFrame,
     text_column: str = "text",
@@ -94,15 +104,18 @@ def fit_languages(
     """Learn from rows with a text and a language.
 
     Learning uses about ``sample_chars`` characters, of rows picked by a hash of
-    their text, and keeps the ``max_words`` most frequent words and, of each
+    their text.  Each language has an equal share of them, so that small ones are
+    learned from all their rows.  Learning keeps the ``max_words`` most frequent words and, of each
     length, the ``max_grams`` most frequent n-grams per language.  So the model
     has a bounded size.  Without labelled rows it knows no language and calls
     every text undetermined.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("text is not null and lang is not null")
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    share = min(1.0, sample_chars / max(1, chars))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    chars = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
+    if not chars:
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
+    limits = [F.lit(x) for lang, rate in _sampling_rates(chars, sample_chars).items() for x in (lang, math.ceil(rate * 1_000_000))]
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.create_map(*limits)[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

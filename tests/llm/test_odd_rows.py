@@ -162,6 +162,13 @@ def test_languages(spark):
     assert {r["x"]["lang"] for r in asked.select(language.language_of(F.col("text"), nothing, asked).alias("x")).collect()} == {"und"}
 
 
+def test_small_languages_are_learned_from_all_their_rows(spark):
+    rows = [(f"the cat and the dog number {i}", "en") for i in range(5000)] + [("der Hund und die Katze", "de"), ("le chien et le chat", "fr")]
+    asked = spark.createDataFrame([("der Hund",), ("le chien",), ("the dog",)], "text string")
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_chars=3000)
+    assert [r["x"]["lang"] for r in asked.select(language.language_of(F.col("text"), model, asked).alias("x")).collect()] == ["de", "fr", "en"]
+
+
 def test_credentials_in_layers():
     secret = "password=correct-horse-battery"  # made up for this test
     coded = base64.b64encode(zlib.compress(secret.encode())).decode()
