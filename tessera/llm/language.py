@@ -77,10 +77,10 @@ class LanguageModel:
         return score
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
-    table = counts.pivot_table(index="entry", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=languages, fill_value=0)
-    values = table.to_numpy(dtype=float) + SMOOTHING
-    return list(table.index), np.log(values / values.sum(axis=0))
+def _log_frequencies(table: pd.DataFrame) -> tuple[list[str], np.ndarray]:
+    """The entries, and a row of log frequencies for each, from a table of entries and their counts per language."""
+    values = table.iloc[:, 1:].to_numpy(dtype=float) + SMOOTHING
+    return list(table["entry"]), np.log(values / values.sum(axis=0))
 
 
 def _sampling_rates(chars: dict[str, int], sample_chars: int) -> dict[str, float]:
@@ -98,8 +98,8 @@ def fit_languages(
     text_column: str = "text",
     lang_column: str = "lang",
     sample_chars: int = 12_000_000,
-    max_words: int = 30_000,
-    max_grams: int = 20_000,
+    max_words: int = 50_000,
+    max_grams: int = 50_000,
 ) -> LanguageModel:
     """Learn from rows with a text and a language.
 
@@ -138,18 +138,19 @@ def fit_languages(
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())
 
     def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-        """The counts, in all languages, of the entries most frequent in one."""
+        """The entries most frequent in one language, with a column of counts for each language."""
         tops = [counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "entry").limit(limit).select("entry") for lang in languages]
         chosen = tops[0]
         for top in tops[1:]:
             chosen = chosen.union(top)
-        return counts.join(chosen.distinct(), "entry").select("lang", "entry", "n").toPandas()
+        by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n_{i}") for i, lang in enumerate(languages)]
+        return counts.join(chosen.distinct(), "entry").groupBy("entry").agg(*by_language).toPandas()
 
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
     entries, tables = [], []
     for counts, limit in [(words, max_words), *((parts.where(F.col("size") == s), max_grams) for s in range(1, LONGEST_GRAM + 1))]:
-        names, table = _log_frequencies(most_frequent(counts, limit), languages)
+        names, table = _log_frequencies(most_frequent(counts, limit))
         entries.append(names)
         tables.append(table)
     offset = len(entries[0])
