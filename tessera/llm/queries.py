@@ -11,8 +11,8 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, credentials, hosts, language, mixing, ngram_model, quality, sharding, simhash, warc
-from tessera.llm.lineage import settled
+from tessera.llm import contamination, credentials, hosts, language, mixing, ngram_join, ngram_model, periodic_runs, quality, sharding, simhash, vector_codes, warc
+from tessera.llm.lineage import settled, stored
 from tessera.session import fresh_folder
 
 
@@ -153,3 +153,37 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles differ in at most four bits."""
     groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes for all embeddings, with their errors, also added up by label."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = stored(vector_codes.encoded(vectors, books).select("vec_id", "label", "encoded.*"), "embedding-codes")
+    by_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def document_ngram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their distinct four-word shingles."""
+    return ngram_join.similar_groups(_table(spark, tables_dir, "documents"), shingle_words=4, min_percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Per document, how many stretches repeat the same words four times or more, the longest of them, and digests of all and of the text without them."""
+    found = docs.select("doc_id", periodic_runs.repeated_stretches(F.col("text"), min_words=6, min_times=4).alias("found")).select("doc_id", "found.*")
+    # Of equally long runs the first in the list has the smallest start, then the smallest period.
+    longest = F.try_element_at(F.filter("runs", lambda r: r["length"] == F.array_max(F.col("runs.length"))), F.lit(1))
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))))
+    return found.select("doc_id", "runs", longest.alias("longest"), F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
