@@ -4,10 +4,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, qualified_path
 from tessera.sinks.files import write_grouped_files
 from tessera.sources import archives as arc
 from tessera.sources.tables import read_table
@@ -26,23 +29,37 @@ def lenient_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
+def _empty_files(folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The files without content in each folder (a path with its file system) and below it; or the path itself, if it is one."""
+    from pyarrow import fs
+
+    for batch in folders:
+        found = []
+        for folder in batch["folder"]:
+            filesystem, root = fs.FileSystem.from_uri(folder)
+            scheme = folder[: len(folder) - len(root)]
+            here = filesystem.get_file_info(root)
+            for info in filesystem.get_file_info(fs.FileSelector(root, recursive=True)) if here.type == fs.FileType.Directory else [here]:
+                if info.type == fs.FileType.File and info.size == 0 and not info.base_name.startswith(("_", ".")):
+                    found.append((scheme + info.path, b"", 0, info.mtime_ns // 1000))
+        yield pd.DataFrame(found, columns=["path", "content", "length", "modified"])
+
+
 def read_small_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of text files, subfolders included, as rows (path, content, length, modified).
+    """A folder of files, subfolders included, as rows (path, content, length, modified), byte for byte.
 
-    Spark's file sources skip zero-length files, so those are added from the
-    folder's listing.
+    Spark's file sources skip files without content.  Tasks look for those, one
+    for each folder directly below ``path``.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    read = raw.select("path", lenient_text("content").alias("content"), "length", F.col("modificationTime").alias("modified"))
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    listing = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
-    empty = []
-    while listing.hasNext():
-        status = listing.next()
-        if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
-            empty.append((status.getPath().toString(), "", 0, status.getModificationTime()))
-    added = spark.createDataFrame(empty, "path string, content string, length bigint, modified bigint")
-    return read.unionByName(added.withColumn("modified", F.timestamp_millis("modified")))
+    read = raw.select("path", "content", "length", F.col("modificationTime").alias("modified"))
+    top = qualified_path(spark, path).rstrip("/")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(top)
+    entries = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    below = [(e.getPath().toString(),) for e in entries if e.isDirectory() or e.getLen() == 0]
+    folders = spark.createDataFrame(below, "folder string").repartition(max(1, min(len(below), 10_000)))
+    empty = folders.mapInPandas(_empty_files, "path string, content binary, length bigint, modified bigint")
+    return read.unionByName(empty.withColumn("modified", F.timestamp_micros("modified")))
 
 
 def folder_of(path: str = "path"):
@@ -59,11 +76,13 @@ def compact_by_folder(files: DataFrame, separator: str | None = None) -> DataFra
     """Folders of (path, content) rows: dir, files, content, bytes.
 
     Each content is followed by ``separator`` when one is given.  The merged
-    content of a folder is one value, so a folder must fit in one row; the
-    file writer (``write_compacted_folders``) streams instead.
+    content of a folder is one text, so a folder must fit in one row and bytes
+    that aren't UTF-8 are replaced; the file writer (``write_compacted_folders``)
+    streams and copies all bytes instead.
     """
     sep = F.lit(separator or "")
-    files = files.select(folder_of().alias("dir"), "path", "content")
+    text = lenient_text("content") if dict(files.dtypes)["content"] == "binary" else F.col("content")
+    files = files.select(folder_of().alias("dir"), "path", text.alias("content"))
     grouped = files.groupBy("dir").agg(
         F.count(F.lit(1)).alias("files"), F.array_sort(F.collect_list(F.struct("path", "content"))).alias("_f")
     )

@@ -5,16 +5,18 @@ bytes; merged small files must hold exactly their sources' bytes.  So each
 task streams its groups' contents into files itself, through
 ``pyarrow.fs`` (local, HDFS or object-store paths alike):
 
-1. rows are shuffled by group and sorted by (group, order) inside each task;
-2. each task writes every group it holds to a staging file whose name is
+1. tasks look for the target of every group; if one exists, the job fails
+   before it reads any content;
+2. rows are shuffled by group and sorted by (group, order) inside each task;
+3. each task writes every group it holds to a staging file whose name is
    unique to the task attempt, under ``<output>/_staging-<run>/``, streaming
-   one row at a time, and returns one summary row per group;
-3. once every task has succeeded, the job moves each staged file to its
-   target name; it fails before moving anything if a target exists.
+   one row at a time.  A table in the same folder lists the files of
+   successful attempts;
+4. tasks move the listed files to their targets.
 
-A lost executor only leaves an unused staging file of a failed attempt;
-only the files of successful attempts are moved.  The staging folder is
-created by this run and removed by it afterwards.
+A lost executor only leaves an unused staging file of a failed attempt, and a
+move that is tried again finds its file already moved.  The staging folder is
+created by this run and removed by it afterwards, also when the run fails.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import qualified_path
+from tessera.session import path_exists, qualified_path
 
 WRITE_SCHEMA = "group string, staged string, files bigint, bytes bigint"
 
@@ -67,6 +69,39 @@ def _writer(staging_uri: str, separator: bytes) -> Callable[[Iterator[pd.DataFra
     return write
 
 
+def _finder(output_uri: str, target_name: Callable[[str], str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Lists the targets that no file may be written to, with the reason."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, root = _filesystem(output_uri)
+        for batch in batches:
+            names = [target_name(g) for g in batch["group"]]
+            there = filesystem.get_file_info([posixpath.join(root, n.lstrip("/")) for n in names])
+            refused = [(n, "unsafe target name") for n in names if ".." in n.split("/")]
+            refused += [(n, "target file exists") for n, info in zip(names, there) if info.type != fs.FileType.NotFound]
+            yield pd.DataFrame(refused, columns=["target", "reason"])
+
+    return find
+
+
+def _mover(output_uri: str, target_name: Callable[[str], str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, root = _filesystem(output_uri)
+        for batch in batches:
+            for group, staged in zip(batch["group"], batch["staged"]):
+                target = posixpath.join(root, target_name(group).lstrip("/"))
+                filesystem.create_dir(posixpath.dirname(target), recursive=True)
+                if filesystem.get_file_info(staged).type != fs.FileType.NotFound:
+                    filesystem.move(staged, target)
+            yield pd.DataFrame({"moved": [len(batch)]})
+
+    return move
+
+
 def write_grouped_files(
     df: DataFrame,
     group: str,
@@ -75,38 +110,29 @@ def write_grouped_files(
     output: str,
     target_name: Callable[[str], str],
     separator: str | None = None,
-) -> pd.DataFrame:
-    """Write one file per value of ``group``: its ``content`` rows in ``order``.
+) -> int:
+    """Write one file per value of ``group``: its ``content`` rows in ``order``; returns how many.
 
     ``target_name(group)`` gives each file's path relative to ``output``;
-    every content is followed by ``separator`` when one is given.  Returns
-    one summary row per written file (group, target, files, bytes).
+    every content, text or bytes, is followed by ``separator`` when one is
+    given.  If a target exists, nothing is written.
     """
-    sep = (separator or "").encode("utf-8")
-    run = uuid.uuid4().hex
-    output = qualified_path(df.sparkSession, output)
-    staging = output.rstrip("/") + f"/_staging-{run}"
+    spark = df.sparkSession
+    output = qualified_path(spark, output)
+    groups = df.select(F.col(group).cast("string").alias("group")).distinct()
+    if path_exists(spark, output):
+        refused = groups.mapInPandas(_finder(output, target_name), "target string, reason string").first()
+        if refused:
+            raise (FileExistsError if "exists" in refused["reason"] else ValueError)(f"{refused['reason']}: {refused['target']}")
+
+    staging = output.rstrip("/") + f"/_staging-{uuid.uuid4().hex}"
     rows = df.select(F.col(group).cast("string").alias("group"), F.col(order).alias("_order"), F.col(content).alias("content"))
     ordered = rows.repartition("group").sortWithinPartitions("group", "_order").select("group", "content")
-    # The summary has one row per output file, so it is small next to the
-    # data; the moves below are metadata operations.
-    summary = ordered.mapInPandas(_writer(staging, sep), WRITE_SCHEMA).toPandas()
-
-    filesystem, out_root = _filesystem(output)
-    from pyarrow import fs
-
-    targets = [posixpath.join(out_root, target_name(g).lstrip("/")) for g in summary["group"]]
-    for t in targets:
-        if ".." in t.split("/"):
-            raise ValueError(f"unsafe target name: {t}")
-    existing = [t for t in targets if filesystem.get_file_info(t).type != fs.FileType.NotFound]
-    if existing:
-        raise FileExistsError(f"target files already exist, e.g. {existing[0]}")
-    for staged, target in zip(summary["staged"], targets):
-        filesystem.create_dir(posixpath.dirname(target), recursive=True)
-        filesystem.move(staged, target)
-    _, staging_root = _filesystem(staging)
-    if filesystem.get_file_info(staging_root).type != fs.FileType.NotFound:
-        filesystem.delete_dir(staging_root)
-    summary = summary.assign(target=targets)
-    return summary[["group", "target", "files", "bytes"]]
+    try:
+        ordered.mapInPandas(_writer(staging, (separator or "").encode("utf-8")), WRITE_SCHEMA).write.parquet(f"{staging}/written")
+        written = spark.read.schema(WRITE_SCHEMA).parquet(f"{staging}/written")
+        return written.mapInPandas(_mover(output, target_name), "moved bigint").agg(F.coalesce(F.sum("moved"), F.lit(0))).first()[0]
+    finally:
+        filesystem, staging_root = _filesystem(staging)
+        if path_exists(spark, staging):
+            filesystem.delete_dir(staging_root)

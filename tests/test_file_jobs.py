@@ -28,9 +28,9 @@ def test_small_files_word_count_matches_sql(spark, request, which):
 
 def test_compact_with_separator_and_written_files(spark, tables_dir, workdir):
     out = os.path.join(workdir, "merged")
-    summary = files.run_compact_small_files(spark, tables_dir, out, separator="\n--\n")
+    written = files.run_compact_small_files(spark, tables_dir, out, separator="\n--\n")
     expected = {r["dir"]: r for r in files.compact_small_files(spark, tables_dir, separator="\n--\n").collect()}
-    assert len(summary) == len(expected)
+    assert written == len(expected)
     for d, r in expected.items():
         with open(os.path.join(out, d.lstrip("/") + ".txt"), "rb") as fh:
             data = fh.read()
@@ -38,6 +38,21 @@ def test_compact_with_separator_and_written_files(spark, tables_dir, workdir):
         assert len(data) == r["bytes"]
     with pytest.raises(FileExistsError):
         files.run_compact_small_files(spark, tables_dir, out, separator="\n--\n")
+    assert not [name for name in os.listdir(out) if name.startswith("_")]
+
+
+def test_bytes_that_are_not_text_are_copied(spark, workdir):
+    """Latin-1 text, an empty file and a file beside the folders; all made up for the test."""
+    contents = {"drop-01/a.txt": b"caf\xe9\r\n", "drop-01/deep/b.txt": b"", "drop-01/deep/c.txt": b"\x00\xff", "top.txt": b"", "top-2.txt": b"x"}
+    for name, data in contents.items():
+        os.makedirs(os.path.dirname(os.path.join(workdir, "inbox", name)), exist_ok=True)
+        with open(os.path.join(workdir, "inbox", name), "wb") as fh:
+            fh.write(data)
+    found = files.read_small_files(spark, os.path.join(workdir, "inbox"))
+    assert {r["path"].split("/inbox/")[1]: bytes(r["content"]) for r in found.collect()} == contents
+    assert files.write_parts(found, os.path.join(workdir, "out"), m=1, separator="|") == 1
+    with open(os.path.join(workdir, "out", "part-00000"), "rb") as fh:
+        assert fh.read() == b"".join(contents[n] + b"|" for n in sorted(contents))
 
 
 @pytest.mark.parametrize("m,sep", [(16, None), (3, "|"), (1, None)])
@@ -56,8 +71,8 @@ def test_compact_to_n_laws(spark, tables_dir, workdir, m, sep):
         for (p0, s0), s1 in zip(zip(grp["path"], starts), starts[1:]):
             assert s1 == s0 + len(content[p0].encode()) + seplen
     out = os.path.join(workdir, "parts")
-    summary = files.run_compact_small_files_to_n(spark, tables_dir, out, m, sep)
-    assert len(summary) <= m
+    written = files.run_compact_small_files_to_n(spark, tables_dir, out, m, sep)
+    assert written == place["part"].nunique() <= m
     for part, grp in place.groupby("part"):
         with open(os.path.join(out, f"part-{int(part):05d}"), "rb") as fh:
             data = fh.read()
