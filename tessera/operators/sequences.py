@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import drop_cr
 from tessera.operators.entropy import symbol_counts
+from tessera.sources.fasta import assign_records
 
 # Stands for a header among symbols; no line holds it.
 HEADER = "\n"
@@ -50,6 +51,24 @@ def file_symbol_counts(lines: DataFrame) -> DataFrame:
     return both.groupBy("path", "symbol").agg(F.sum("n").alias("n")).where("n > 0")
 
 
+def record_symbol_counts(lines: DataFrame) -> DataFrame:
+    """Upper-cased symbol counts of each FASTA record: ``path``, ``record``, ``symbol``, ``n``.
+
+    The frequent symbols are counted where lines are read.  What finds its
+    record in a shuffle is those counts, and the few other characters of a line.
+    """
+    text = F.upper(drop_cr("line"))
+    frequent = "ACGTN"
+    counted = {s: F.char_length(text) - F.char_length(F.replace(text, F.lit(s), F.lit(""))) for s in frequent}
+    found = assign_records(lines, measures={**counted, "others": F.regexp_replace(text, f"[{frequent}]", "")})
+    sequence = found.where(~F.col("is_header") & F.col("record").isNotNull())
+    entry = lambda symbol, n: F.struct(symbol.alias("symbol"), n.cast("long").alias("n"))
+    others = F.transform(F.split("others", ""), lambda c: entry(c, F.lit(1)))
+    entries = F.concat(F.array(*[entry(F.lit(s), F.col(s)) for s in frequent]), F.when(F.col("others") != "", others).otherwise(F.slice(others, 1, 0)))
+    each = sequence.select("path", "record", F.explode(entries).alias("s")).where("s.n > 0 and s.symbol != ''")
+    return each.groupBy("path", "record", "s.symbol").agg(F.sum("s.n").alias("n"))
+
+
 def base_composition(text: Column) -> dict[str, Column]:
     """How many characters are one of A, C, G and T, and how many G or C, without exploding them."""
     up = F.upper(text)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import cleaned_words, drop_cr, raw_tokens
 from tessera.operators import entropy, words
+from tessera.session import staged
 from tessera.sinks.kv_text import write_kv_text
 from tessera.sources.tables import read_table
 
@@ -142,13 +143,14 @@ def line_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_line_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first non-blank line of every file, by byte offset.
 
-    ``min`` over a (byte_offset, line) struct is a mergeable aggregate, so
-    even a file holding a large share of all lines reduces per task first.
+    Only offsets are compared.  The lines' text is read again, up to the
+    greatest first offset of any file, which is near the files' beginnings.
     """
     lines = corpus(spark, tables_dir).select("path", "byte_offset", drop_cr("line").alias("line"))
     nonblank = lines.where(F.rtrim("line") != "")
-    first = nonblank.groupBy("path").agg(F.min(F.struct("byte_offset", "line")).alias("f"))
-    return first.select("path", "f.byte_offset", "f.line")
+    first = staged(nonblank.groupBy("path").agg(F.min("byte_offset").alias("byte_offset")), "first-lines")
+    last = first.agg(F.max("byte_offset")).first()[0]
+    return nonblank.where(F.col("byte_offset") <= F.lit(last)).join(first, ["path", "byte_offset"]).select("path", "byte_offset", "line").distinct()
 
 
 def daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

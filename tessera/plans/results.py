@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import NOT_WORD_CHAR, drop_cr
 from tessera.operators import entropy
-from tessera.session import qualified_path
+from tessera.session import numbered, qualified_path
 from tessera.sinks.kv_text import write_kv_text
 from tessera.sources.tables import read_table, scan_text
 
@@ -94,28 +94,31 @@ def merged_runs(spark: SparkSession, folder: str) -> DataFrame:
     """
     no_host = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
     root = re.sub(no_host, "", qualified_path(spark, folder)).rstrip("/")
-    path = F.regexp_replace("path", no_host, "")
+    # Spark gives file paths as in a URL; there, a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.regexp_replace("path", no_host, ""), F.lit("+"), F.lit("%2B")))
     run = F.regexp_replace(path.substr(F.lit(len(root) + 1), F.length(path)), "/[^/]*$", "")
     rows = parse_count_lines(scan_text(spark, folder).select(run.alias("run"), "line"), keep=("run",))
     per_run = rows.groupBy("key", "run").agg(F.sum("n").alias("n"))
-    return per_run.groupBy("key").agg(
-        F.sum("n").alias("n"), F.count("*").alias("runs"), F.max("run").alias("last_run"), F.max_by("n", "run").alias("last_n")
+    runs = numbered(rows.select("run").distinct(), "run")
+    merged = per_run.join(runs, "run").groupBy("key").agg(
+        F.sum("n").alias("n"), F.count("*").alias("runs"), F.max("ordinal").alias("ordinal"), F.max_by("n", "ordinal").alias("last_n")
     )
+    return merged.join(runs, "ordinal").select("key", "n", "runs", F.col("run").alias("last_run"), "last_n")
 
 
 def _pick(spark: SparkSession, tables_dir: str, newest: bool) -> DataFrame:
     rows = parse_count_lines(result_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified")), keep=("path", "modified"))
-    value = F.struct("n", "path", "modified")
-    order = F.struct("modified", "path")
-    chosen = (F.max_by if newest else F.min_by)(value, order).alias("c")
-    return rows.groupBy("key").agg(chosen).select("key", "c.n", "c.path", "c.modified")
+    files = numbered(rows.select("path", "modified").distinct(), "modified", "path")
+    sign = 1 if newest else -1
+    found = rows.join(files, ["path", "modified"]).groupBy("key").agg(F.max_by("n", sign * F.col("ordinal")).alias("n"), (sign * F.max(sign * F.col("ordinal"))).alias("ordinal"))
+    return found.join(files, "ordinal").select("key", "n", "path", "modified")
 
 
 def latest_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's count from the newest file holding it (ties: greater path).
 
-    ``max_by`` is a mergeable aggregate, so each task keeps one candidate
-    per key and a key present in every run still shuffles one row per task.
+    Files are numbered by age, so each task keeps one candidate of fixed width
+    per key, and a key present in every run still shuffles one row per task.
     """
     return _pick(spark, tables_dir, newest=True)
 

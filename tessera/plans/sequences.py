@@ -39,7 +39,7 @@ def base_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def base_counts_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbol occurrences within each record, with the record's id."""
     lines = fasta_lines(spark, tables_dir)
-    counts = sequences.line_symbol_counts(fasta.sequence_lines(lines), keys=["path", "record"])
+    counts = sequences.record_symbol_counts(lines)
     counts = counts.withColumnRenamed("record", "byte_offset")
     ids = fasta.headers(lines).select("path", "byte_offset", "seq_id")
     return counts.join(ids, ["path", "byte_offset"]).select("path", "byte_offset", "seq_id", "symbol", "n")
@@ -59,7 +59,7 @@ def fasta_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entropy_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entropy of every non-empty record's symbol distribution."""
     lines = fasta_lines(spark, tables_dir)
-    counts = sequences.line_symbol_counts(fasta.sequence_lines(lines), keys=["path", "record"])
+    counts = sequences.record_symbol_counts(lines)
     h = entropy.entropy_total(counts, keys=["path", "record"]).withColumnRenamed("record", "byte_offset")
     ids = fasta.headers(lines).select("path", "byte_offset", "seq_id")
     return h.join(ids, ["path", "byte_offset"]).select(

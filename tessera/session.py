@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +40,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(checkpoint_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, as a table under the checkpoint root, so that Spark knows its size when it joins it."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with a number, ``ordinal``, that rises with the columns ``order``.
+
+    Picking the first or last row per key by such a number keeps Spark's hash
+    aggregation, where picking by text needs all rows sorted.
+    """
+    return staged(rows.orderBy(*order).withColumn("ordinal", F.monotonically_increasing_id()), "numbered")
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system, as Spark itself would resolve it.
 

@@ -79,3 +79,8 @@ def test_sequence_text_is_not_shuffled(spark, tables_dir, job):
     """Counts and lengths are taken where lines are read.  The one text that may move lies before a file's first header."""
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\n]*)", plan_of(job(spark, tables_dir)))
     assert moved and not any(re.search(r"\b(text|line)#", columns) for columns in moved)
+
+
+@pytest.mark.parametrize("query", [corpus.first_line_per_file, results.latest_count_results, results.first_count_results])
+def test_picks_keep_hash_aggregation(spark, tables_dir, query):
+    assert "SortAggregate" not in query(spark, tables_dir)._jdf.queryExecution().toString()
