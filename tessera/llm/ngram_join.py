@@ -4,8 +4,8 @@ The matrix has a row for each distinct set of shingles and a column for each
 shingle.  Its product with its transpose holds the number of shingles that two
 sets share.  Only the few large numbers in it are wanted, so most is never computed:
 
-1. in a first block of columns, the shingles that no other set has are counted for
-   each set.  Sets with more of them than a similar partner allows are dropped;
+1. in one block of columns after another, the shingles that no other set has are counted
+   for each set.  Sets with more of them than a similar partner allows are dropped;
 2. two similar sets must share one of their rarest shingles, so the other columns
    aren't multiplied.  Shingles that very many texts have are the last to be needed;
 3. in each column left, every set is compared with the column's lead, the one with
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tessera.llm.components import components
 from tessera.llm.lineage import stored
 
-#: The first block of columns is one in this many.
-FIRST_BLOCK = 4
+#: Columns are dealt into this many blocks.  The first is looked at for all sets, the second for those left.
+BLOCKS = 4
 #: Words whose hashes a task remembers before it starts anew.
 MAX_WORDS = 1 << 20
 PARITY_LONGS = 4
@@ -77,7 +77,7 @@ def _outlined(text: Column, shingle_words: int) -> Column:
             for text in texts:
                 found = shingle_set(text, shingle_words, hashes)
                 number = np.uint64(xxhash.xxh64_intdigest(found.tobytes())).view(np.int64) if len(found) else None
-                rows.append((len(found), number, found[found % np.uint64(FIRST_BLOCK) == 0].view(np.int64)))
+                rows.append((len(found), number, found[found % np.uint64(BLOCKS) == 0].view(np.int64)))
             yield pd.DataFrame({"n": [r[0] for r in rows], "set": pd.array([r[1] for r in rows], dtype="Int64"), "block": [r[2] for r in rows]})
 
     return outline(text)
@@ -108,30 +108,41 @@ def _sizes_allow(x: str, y: str, min_percent: int) -> Column:
     return (100 * F.least(n_x, n_y) >= min_percent * F.greatest(n_x, n_y)) & (bits * (100 + min_percent) <= (100 - min_percent) * (n_x + n_y))
 
 
-def _with_partners(outlines: DataFrame, min_percent: int) -> DataFrame:
-    """The sets that may have a similar one, judged by the first block; with ``n`` and the key of a text that has this set."""
-    columns = outlines.select("set", F.explode("block").alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
-    alone = columns.where("set = other").groupBy("set").agg(F.count("*").alias("alone"))
-    sets = outlines.where("set is not null").groupBy("set").agg(F.min("n").alias("n"), F.min("text_key").alias("text_key"))
-    return sets.join(alone, "set", "left").where(F.coalesce("alone", F.lit(0)) <= _may_differ(F.col("n"), min_percent)).select("set", "n", "text_key")
+def _alone(cells: DataFrame) -> DataFrame:
+    """How many of the columns that each set has in ``cells`` (``set``, ``shingle``) no other set has."""
+    columns = cells.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
+    return columns.where("set = other").groupBy("set").agg(F.count("*").alias("found_alone"))
+
+
+def _with_partners(sets: DataFrame, cells: DataFrame, min_percent: int) -> DataFrame:
+    """The ``sets`` that may have a similar one.  Their column ``alone`` counts what no other set has, here added up for one more block."""
+    counted = sets.join(_alone(cells), "set", "left").withColumn("alone", F.col("alone") + F.coalesce("found_alone", F.lit(0))).drop("found_alone")
+    return counted.where(F.col("alone") <= _may_differ(F.col("n"), min_percent))
 
 
 def _rare_columns(rows: DataFrame, min_percent: int) -> DataFrame:
-    """The cells (``shingle``, ``set``) of the columns that a similar set can't all lack, from the rarest on.
+    """The cells (``column``, ``set``) of the columns that a similar set can't all lack, from the rarest on.
 
-    ``rank`` orders the sets of a column: those with fewest shingles of their own come first.
+    A column's number begins with how many sets have it, so that rare ones sort
+    first, and ends with bits of its shingle.  ``rank`` orders the sets of a
+    column: those with fewest shingles of their own come first.
     """
-    counts = stored(rows.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle-counts")
-    shared = rows.select("set", F.explode("shingles").alias("shingle")).join(counts, "shingle").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    number = F.shiftleft(F.least(F.count("*"), F.lit((1 << 20) - 1)), 43).bitwiseOR(F.col("shingle").bitwiseAND(F.lit((1 << 43) - 1)))
+    columns = rows.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"), number.alias("column")).where("sets > 1")
+    numbered = rows.select("set", F.explode("shingles").alias("shingle")).join(stored(columns.select("shingle", "column"), "column-numbers"), "shingle")
+    shared = numbered.groupBy("set").agg(F.sort_array(F.collect_list("column")).alias("shared"))
     own = F.col("n") - F.size("shared")
     needed = F.greatest(_may_differ(F.col("n"), min_percent) + 1 - own, F.lit(0)).cast("int")
     rank = F.shiftleft(F.floor(1023 * own / F.col("n")), 53).bitwiseOR(F.col("set").bitwiseAND(F.lit((1 << 53) - 1)))
-    return rows.select("set", "n", "parity").join(shared, "set").select("set", "n", "parity", rank.alias("rank"), F.explode(F.slice("shared", F.lit(1), needed)).alias("cell")).select("set", "n", "parity", "rank", "cell.shingle")
+    return rows.select("set", "n", "parity").join(shared, "set").select("set", "n", "parity", rank.alias("rank"), F.explode(F.slice("shared", F.lit(1), needed)).alias("column"))
 
 
 def _similar(pairs: DataFrame, rows: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar, by their full overlap."""
-    x, y = rows.alias("x"), rows.alias("y")
+    """The pairs (``a``, ``b``) whose sets are similar, by their full overlap.
+
+    ``pairs`` is a stored table, so Spark can broadcast it while it is small, and only shingles of sets in it move.
+    """
+    x, y = rows.alias("x"), rows.join(pairs.select(F.col("b").alias("set")).distinct(), "set", "left_semi").alias("y")
     both = pairs.join(x, F.col("a") == F.col("x.set")).join(y, (F.col("b") == F.col("y.set")) & _sizes_allow("x", "y", min_percent))
     overlap = F.size(F.array_intersect("x.shingles", "y.shingles"))
     return both.where((100 + min_percent) * overlap >= min_percent * (F.col("x.n") + F.col("y.n"))).select("a", "b")
@@ -143,20 +154,20 @@ def similar_sets(rows: DataFrame, min_percent: int) -> DataFrame:
     ``rows`` has each ``set`` once, with its size ``n``, ``shingles`` and ``parity``.
     """
     cells = stored(_rare_columns(rows, min_percent), "rare-columns")
-    leads = cells.groupBy("shingle").agg(F.min_by("set", "rank").alias("lead"), F.count("*").alias("sets")).where("sets > 1")
-    to_lead = cells.join(stored(leads, "column-leads"), "shingle").where("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct()
-    links = stored(_similar(to_lead, rows, min_percent), "links-to-leads")
+    leads = cells.groupBy("column").agg(F.min_by("set", "rank").alias("lead"), F.count("*").alias("sets")).where("sets > 1")
+    to_lead = cells.join(stored(leads, "column-leads"), "column").where("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct()
+    links = stored(_similar(stored(to_lead, "pairs-with-leads"), rows, min_percent), "links-to-leads")
 
     groups = stored(components(links), "first-groups")
     grouped = stored(cells.join(groups, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set")).drop("node"), "grouped-columns")
     mixed = stored(
-        grouped.groupBy("shingle").agg(F.min_by("root", "rank").alias("lead_root"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle", "lead_root"),
+        grouped.groupBy("column").agg(F.min_by("root", "rank").alias("lead_root"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column", "lead_root"),
         "mixed-columns",
     )
-    others = stored(grouped.join(mixed, "shingle"), "cells-of-mixed-columns")
+    others = stored(grouped.join(mixed, "column"), "cells-of-mixed-columns")
     x, y = others.where("root != lead_root").alias("x"), others.alias("y")
     once = (F.col("y.root") == F.col("y.lead_root")) | (F.col("x.set") < F.col("y.set"))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & once & _sizes_allow("x", "y", min_percent))
+    met = x.join(y, (F.col("x.column") == F.col("y.column")) & (F.col("x.root") != F.col("y.root")) & once & _sizes_allow("x", "y", min_percent))
     summed = met.groupBy(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).agg(
         F.count("*").alias("overlap"), F.min(F.greatest("x.n", "y.n")).alias("larger"), F.min(F.col("x.n") + F.col("y.n")).alias("both")
     )
@@ -182,10 +193,16 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be between 1 and 100")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    outlines = stored(texts.select("id", "text_key", _outlined(F.col("text"), shingle_words).alias("o")).select("id", "text_key", "o.*"), "shingle-outlines")
-    partners = stored(_with_partners(outlines, min_percent), "sets-with-partners")
-    chosen = texts.select("text_key", "text").join(partners, "text_key").groupBy("set", "n").agg(F.first("text").alias("text"))
-    rows = stored(chosen.select("set", "n", _shingled(F.col("text"), shingle_words).alias("s")).select("set", "n", "s.*"), "shingle-sets")
+    outlined = texts.select("id", "text_key", _outlined(F.col("text"), shingle_words).alias("o"))
+    outlines = stored(outlined.select("id", "text_key", "o.n", "o.set"), "shingle-outlines")
+    sets = outlines.where("set is not null").groupBy("set").agg(F.min("n").alias("n"), F.min("text_key").alias("text_key"), F.lit(0).cast("long").alias("alone"))
+    partners = stored(_with_partners(sets, outlined.select("o.set", F.explode("o.block").alias("shingle")), min_percent), "sets-with-partners")
+    chosen = texts.select("text_key", "text").join(partners, "text_key").groupBy("set", "n", "alone").agg(F.first("text").alias("text"))
+    cut = stored(chosen.select("set", "n", "alone", _shingled(F.col("text"), shingle_words).alias("s")).select("set", "n", "alone", "s.*"), "shingle-sets")
+    # The first block held the numbers that BLOCKS divides; two's complement keeps that, and the next remainder.
+    next_block = cut.select("set", F.explode(F.filter("shingles", lambda x: F.pmod(x, F.lit(BLOCKS)) == 1)).alias("shingle"))
+    left = stored(_with_partners(cut.select("set", "n", "alone"), next_block, min_percent).select("set"), "sets-left")
+    rows = cut.join(left, "set", "left_semi").select("set", "n", "shingles", "parity")
 
     groups = components(similar_sets(rows, min_percent)).withColumnRenamed("node", "set")
     sets = outlines.where("set is not null").groupBy("set").agg(F.min("id").alias("first"))
