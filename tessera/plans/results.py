@@ -10,19 +10,22 @@ a non-integer count, a line cut short) go to a quarantine.
 
 from __future__ import annotations
 
+import posixpath
 import re
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NOT_WORD_CHAR, drop_cr
 from tessera.operators import entropy
-from tessera.session import numbered, qualified_path
+from tessera.session import numbered, qualified_path, staged
 from tessera.sinks.kv_text import write_kv_text
+from tessera.sinks.stored import read_parts, replace_all
 from tessera.sources.tables import read_table, scan_text
 
 COUNT_RE = r"\A-?[0-9]+\z"
+FILES = "path string, modified timestamp_ntz"
+LATEST = f"key string, n bigint, {FILES}"
 
 
 def result_lines(spark: SparkSession, tables_dir: str, columns=("path", "byte_offset", "line")) -> DataFrame:
@@ -106,53 +109,53 @@ def merged_runs(spark: SparkSession, folder: str) -> DataFrame:
     return merged.join(runs, "ordinal").select("key", "n", "runs", F.col("run").alias("last_run"), "last_n")
 
 
-def _pick(spark: SparkSession, tables_dir: str, newest: bool) -> DataFrame:
-    rows = parse_count_lines(result_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified")), keep=("path", "modified"))
+def _pick(rows: DataFrame, newest: bool = True) -> DataFrame:
+    """Of ``rows`` (key, n, path, modified), each key's row from the newest or the earliest file."""
     files = numbered(rows.select("path", "modified").distinct(), "modified", "path")
     sign = 1 if newest else -1
     found = rows.join(files, ["path", "modified"]).groupBy("key").agg(F.max_by("n", sign * F.col("ordinal")).alias("n"), (sign * F.max(sign * F.col("ordinal"))).alias("ordinal"))
     return found.join(files, "ordinal").select("key", "n", "path", "modified")
 
 
+def _dated_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = result_lines(spark, tables_dir, ("path", "line", "modified"))
+    return parse_count_lines(lines, keep=("path", "modified"))
+
+
 def latest_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's count from the newest file holding it (ties: greater path).
 
     Files are numbered by age, so each task keeps one candidate of fixed width
     per key, and a key present in every run still shuffles one row per task.
     """
-    return _pick(spark, tables_dir, newest=True)
+    return _pick(_dated_counts(spark, tables_dir))
 
 
 def run_latest_count_results(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """Merge the newest count of every key into a stored table keyed by key.
 
-    Each run merges the result files not yet committed to the store; a key
-    keeps the value of the newest file holding it (ties: greater path), so
-    an older file merged later never replaces a newer value.  Returns the
-    stored table: key, n, path, modified.
+    Each run merges the result files that the store hasn't seen; a key keeps
+    the value of the newest file holding it (ties: greater path), so an older
+    file merged later never replaces a newer value, and merging a file again
+    after a stopped run changes nothing.  Returns the stored table: key, n,
+    path, modified.
     """
-    from tessera.sinks.keyed_table import KeyedTable
-
-    table = KeyedTable(spark, store, ["key"], "key string, n bigint, path string, modified timestamp_ntz")
-    lines = result_lines(spark, tables_dir, ("path", "byte_offset", "line", "modified"))
-    pending = lines.select("path").distinct()
-    merged = table.side_output("files")
-    if merged is not None:
-        pending = pending.join(merged, "path", "left_anti")
-    if not pending.isEmpty():
-        rows = parse_count_lines(lines.join(pending, "path", "left_semi"), keep=("path", "modified"))
-        newest = F.max_by(F.struct("n", "path", "modified"), F.struct("modified", "path")).alias("c")
-
-        def combine(u: DataFrame) -> DataFrame:
-            return u.groupBy("key").agg(newest).select("key", "c.n", "c.path", "c.modified")
-
-        table.merge([uuid.uuid4().hex], combine(rows), combine, side={"files": pending})
-    return table.current()
+    latest, seen = posixpath.join(store, "latest"), posixpath.join(store, "files")
+    stored = read_parts(spark, latest, LATEST)
+    files = result_lines(spark, tables_dir, ("path", "modified")).distinct()
+    if not stored.isEmpty():
+        files = files.join(read_parts(spark, seen, FILES), ["path", "modified"], "left_anti")
+    files = staged(files, "new-result-files")
+    if not files.isEmpty():
+        new = _dated_counts(spark, tables_dir).join(files, ["path", "modified"], "left_semi")
+        replace_all(_pick(stored.unionByName(new.select(*stored.columns))), latest)
+        files.write.mode("append").parquet(seen)
+    return read_parts(spark, latest, LATEST)
 
 
 def first_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's count from the earliest file holding it (ties: smaller path)."""
-    return _pick(spark, tables_dir, newest=False)
+    return _pick(_dated_counts(spark, tables_dir), newest=False)
 
 
 def clean_from_raw_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,27 +5,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import corpus, incremental, weather
-from tessera.sinks.commit_log import CommitLog
-from tessera.sinks.daily_partials import DailyPartials
+from tessera.sinks.stored import read_parts, replace_parts
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+
 def test_daily_word_count_upsert_equals_batch_after_rerun_and_restart(spark, tables_dir, workdir):
     store = os.path.join(workdir, "totals")
     days = sorted(r[0] for r in corpus.corpus(spark, tables_dir, ["modified"]).select(F.to_date("modified")).distinct().collect())
     first, rest = days[: len(days) // 3], days[len(days) // 3 :]
-    incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=first)
+    before = _rows(incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=first))
     # Rerunning committed days changes nothing.
-    partials = DailyPartials(spark, store)
-    before = _rows(incremental.word_totals(partials))
-    incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=first[:2])
-    assert _rows(incremental.word_totals(partials)) == before and len(partials.log.records()) == 1
+    files = _files(store)
+    assert _rows(incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=first[:2])) == before
+    assert _files(store) == files
     # A restart picks up every remaining day exactly once.
     got = incremental.run_daily_word_count_upsert(spark, tables_dir, store)
-    assert set(partials.signatures()) == {str(d) for d in days}
+    assert {r["day"] for r in incremental.committed_days(spark, store).collect()} == set(days)
     expected = {r["word"]: r["n"] for r in corpus.word_count_clean(spark, tables_dir).collect()}
     got_rows = {r["word"]: (r["n"], r["last_day"]) for r in got.collect()}
     assert {w: v[0] for w, v in got_rows.items()} == expected
@@ -46,7 +48,7 @@ def test_daily_mean_wind_upsert_equals_merged_partials(spark, tables_dir, workdi
     for m, r in got.items():
         assert r["n"] == expected[m]["n"]
         assert r["mean_wind"] == pytest.approx(expected[m]["mean_wind"], rel=1e-12)
-    q = DailyPartials(spark, store).current("rejected", incremental.REJECTED_LINES)
+    q = incremental.results_by_day(spark, store, "rejected", incremental.REJECTED_LINES)
     assert q.count() == weather.quarantine_weather_lines(spark, tables_dir).count()
 
 
@@ -59,15 +61,23 @@ def test_daily_jobs_match_sql(spark, tables_dir):
     )
 
 
-def test_uncommitted_snapshot_is_ignored(spark, tables_dir, workdir):
-    """A stop between writing a snapshot and committing it leaves no trace in the totals."""
+@pytest.mark.parametrize("lost", ["days", "totals"])
+def test_a_run_that_stopped_halfway_is_made_up_for(spark, tables_dir, workdir, monkeypatch, lost):
+    """A stop after the day's results, or after its signature too, neither loses nor repeats its words."""
     store = os.path.join(workdir, "totals")
     days = sorted(r[0] for r in corpus.corpus(spark, tables_dir, ["modified"]).select(F.to_date("modified")).distinct().collect())
     incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=days[:3])
-    # An orphaned snapshot, as a stopped run would leave it (made up for the test).
-    spark.createDataFrame([(None, "bogus", 999, 1)], f"{incremental.WORD_PARTIALS}, _version int").write.parquet(
-        os.path.join(store, "words", "v-000001-orphan")
-    )
+
+    def stop(rows, folder, by=None):
+        if os.path.basename(folder) == lost:
+            raise RuntimeError("stopped")
+        replace_parts(rows, folder, by)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "replace_parts", stop)
+        patched.setattr(incremental, "replace_all", stop)
+        with pytest.raises(RuntimeError):
+            incremental.run_daily_word_count_upsert(spark, tables_dir, store, days=days[2:6])
     got = incremental.run_daily_word_count_upsert(spark, tables_dir, store)
     expected = {r["word"]: r["n"] for r in corpus.word_count_clean(spark, tables_dir).collect()}
     assert {r["word"]: r["n"] for r in got.collect()} == expected
@@ -90,9 +100,8 @@ def test_files_landing_on_a_committed_day_are_counted(spark, workdir):
     assert {r["word"]: r["n"] for r in incremental.run_daily_word_count_upsert(spark, workdir, store).collect()} == got
 
 
-def test_a_version_is_committed_once(spark, workdir):
-    log = CommitLog(spark, workdir)
-    log.append({"version": 0, "by": "first"})
-    with pytest.raises(Exception, match="exist"):
-        log.append({"version": 0, "by": "second"})
-    assert log.records() == [{"version": 0, "by": "first"}]
+def test_only_the_written_parts_are_replaced(spark, workdir):
+    table = os.path.join(workdir, "table")
+    replace_parts(spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "x string, part int"), table, "part")
+    replace_parts(spark.createDataFrame([("d", 1)], "x string, part int"), table, "part")
+    assert _rows(read_parts(spark, table, "x string, part int")) == [("c", 2), ("d", 1)]
