@@ -7,7 +7,9 @@ Run with ``spark-submit -m``-style launchers or ``python -m tessera.cli``::
     python -m tessera.cli mean_wind_by_month --tables T --output O --quarantine Q
     python -m tessera.cli mean_wind_by_month --text /data/weather --output O --quarantine Q
     python -m tessera.cli fasta_entropy --text /data/sequences --output O
-    python -m tessera.cli merge_count_results --text /out/wc --output O
+    python -m tessera.cli merge_count_results --text /out/wc --output O --quarantine Q [--newest N]
+    python -m tessera.cli station_daily_summary --tables T --output O
+    python -m tessera.cli missing_burned_area --tables T --output O --quarantine Q
     python -m tessera.cli expand_archives --input /uploads --output O --quarantine Q
     python -m tessera.cli daily_word_count_upsert --tables T --store S [--day 2026-03-01]
     python -m tessera.cli streaming_word_count --landing L --state S
@@ -26,7 +28,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import words
-from tessera.plans import corpus, files, incremental, results, sequences, weather
+from tessera.plans import corpus, files, incremental, model, results, rollups, sequences, weather
 from tessera.sinks.kv_text import write_kv_text
 from tessera.sources.tables import scan_text
 from tessera.streaming import jobs as streaming
@@ -81,6 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", help="a folder of input files (archives may also be a Parquet table)")
     parser.add_argument("--output")
     parser.add_argument("--quarantine")
+    parser.add_argument("--newest", help="folder for each key's count in the newest result folder")
     parser.add_argument("--store", help="summary table folder of an incremental job")
     parser.add_argument("--day", action="append", help="landing day to merge (repeatable; default all)")
     parser.add_argument("--landing", help="folder that input files land in")
@@ -111,7 +114,7 @@ def main(argv: list[str] | None = None) -> int:
     elif job == "fasta_entropy":
         sequences.run_fasta_entropy(spark, args.tables, args.output)
     elif job == "merge_count_results" and args.text:
-        write_kv_text(results.merged_counts(scan_text(spark, args.text)), "key", "n", args.output)
+        results.run_merge_result_folders(spark, args.text, args.output, args.quarantine, args.newest)
     elif job == "merge_count_results":
         results.run_merge_count_results(spark, args.tables, args.output)
     elif job == "read_count_results":
@@ -132,6 +135,10 @@ def main(argv: list[str] | None = None) -> int:
         incremental.run_daily_mean_wind_upsert(spark, args.tables, args.store, args.day)
     elif job == "daily_word_counts":
         corpus.write_daily_word_counts(corpus.daily_word_counts(spark, args.tables), args.output)
+    elif job == "station_daily_summary":
+        rollups.write_station_daily_summary(spark, args.tables, args.output)
+    elif job == "missing_burned_area":
+        model.run_missing_burned_area(spark, args.tables, args.output, args.quarantine)
     elif job in STREAMING_JOBS:
         STREAMING_JOBS[job](spark, args.landing, args.state)
     else:

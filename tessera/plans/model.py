@@ -83,10 +83,11 @@ def estimate_areas(lines: DataFrame) -> DataFrame:
     return burned_area_pipeline().fit(surveyed).transform(missing).select("path", "byte_offset", F.expm1(estimate).alias("area_est"))
 
 
-def run_fire_report_quarantine(spark: SparkSession, tables_dir: str, output: str) -> None:
-    """Write the lines that are no fire reports, with the first failing check."""
+def run_missing_burned_area(spark: SparkSession, tables_dir: str, output: str, quarantine_output: str) -> None:
+    """Write the estimated areas, and the lines that are no fire reports with the first failing check."""
     lines = read_table(spark, tables_dir, "fire_report_lines", ["path", "byte_offset", "line"])
-    quarantine_delimited(lines, REPORT_FIELDS, keep=("path", "byte_offset")).write.mode("errorifexists").parquet(output)
+    estimate_areas(lines).write.mode("errorifexists").parquet(output)
+    quarantine_delimited(lines, REPORT_FIELDS, keep=("path", "byte_offset")).write.mode("errorifexists").parquet(quarantine_output)
 
 
 def fit_and_score(spark: SparkSession, rows: DataFrame) -> DataFrame:

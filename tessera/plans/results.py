@@ -60,11 +60,11 @@ def parse_count_lines(lines: DataFrame, keep=("path", "byte_offset")) -> DataFra
     return c.where(F.col("_tab") & F.col("_n").isNotNull()).select(*keep, F.col("_key").alias("key"), F.col("_n").alias("n"))
 
 
-def quarantine_count_lines(lines: DataFrame) -> DataFrame:
-    """Invalid stored lines with path, byte_offset, the raw line and a reason."""
+def quarantine_count_lines(lines: DataFrame, keep=("path", "byte_offset")) -> DataFrame:
+    """Invalid stored lines as ``keep`` columns, the raw line and a reason."""
     c = check_count_lines(lines)
     bad = ~(F.col("_tab") & F.col("_n").isNotNull())
-    return c.where(bad).select("path", "byte_offset", "line", _reason().alias("reason"))
+    return c.where(bad).select(*keep, "line", _reason().alias("reason"))
 
 
 def read_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +178,20 @@ def run_merge_count_results(spark: SparkSession, tables_dir: str, output: str) -
     write_kv_text(merge_count_results(spark, tables_dir), "key", "n", output)
 
 
+def run_merge_result_folders(spark: SparkSession, folder: str, output: str, quarantine_output: str, newest_output: str | None = None) -> None:
+    """Merge the result folders that earlier jobs wrote under ``folder``, for the next job to read.
+
+    Writes the total of each key and, if asked for, its count in the newest run,
+    both as ``key<TAB>count`` lines sorted by key bytes, and a table of the
+    invalid lines with their files.
+    """
+    lines = scan_text(spark, folder)
+    write_kv_text(merged_counts(lines), "key", "n", output)
+    if newest_output:
+        write_kv_text(merged_runs(spark, folder), "key", "last_n", newest_output)
+    quarantine_count_lines(lines, keep=("path",)).write.mode("errorifexists").parquet(quarantine_output)
+
+
 def run_read_count_results(spark: SparkSession, tables_dir: str, output: str, quarantine_output: str) -> None:
     """Write the typed rows and the quarantine of rejected lines as tables."""
     read_count_results(spark, tables_dir).write.mode("errorifexists").parquet(output)

@@ -20,6 +20,12 @@ def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seen.groupBy("station", F.col("date").alias("day")).agg(F.count("*").alias("n"), *means)
 
 
+def write_station_daily_summary(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write the daily figures as a table with a folder per day, so that a reader of few days opens few files."""
+    summary = station_daily_summary(spark, tables_dir)
+    summary.repartitionByRange("day", "station").write.mode("errorifexists").partitionBy("day").parquet(output)
+
+
 def result_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose count differs between a job's stored run and the run before it.
 

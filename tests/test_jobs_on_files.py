@@ -48,3 +48,15 @@ def test_newest_run_and_totals_of_result_folders(spark, workdir):
             out.write(text)
     got = sorted(tuple(r) for r in results.merged_runs(spark, workdir).collect())
     assert got == [("", 5, 1, "/b/run-1", 5), ('"q', -4, 1, "/a/run-9", -4), ("x", 13, 2, "/b/run-2", 10)]
+
+
+def test_result_folders_merge_into_text_and_quarantine(spark, workdir):
+    for path, text in {"wc/run 1é/part-0": "x\t1\nbad\ny\t2\n", "wc/run-2/part-0": "x\t10\nx\tten\n"}.items():
+        os.makedirs(os.path.dirname(f"{workdir}/{path}"))
+        with open(f"{workdir}/{path}", "w", encoding="utf-8") as out:
+            out.write(text)
+    main(["merge_count_results", "--text", f"{workdir}/wc", "--output", f"{workdir}/all", "--newest", f"{workdir}/newest", "--quarantine", f"{workdir}/bad"])
+    read = lambda name: {r["key"]: r["value"] for r in scan_kv_text(spark, f"{workdir}/{name}").collect()}
+    assert read("all") == {"x": 11, "y": 2} and read("newest") == {"x": 10, "y": 2}
+    assert {(r["line"], r["reason"]) for r in spark.read.parquet(f"{workdir}/bad").collect()} == {("bad", "no tab"), ("x\tten", "count is not an integer")}
+    assert {r["last_run"] for r in results.merged_runs(spark, f"{workdir}/wc").collect()} == {"/run 1é", "/run-2"}

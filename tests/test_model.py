@@ -1,6 +1,7 @@
 import math
 import random
 
+from tessera.cli import main
 from tessera.plans import model
 from tessera.sources import weather as wx
 
@@ -65,3 +66,12 @@ def test_no_surveyed_fire_gives_no_estimate(spark):
     assert model.estimate_areas(lines).collect() == []
     one_known = lines.unionByName(spark.createDataFrame([("/f", 60, report + "7.5")], lines.schema))
     assert [(r["byte_offset"], round(r["area_est"], 6)) for r in model.estimate_areas(one_known).collect()] == [(0, 7.5)]
+
+
+def test_estimates_are_written_beside_invalid_reports(spark, workdir):
+    report = "1,2,aug,mon,90,30,100,5,21.5,40,3.1,0,"
+    rows = [("/f", 0, report), ("/f", 50, "x,y"), ("/f", 60, report + "7.5")]
+    spark.createDataFrame(rows, "path string, byte_offset bigint, line string").write.parquet(f"{workdir}/fire_report_lines.parquet")
+    main(["missing_burned_area", "--tables", workdir, "--output", f"{workdir}/areas", "--quarantine", f"{workdir}/bad"])
+    assert [r["byte_offset"] for r in spark.read.parquet(f"{workdir}/areas").collect()] == [0]
+    assert [(r["byte_offset"], r["line"]) for r in spark.read.parquet(f"{workdir}/bad").collect()] == [(50, "x,y")]

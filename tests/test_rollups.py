@@ -2,6 +2,7 @@ import datetime
 
 import pytest
 
+from tessera.cli import main
 from tessera.plans import rollups
 from tests.oracle import assert_same_rows
 
@@ -43,3 +44,10 @@ def test_late_words_move_to_their_month(spark, workdir):
     ])
     got = {tuple(r) for r in rollups.late_rows_effect(spark, workdir).collect()}
     assert got == {("2026-03-05", "tea", 3, 1, -2), ("2026-01", "tea", 0, 2, 2)}
+
+
+def test_daily_summary_is_written_as_a_table(spark, small_tables_dir, workdir):
+    main(["station_daily_summary", "--tables", small_tables_dir, "--output", f"{workdir}/daily"])
+    want = rollups.station_daily_summary(spark, small_tables_dir)
+    got = spark.read.parquet(f"{workdir}/daily").select(*want.columns)
+    assert {tuple(r)[:3] for r in got.collect()} == {tuple(r)[:3] for r in want.collect()} and got.count() == want.count()
