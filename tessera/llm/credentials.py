@@ -4,12 +4,16 @@ A text is searched as it stands.  Then every part that reads as URL escapes,
 Unicode escapes, base64, also if wrapped into lines, or compressed data is decoded into a new layer, which is
 searched and decoded in turn until no layer gives a new one.  Each character of
 a layer remembers which characters of the original text it came from.
+
+Base64 may follow a name or a path whose last characters look like base64 too,
+and may hold text that isn't UTF-8.  So a part that doesn't decode to UTF-8 is
+also read from each of its first four characters, one byte a character.
+Credentials are ASCII, so they show up in every encoding that holds ASCII.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import codecs
 import hashlib
 import re
@@ -46,9 +50,14 @@ UNPACKED_CHARS = 64 << 20
 #: Characters at the end of such a text that the next one begins with; more if an encoded part reaches further back.
 REPEATED_CHARS = 1 << 20
 _CODED_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\.~!*'()\r\n"
-#: Data packed more often than this packs itself, which would never end.
-MAX_PACKED = 100
+#: Layers of packed data, each longer than ``_PIECE``, that are unpacked at the same time, each by a reader of its own.
+MAX_READERS = 100
 _PIECE = 1 << 16
+#: What every credential, encoded or not, has a run of; other decoded bytes need no search.
+_PROMISING = re.compile(rb"[A-Za-z0-9+/_=.%:\\-]{12}")
+_SEPARATOR = re.compile(r"[/_-]")
+#: Base64 characters that show whether packed data begins there.
+_HEAD_CHARS = 256
 
 
 @dataclass
@@ -137,6 +146,18 @@ def _is_packed(data: bytes) -> bool:
         return False
 
 
+def _is_deflated(data: bytes) -> bool:
+    """Whether all of ``data`` is one deflate stream without a header."""
+    reader, left = zlib.decompressobj(wbits=-15), data
+    try:
+        while left and not reader.eof:
+            reader.decompress(left, _PIECE)
+            left = reader.unconsumed_tail
+    except zlib.error:
+        return False
+    return reader.eof and not reader.unused_data
+
+
 def _members(packed: Iterator[bytes]) -> Iterator[bytes]:
     """The content of all gzip or zlib members that follow each other, as far as it can be read."""
     reader = zlib.decompressobj(wbits=47)  # gzip or zlib, whichever the header names
@@ -158,11 +179,9 @@ def _members(packed: Iterator[bytes]) -> Iterator[bytes]:
             more = bool(data) or len(out) == _PIECE
 
 
-def _from_url(escapes: str) -> str | None:
-    try:
-        return bytes.fromhex(escapes.replace("%", "")).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+def _from_url(escapes: str) -> str:
+    data = bytes.fromhex(escapes.replace("%", ""))
+    return _as_text(data) or data.decode("latin-1")
 
 
 def _from_unicode(escapes: str) -> str | None:
@@ -171,7 +190,7 @@ def _from_unicode(escapes: str) -> str | None:
 
 class Scan:
     """All credentials of one text; ``unread`` counts compressed parts in which something could not be read as a whole:
-    an encoded part of more than ``UNPACKED_CHARS`` characters, or data that packs itself."""
+    an encoded part of more than ``UNPACKED_CHARS`` characters, or large data packed over ``MAX_READERS`` times."""
 
     def __init__(self, text: str):
         self.plain = set((start, end, kind) for kind, start, end in matches(text))
@@ -206,8 +225,9 @@ class Scan:
         if "\\u" in layer.text:
             yield _rewritten(layer, _UNICODE, _from_unicode)
         for m in _BASE64.finditer(layer.text):
-            if data := _from_base64(m[0]):
-                self._unpack(data, layer.origin(*m.span()))
+            data = _from_base64(m[0])
+            if not (data and self._unpack(data, layer.origin(*m.span()))) and not _as_text(data):
+                yield from self._shifted(layer, *m.span())
         yield _rewritten(layer, _BASE64, lambda coded: _as_text(_from_base64(coded)))
         for lines in _wrapped(layer.text):
             # The shorter last line may be other text.
@@ -221,9 +241,34 @@ class Scan:
                     if self._unpack(data, part) or decoded:
                         break
 
+    def _shifted(self, layer: Layer, start: int, end: int) -> Iterator[Layer]:
+        """What base64 holds that begins within a run of its characters, or whose text isn't UTF-8."""
+        body = layer.text[start:end].rstrip("=")
+        if _is_word(body):
+            return
+        for shift in range(4):
+            data = np.frombuffer(_decoded(body[shift:]), dtype=np.uint8)
+            at = np.flatnonzero(data)  # UTF-16 has a zero beside each ASCII character
+            text = data[at].tobytes()
+            if _PROMISING.search(text):
+                first, last = start + shift + at * 4 // 3, start + shift + (at * 4 + 6) // 3
+                if layer.part:
+                    yield Layer(text.decode("latin-1"), part=layer.part)
+                elif layer.starts is None:
+                    yield Layer(text.decode("latin-1"), first, last)
+                else:
+                    yield Layer(text.decode("latin-1"), layer.starts[first], layer.ends[last - 1])
+        for separator in _SEPARATOR.finditer(body):
+            begin = separator.end()
+            head = _decoded(body[begin : begin + _HEAD_CHARS])
+            if len(body) - begin >= MIN_CODED and (_is_packed(head) or len(body) - begin <= _HEAD_CHARS and _is_deflated(head)):
+                self._unpack(_decoded(body[begin:]), layer.origin(start + begin, end))
+
     def _unpack(self, data: bytes, part: tuple[int, int]) -> bool:
         """Put the content of compressed ``data`` on the list of what is still to search; False if it isn't compressed."""
         packed = _is_packed(data)
+        if not packed and _is_deflated(data):
+            data, packed = b"\x78\x9c" + data, True  # with a header it reads like any other
         if packed:
             self._unpacking.append(self._unpacked(data, part))
         return packed
@@ -231,14 +276,21 @@ class Scan:
     def _unpacked(self, data: bytes, part: tuple[int, int]) -> Iterator[Layer]:
         """The innermost content of compressed data, as texts that overlap."""
         content, whole = iter([data[i : i + _PIECE] for i in range(0, len(data), _PIECE)]), True
-        for times in range(MAX_PACKED + 1):
-            head = b""
+        heads, readers = set(), 0
+        while True:
+            head, piece = b"", b""
             while len(head) < _PIECE and (piece := next(content, b"")):
                 head += piece
-            content = chain([head], content)
-            if not _is_packed(head):
+            # Short content is at hand as a whole, so the readers it came through are done.
+            readers = readers + 1 if piece else 0
+            content = chain([head], content) if piece else iter([head])
+            seen = hashlib.blake2b(head, digest_size=16).digest()
+            if not _is_packed(head) or seen in heads:
+                break  # plain, or data that unpacks to itself
+            if readers > MAX_READERS:
+                whole = False
                 break
-            whole = times < MAX_PACKED
+            heads.add(seen)
             content = _members(content)
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         text, pieces, size = "", [], 0
@@ -256,23 +308,28 @@ class Scan:
         yield Layer("".join([text, *pieces]), part=part)
 
 
+def _is_word(body: str) -> bool:
+    return body.isalpha() and (body.islower() or body[1:].islower())
+
+
+def _decoded(body: str) -> bytes:
+    """The bytes of base64 in either alphabet, without a last character that is too little for one."""
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
+
+
 def _from_base64(coded: str) -> bytes | None:
-    body = coded.rstrip("=").replace("-", "+").replace("_", "/")
-    if body.isalpha() and (body.islower() or body[1:].islower()):
-        return None  # a long word
-    if len(body) % 4 == 1:
-        return None
-    try:
-        return base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
+    body = coded.rstrip("=")
+    return None if _is_word(body) or len(body) % 4 == 1 else _decoded(body)
 
 
 def _as_text(data: bytes | None) -> str | None:
     try:
-        return data.decode("utf-8") if data else None
+        text = data.decode("utf-8") if data else None
     except UnicodeDecodeError:
         return None
+    # ASCII in UTF-16 is valid UTF-8, with a zero beside each character.
+    return text.replace("\0", "") if text and 3 * text.count("\0") > len(text) else text
 
 
 def _in_order(found: set[tuple[int, int, str]]) -> list[dict]:
@@ -282,7 +339,7 @@ def _in_order(found: set[tuple[int, int, str]]) -> list[dict]:
 
 def secrets_in(text: Column) -> Column:
     """A struct column: ``plain``, the credentials that stand in the whole text as it is; ``all``, with those found
-    in decoded layers, as the span of the encoded part; and ``unread``, compressed parts not read as a whole.
+    in decoded layers, as the span of the encoded part, or of the characters in it that hold the credential; and ``unread``, compressed parts not read as a whole.
 
     Spans count code points, ends exclusive, and are sorted by start, then kind.  A null text is an empty one.
     """

@@ -282,3 +282,33 @@ def test_damaged_archives():
     assert kinds(changed + one) == ["block digest differs", None]
     assert kinds(gzip.compress(gzip.decompress(two)[:-10])) == ["record ends early"]
     assert kinds(b"") == []
+
+
+_SECRET = "password=hunter2hunter2"  # made up for these tests
+
+
+def _plain(data) -> str:
+    return base64.b64encode(data if isinstance(data, bytes) else data.encode()).decode().rstrip("=")
+
+
+@pytest.mark.parametrize("before, coded, span", [
+    ("GET /dl/", _plain(_SECRET), (8, 39)),
+    ("id-", _plain(_SECRET), (3, 34)),
+    ("key_", _plain(_SECRET), (4, 35)),
+    ("see ", _plain(_SECRET.encode("utf-16-le")), (4, 66)),
+    ("see ", _plain("é: ".encode("latin-1") + _SECRET.encode()), (8, 39)),
+    ("see ", "%E9" + "".join(f"%{b:02X}" for b in _SECRET.encode()), (4, 76)),
+    ("see ", "K0gsLi7PL0qxzSjNK0ktMoJSAA", (4, 30)),
+    ("GET /dl/", "H4sIAAAAAAAC/ytILC4uzy9Ksc0ozStJLTKCUgA8FTZfFwAAAA", (8, 58)),
+])
+def test_credentials_in_awkward_encodings(before, coded, span):
+    scan = credentials.Scan(f"{before}{coded} end")
+    assert (*span, "assign") in scan.found and not scan.plain
+
+
+def test_data_packed_many_times_is_unpacked():
+    data = _SECRET.encode()
+    for _ in range(300):
+        data = zlib.compress(data)
+    scan = credentials.Scan(f"see {_plain(data)} end")
+    assert [kind for _, _, kind in scan.found] == ["assign"] and not scan.unread
