@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.lineage import settled
+from tessera.llm.lineage import settled, stored
 
 #: Documents that one task orders at most, on average, to find where a leaf's prefix ends.
 ROWS_PER_PIECE = 4096
@@ -124,7 +124,8 @@ def mix(
         .groupBy(*names)
         .agg(F.min("place").alias("end"))
     )
-    plan = settled(planned.join(ends, names, "left"))
+    # A table of its own, a row per leaf: Spark knows how small it is, and moves no document to join it.
+    plan = stored(planned.join(ends, names, "left"), "mixture-plan")
 
     epochs = F.explode(F.sequence(F.lit(0), F.col("whole")))
     offered = own.select(F.struct("*").alias("row"), *leaf, counted).join(plan, names).withColumn("epoch", epochs)

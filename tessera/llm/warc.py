@@ -64,6 +64,12 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in named}
 
 
+def _length(fields: dict[str, str]) -> int | None:
+    """The content length that header fields state; 0 without one, None if it isn't a number."""
+    stated = fields.get("content-length", "0")
+    return int(stated) if re.fullmatch("[0-9]{1,18}", stated) else None
+
+
 @dataclass
 class Record:
     """A record's header fields and block; ``error`` says what is wrong with it, if anything."""
@@ -77,10 +83,12 @@ class Record:
         own, error = self.fields, self.error
         kind = own.get("warc-type")
         payload = None if kind == "revisit" else body if gap and "application/http" in own.get("content-type", "") else self.block
-        size = len(payload) if payload is not None else int(_fields(http).get("content-length", 0))
+        size = len(payload) if payload is not None else _length(_fields(http))
         claimed = own.get("warc-payload-digest", "").removeprefix("sha1:") or None
         if not error and payload is not None and claimed and claimed != digest(payload):
             error = "payload digest differs"
+        if size is None:
+            error = error or "payload length is not a number"
         bare = lambda name: own[name].strip("<>") if name in own else None
         return (archive, bare("warc-record-id"), kind, own.get("warc-target-uri"), bare("warc-refers-to"), payload, size, claimed, error)
 
@@ -91,7 +99,9 @@ def _record(data: bytearray) -> Record | None:
     if end < 0:
         return None
     fields = _fields(bytes(data[:end]))
-    start, size = end + 4, int(fields.get("content-length", 0))
+    start, size = end + 4, _length(fields)
+    if size is None:
+        return Record(fields, bytes(data[start:]).removesuffix(b"\r\n\r\n"), "content length is not a number")
     if len(data) < start + size + 4:
         return None
     block, error = bytes(data[start : start + size]), None

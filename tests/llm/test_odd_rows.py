@@ -4,6 +4,7 @@ import base64
 import gzip
 import io
 import random
+import re
 import zlib
 from urllib.parse import quote, quote_plus
 
@@ -312,3 +313,18 @@ def test_data_packed_many_times_is_unpacked():
         data = zlib.compress(data)
     scan = credentials.Scan(f"see {_plain(data)} end")
     assert [kind for _, _, kind in scan.found] == ["assign"] and not scan.unread
+
+
+def test_a_record_with_a_bad_length_is_reported_and_the_next_one_read():
+    sound = warc.page_record("urn:page:1", "u", b"text", None)
+    bad = gzip.compress(re.sub(rb"(?i)(?<=\r\ncontent-length: )[0-9]+", b"abc", gzip.decompress(sound), count=1))
+    found = [r.row("a") for r in warc.records(io.BytesIO(bad + sound))]
+    assert [row[-1] for row in found] == ["content length is not a number", None]
+    assert [row[5] for row in found] == [b"text", b"text"]
+
+
+def test_the_mixture_moves_no_documents(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "some text") for i in range(50)], "doc_id long, source string, text string")
+    mixed = mixing.mix(docs, F.length("text"), {"source": F.col("source")}, {"source": {"a": 3.0}})
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "hashpartitioning" not in plan
