@@ -109,29 +109,33 @@ def kmers(records: DataFrame, k: int) -> DataFrame:
 KMER_TILE = 4096
 
 
-def kmers_from_lines(seq_lines: DataFrame, k: int, tile: int | None = None) -> DataFrame:
-    """One row per k-mer occurrence, cut from sequence lines without assembling records.
+def tiles(seq_lines: DataFrame, size: int, overhang: int) -> DataFrame:
+    """Every record's sequence in pieces: ``path``, ``record``, ``tile`` and ``text``.
 
-    Record positions are cut into tiles of ``tile`` positions.  Every tile
-    gathers the characters of its positions plus the first ``k - 1`` of
-    the next tile (the overhang k-mers starting near its end need), from
-    whichever lines hold them; the k-mers starting inside the tile are then
-    cut from that string of at most ``tile + k - 1`` characters.  No row
-    ever holds more than one tile, however long the record.
+    Tile ``i`` holds ``size`` positions from ``i * size`` on and the first
+    ``overhang`` of the next tile, gathered from whichever lines hold them.  No
+    row ever holds more than that, however long the record.
     """
-    t = tile or KMER_TILE
     lines = seq_lines.where(F.char_length("text") > 0)
     s = F.col("line_start")
     e = F.col("line_start") + F.char_length("text")
-    first = F.greatest(F.floor((s - F.lit(k - 1)) / F.lit(t)), F.lit(0)).cast("bigint")
-    last = F.floor((e - F.lit(1)) / F.lit(t)).cast("bigint")
+    first = F.greatest(F.floor((s - F.lit(overhang)) / F.lit(size)), F.lit(0)).cast("bigint")
+    last = F.floor((e - F.lit(1)) / F.lit(size)).cast("bigint")
     by_tile = lines.select("path", "record", "text", "line_start", s.alias("s"), e.alias("e"), F.explode(F.sequence(first, last)).alias("tile"))
-    lo = F.greatest(F.col("s"), F.col("tile") * F.lit(t))
-    hi = F.least(F.col("e"), (F.col("tile") + F.lit(1)) * F.lit(t) + F.lit(k - 1))
+    lo = F.greatest(F.col("s"), F.col("tile") * F.lit(size))
+    hi = F.least(F.col("e"), (F.col("tile") + F.lit(1)) * F.lit(size) + F.lit(overhang))
     pieces = by_tile.where(hi > lo).select(
         "path", "record", "tile", lo.alias("lo"), F.substring(F.col("text"), (lo - F.col("s") + F.lit(1)).cast("int"), (hi - lo).cast("int")).alias("piece")
     )
-    tiles = pieces.groupBy("path", "record", "tile").agg(F.array_sort(F.collect_list(F.struct("lo", "piece"))).alias("_p"))
-    text = F.upper(F.array_join(F.transform("_p", lambda p: p["piece"]), ""))
-    cut = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{k}}}))"), 1)
-    return tiles.select(F.explode(F.slice(cut, 1, t)).alias("kmer"))
+    gathered = pieces.groupBy("path", "record", "tile").agg(F.array_sort(F.collect_list(F.struct("lo", "piece"))).alias("_p"))
+    return gathered.select("path", "record", "tile", F.array_join(F.transform("_p", lambda p: p["piece"]), "").alias("text"))
+
+
+def kmers_from_lines(seq_lines: DataFrame, k: int, tile: int | None = None) -> DataFrame:
+    """One row per k-mer occurrence, cut from sequence lines without assembling records.
+
+    A tile's overhang of ``k - 1`` positions completes the k-mers that start near its end.
+    """
+    t = tile or KMER_TILE
+    cut = F.regexp_extract_all(F.upper("text"), F.lit(f"(?s)(?=(.{{{k}}}))"), 1)
+    return tiles(seq_lines, t, k - 1).select(F.explode(F.slice(cut, 1, t)).alias("kmer"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import entropy, sequences
 from tessera.operators.complexity import masked_sequence
+from tessera.operators.reading_frames import reading_frames
+from tessera.operators.shared_regions import shared_regions
 from tessera.session import path_exists
 from tessera.sinks.kv_text import scan_kv_text, write_kv_text
 from tessera.sources import fasta
@@ -165,6 +167,19 @@ def _masked_records(spark: SparkSession, tables_dir: str, w: int, max_bits: floa
     return fasta_records(spark, tables_dir).withColumn("found", masked_sequence(F.col("sequence"), w, max_bits))
 
 
+def open_reading_frames(spark: SparkSession, tables_dir: str, min_codons: int = 30) -> DataFrame:
+    """Stretches from a start codon to the next stop on either strand, with the protein they code for.
+
+    ``start`` is the leftmost base in the stored sequence.  Codons with other symbols than A, C, G and T read ``X``.
+    """
+    return reading_frames(fasta.sequence_lines(fasta_lines(spark, tables_dir)), min_codons).withColumnRenamed("record", "byte_offset")
+
+
+def shared_sequence_regions(spark: SparkSession, tables_dir: str, min_len: int = 20) -> DataFrame:
+    """Stretches that different records have in common, to find overlaps, contamination and common origin."""
+    return shared_regions(fasta_lines(spark, tables_dir), min_len)
+
+
 def run_mask_low_complexity(spark: SparkSession, tables_dir: str, output: str, w: int = 50, max_bits: float = 1.2) -> None:
     """Write the masked records as FASTA text."""
     header = F.concat(F.lit(">"), F.rtrim(F.concat_ws(" ", "seq_id", "description")))
