@@ -12,6 +12,8 @@ Run with ``spark-submit -m``-style launchers or ``python -m tessera.cli``::
     python -m tessera.cli missing_burned_area --tables T --output O --quarantine Q
     python -m tessera.cli expand_archives --input /uploads --output O --quarantine Q
     python -m tessera.cli daily_word_count_upsert --tables T --store S [--day 2026-03-01]
+    python -m tessera.cli word_index --tables T --store S
+    python -m tessera.cli phrase_occurrences --store S --phrase "of the" --output O
     python -m tessera.cli streaming_word_count --landing L --state S
 
 ``--tables`` is a folder of input tables (``corpus_lines.parquet`` and so
@@ -28,10 +30,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import words
-from tessera.plans import corpus, files, incremental, model, results, rollups, sequences, weather
+from tessera.plans import corpus, files, incremental, model, phrase_index, results, rollups, sequences, weather
 from tessera.sinks.kv_text import write_kv_text
 from tessera.sources.tables import scan_text
 from tessera.streaming import jobs as streaming
+from tessera.streaming import silence
 
 TEXT_JOBS = ("word_count_clean", "word_count_raw", "term_count", "smoke_constant")
 WEATHER_JOBS = {
@@ -49,6 +52,7 @@ STREAMING_JOBS = {
     "mean_temperature_restart": streaming.run_mean_temperature_restart,
     "streaming_base_counts": streaming.run_streaming_base_counts,
     "streaming_expand_archives": streaming.run_streaming_expand_archives,
+    "silent_stations": silence.run_silent_stations,
 }
 
 
@@ -89,6 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--landing", help="folder that input files land in")
     parser.add_argument("--state", help="checkpoint and state folder of a streaming job")
     parser.add_argument("--separator")
+    parser.add_argument("--phrase", action="append", help="phrase to find in the stored word index (repeatable)")
     parser.add_argument("--m", type=int, default=16)
     args = parser.parse_args(argv)
 
@@ -103,6 +108,10 @@ def main(argv: list[str] | None = None) -> int:
             WEATHER_JOBS[job](spark, args.tables, args.output, args.quarantine)
     elif job == "mean_wind_partials":
         weather.run_mean_wind_partials(spark, args.tables, args.output)
+    elif job == "word_index":
+        phrase_index.store_word_index(spark, args.tables, args.store)
+    elif job == "phrase_occurrences":
+        phrase_index.find_phrases(spark, args.store, args.phrase or phrase_index.PHRASES).write.parquet(args.output)
     elif job == "base_counts":
         sequences.run_base_counts(spark, args.tables, args.output)
     elif job == "mask_low_complexity":
