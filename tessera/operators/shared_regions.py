@@ -1,7 +1,7 @@
 """Stretches that different sequences have in common, on either strand.
 
-Two sequences share a stretch from the word of ``min_len`` bases where it begins
-to the word where it ends.  Only those two words are ever paired: words inside a
+Two sequences share a stretch from the word of bases where it begins to the word
+where it ends.  Only those two words are ever paired: words inside a
 stretch have the same base before them in both sequences, and the same after
 them.  So long copies cost two rows each, however long they are, and words that
 all their places continue alike are dropped before any pairing.
@@ -9,51 +9,92 @@ all their places continue alike are dropped before any pairing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequences import KMER_TILE, tiles
+from tessera.operators.sequences import tiles
 from tessera.session import staged
 from tessera.sources.fasta import assign_records
 
+#: Words are numbers of two bits a base, so they have 31 bases at most.
+LONGEST_WORD = 31
+#: Two bits for each base; complements add up to 3.  Nothing can follow or match any other symbol.
+NONE = 4
+_CODES = np.full(256, NONE, dtype=np.int64)
+for _i, _base in enumerate("ACGT"):
+    _CODES[[ord(_base), ord(_base.lower())]] = _i
+
+TILE = 1 << 15
+WORDS = "path string, record bigint, start bigint, word bigint, turned bigint, before tinyint, after tinyint"
+
 
-def _turned(bases: str) -> Column:
-    return F.translate(bases, "ACGT", "TGCA")
+def _tile_words(text: str, k: int, most: int) -> tuple[np.ndarray, ...]:
+    """Offset, word, reverse complement and neighbouring bases of each word of A, C, G and T that has its predecessor in ``text``."""
+    code = np.append(_CODES[np.frombuffer(text.encode("ascii", "replace"), dtype=np.uint8)], NONE)
+    n = max(0, min(most, len(text) - k))
+    word, turned, other = (np.zeros(n, dtype=np.int64) for _ in range(3))
+    for i in range(k):
+        base = code[1 + i : 1 + i + n]
+        word = (word << 2) | (base & 3)
+        turned |= (3 - (base & 3)) << (2 * i)
+        other |= base & NONE
+    at = np.flatnonzero(other == 0)
+    return at, word[at], turned[at], code[at], code[at + k + 1]
 
 
 def _words(lines: DataFrame, k: int, tile: int) -> DataFrame:
-    """Every word of ``k`` bases with its ``start`` and the bases before and after it, ``''`` where none can follow."""
+    """Every word of ``k`` bases with its ``start``, its reverse complement and the bases before and after it."""
     # A dot in place of the header gives each sequence's first word something before it.
     padded = assign_records(lines).where("record is not null").select(
         "path",
         "record",
-        F.when(F.col("is_header"), F.lit(".")).otherwise(F.translate("text", "acgt", "ACGT")).alias("text"),
+        F.when(F.col("is_header"), F.lit(".")).otherwise(F.col("text")).alias("text"),
         (F.col("line_start") + F.when(F.col("is_header"), F.lit(0)).otherwise(F.lit(1))).alias("line_start"),
     )
-    cut = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{k + 1}}}.?))"), 1)
-    found = tiles(padded, tile, k + 1).select("path", "record", "tile", F.posexplode(F.slice(cut, 1, tile)).alias("i", "piece"))
-    base = lambda at: F.regexp_replace(F.substring("piece", at, 1), "[^ACGT]", "")
-    return found.select(
-        "path", "record", (F.col("tile") * tile + F.col("i")).alias("start"), F.substring("piece", 2, k).alias("word"), base(1).alias("before"), base(k + 2).alias("after")
-    ).where(F.translate("word", "ACGT", "") == "")
 
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, record, number, text in batch.itertuples(index=False):
+                at, word, turned, before, after = _tile_words(text, k, tile)
+                yield pd.DataFrame({"path": path, "record": record, "start": number * tile + at, "word": word, "turned": turned, "before": before, "after": after})
+
+    return tiles(padded, tile, k + 1).mapInPandas(cut, WORDS)
 
-def shared_regions(lines: DataFrame, min_len: int, tile: int = KMER_TILE) -> DataFrame:
+
+def _across(side: str) -> Column:
+    """The base opposite to one beside a word."""
+    return F.when(F.col(side) == NONE, NONE).otherwise(3 - F.col(side)).cast("tinyint")
+
+
+def shared_regions(lines: DataFrame, min_len: int, tile: int = TILE) -> DataFrame:
     """Every stretch of ``min_len`` or more A, C, G and T that two records share and that can't be lengthened.
 
     Starts are positions in the stored sequences; on strand ``-``, one stretch is
     the other's reverse complement.  Record a comes before record b by path and offset.
     """
-    plus = _words(lines, min_len, tile).withColumn("strand", F.lit("+"))
-    minus = plus.select("path", "record", "start", F.reverse(_turned("word")).alias("word"), _turned("after").alias("before"), _turned("before").alias("after"), F.lit("-").alias("strand"))
-    places = plus.unionByName(minus)
-    record = F.xxhash64("path", "record")
-    differs = lambda side: (F.min(F.ascii(side)) < F.max(F.ascii(side))) | (F.min(F.ascii(side)) == 0)
-    ends = places.groupBy("word").agg((F.min(record) < F.max(record)).alias("shared"), (differs("before") | differs("after")).alias("ends"))
-    kept = staged(places.join(staged(ends.where("shared and ends").select("word"), "region-ends"), "word", "left_semi"), "region-words")
+    k = min(min_len, LONGEST_WORD)
+    # A word and its reverse complement count as one.
+    words = _words(lines, k, tile).withColumn("key", F.least("word", "turned"))
+    ahead = F.col("word") <= F.col("turned")
+    sides = words.select(
+        "key",
+        F.xxhash64("path", "record").alias("record"),
+        (F.col("word") == F.col("turned")).alias("alike"),
+        F.when(ahead, F.col("before")).otherwise(_across("after")).alias("before"),
+        F.when(ahead, F.col("after")).otherwise(_across("before")).alias("after"),
+    )
+    differs = lambda side: (F.min(side) < F.max(side)) | (F.max(side) == NONE)
+    ends = sides.groupBy("key").agg((F.min("record") < F.max("record")).alias("shared"), (differs("before") | differs("after") | F.bool_or("alike")).alias("ends"))
+    plus = staged(words.join(staged(ends.where("shared and ends").select("key"), "region-ends"), "key", "left_semi").drop("key"), "region-words")
+    minus = plus.select("path", "record", "start", F.col("turned").alias("word"), _across("after").alias("before"), _across("before").alias("after"), F.lit("-").alias("strand"))
+    kept = plus.drop("turned").withColumn("strand", F.lit("+")).unionByName(minus)
 
     a, b = kept.where("strand = '+'").alias("a"), kept.alias("b")
-    apart = lambda side: (F.col(f"a.{side}") != F.col(f"b.{side}")) | (F.col(f"a.{side}") == "")
+    apart = lambda side: (F.col(f"a.{side}") != F.col(f"b.{side}")) | (F.col(f"a.{side}") == NONE)
     ordered = (F.col("a.path") < F.col("b.path")) | ((F.col("a.path") == F.col("b.path")) & (F.col("a.record") < F.col("b.record")))
     met = a.join(b, (F.col("a.word") == F.col("b.word")) & ordered & (apart("before") | apart("after"))).select(
         F.col("a.path").alias("path_a"), F.col("a.record").alias("offset_a"), F.col("a.start").alias("start_a"),
@@ -66,5 +107,5 @@ def shared_regions(lines: DataFrame, min_len: int, tile: int = KMER_TILE) -> Dat
     last = lambda start: F.when(F.col("ends"), F.col(start)).otherwise(F.lead(start).over(along))
     found = met.withColumns({"last_a": last("start_a"), "last_b": last("start_b")}).where("begins")
     return found.select(
-        "path_a", "offset_a", "start_a", "path_b", "offset_b", F.least("start_b", "last_b").alias("start_b"), "strand", (F.col("last_a") - F.col("start_a") + min_len).alias("len")
-    )
+        "path_a", "offset_a", "start_a", "path_b", "offset_b", F.least("start_b", "last_b").alias("start_b"), "strand", (F.col("last_a") - F.col("start_a") + k).alias("len")
+    ).where(F.col("len") >= min_len)

@@ -80,12 +80,12 @@ def test_reading_frames_of_any_tile_size(made_up):
 def test_shared_regions_of_all_pairs(made_up):
     lines, texts = made_up
     keys = sorted(texts)
-    expected = sorted(
-        (*a, s, *b, t, strand, n) for i, a in enumerate(keys) for b in keys[i + 1 :] for s, t, strand, n in _stretches(texts[a], texts[b], 12)
-    )
-    assert {r[6] for r in expected} == {"+", "-"}
-    for tile in (16, 4096):
-        assert sorted(map(tuple, shared_regions(lines, 12, tile).collect())) == expected
+    for min_len, tile in ((12, 16), (12, 4096), (33, 4096)):
+        expected = sorted(
+            (*a, s, *b, t, strand, n) for i, a in enumerate(keys) for b in keys[i + 1 :] for s, t, strand, n in _stretches(texts[a], texts[b], min_len)
+        )
+        assert {r[6] for r in expected} == {"+", "-"}
+        assert sorted(map(tuple, shared_regions(lines, min_len, tile).collect())) == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
