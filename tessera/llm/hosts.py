@@ -77,23 +77,18 @@ def judge_hosts(checked: DataFrame, host_column: str, failed_column: str, max_fa
     rate is at most ``max_failure_rate``.  The prior weighs as much as
     ``max_prior`` documents at most.  Documents without a host, or with a null
     verdict of their own rules, are judged by those alone, null being a pass.
-    ``checked`` is read twice, so it should be a stored table.
+    ``checked`` is read twice, so it should be a stored table.  Its columns named
+    ``host_failure_rate`` or ``kept`` are replaced.
     """
     failed = F.coalesce(failed_column, F.lit(False))
-    hosts = settled(
-        checked.where(F.col(host_column).isNotNull())
-        .groupBy(F.col(host_column).alias("_host"))
-        .agg(F.count("*").alias("_docs"), F.count_if(failed).alias("_failed"))
-    )
+    rows = checked.select(F.struct(*[c for c in checked.columns if c not in ("host_failure_rate", "kept")]).alias("row"), F.col(host_column).alias("host"), failed.alias("failed"))
+    hosts = settled(rows.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("_docs"), F.count_if("failed").alias("_failed")))
     rate = F.col("_failed") / F.col("_docs")
     seen = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"), F.avg(1 / F.col("_docs")).alias("noise")).first()
     mean = seen["mean"] or 0.0
     chance = mean * (1 - mean)
     real_spread = max(0.0, (seen["spread"] or 0.0) - chance * (seen["noise"] or 0.0))
     prior = min(max_prior, max(1.0, chance / real_spread - 1)) if real_spread else max_prior
-    rates = hosts.select("_host", ((F.col("_failed") + prior * mean) / (F.col("_docs") + prior)).alias("host_failure_rate"))
-    return (
-        checked.join(rates, F.col(host_column) == F.col("_host"), "left")
-        .drop("_host")
-        .withColumn("kept", ~failed & (F.coalesce("host_failure_rate", F.lit(0.0)) <= max_failure_rate))
-    )
+    rates = hosts.select("host", ((F.col("_failed") + prior * mean) / (F.col("_docs") + prior)).alias("host_failure_rate"))
+    kept = ~F.col("failed") & (F.coalesce("host_failure_rate", F.lit(0.0)) <= max_failure_rate)
+    return rows.join(rates, "host", "left").select("row.*", "host_failure_rate", kept.alias("kept"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,11 +25,13 @@ from tessera.llm.lineage import settled
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
-_RUN = re.compile(r"[^\W\d_]+")
+#: Signs that belong to the letter before them, as the vowels of many scripts do.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c)[0] == "M")
+_RUN = re.compile(rf"(?:[^\W\d_]+[{MARKS}]*)+")
 
 
 def letter_words(text: str | None) -> Counter:
-    """How often each lower-cased run of letters occurs in a whole text."""
+    """How often each lower-cased run of letters, with their marks, occurs in a whole text."""
     return Counter(_RUN.findall((text or "").lower()))
 
 

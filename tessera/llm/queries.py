@@ -40,7 +40,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = sharding.shard_by_bytes(rows, F.col("size"), ["doc_id"], shards=24)
+    placed = sharding.shard_by_bytes(rows, F.col("size"), ["doc_id", "text_crc32"], shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
