@@ -39,7 +39,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with their shard and their slot in it; shards have nearly equal bytes."""
-    return sharding.shard_by_bytes(docs, F.octet_length("text"), ["doc_id"], shards=24)
+    return sharding.shard_by_bytes(docs, F.octet_length("text"), ["doc_id", "text"], shards=24)
 
 
 STAGES = [
