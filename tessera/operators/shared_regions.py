@@ -5,6 +5,10 @@ where it ends.  Only those two words are ever paired: words inside a
 stretch have the same base before them in both sequences, and the same after
 them.  So long copies cost two rows each, however long they are, and words that
 all their places continue alike are dropped before any pairing.
+
+To find those words, equal ones have to meet.  Neighbouring words mostly have the
+same marker, the least of the short words inside them, and so travel as one row
+that holds their common bases once.
 """
 
 from __future__ import annotations
@@ -28,26 +32,70 @@ _CODES = np.full(256, NONE, dtype=np.int64)
 for _i, _base in enumerate("ACGT"):
     _CODES[[ord(_base), ord(_base.lower())]] = _i
 
+#: Bases of a marker.  Longer ones spread words more evenly, shorter ones make longer runs of words.
+MARKER = 10
 TILE = 1 << 15
-WORDS = "path string, record bigint, start bigint, word bigint, turned bigint, before tinyint, after tinyint"
+#: Bases whose words are compared in one task.
+TASK_BASES = 1 << 20
+RUNS = "path string, record bigint, marker int, place bigint, word bigint, more bigint, turned bigint, turned_more bigint"
 
 
-def _tile_words(text: str, k: int, most: int) -> tuple[np.ndarray, ...]:
-    """Offset, word, reverse complement and neighbouring bases of each word of A, C, G and T that has its predecessor in ``text``."""
+def _numbers(code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of ``k`` bases at all places of ``code``, and their reverse complements."""
+    n = max(0, len(code) - k + 1)
+    word, turned = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    for i in range(k):
+        base = code[i : i + n] & 3
+        word = (word << 2) | base
+        turned |= (3 - base) << (2 * i)
+    return word, turned
+
+
+def _markers(code: np.ndarray, k: int) -> np.ndarray:
+    """The marker of each word of ``k`` bases, the same for its reverse complement."""
+    size = min(k, MARKER)
+    # Mixed, as the plain order would give most words a marker full of A.
+    mixed = (np.minimum(*_numbers(code, size)) * 0x9E3779B1) & 0x7FFFFFFF
+    n = max(0, len(code) - k + 1)
+    least = mixed[:n]
+    for i in range(1, k - size + 1):
+        least = np.minimum(least, mixed[i : i + n])
+    return least
+
+
+def _tile_runs(text: str, k: int, most: int) -> dict[str, np.ndarray]:
+    """Runs of up to ``k`` neighbouring words of A, C, G and T with one marker, of the words that have their predecessor in ``text``.
+
+    A run has its first ``word`` and, as ``more``, the bases that follow it; then
+    the same as read on the other strand.  ``place`` holds its offset, number of
+    words and neighbouring bases.
+    """
     code = np.append(_CODES[np.frombuffer(text.encode("ascii", "replace"), dtype=np.uint8)], NONE)
     n = max(0, min(most, len(text) - k))
-    word, turned, other = (np.zeros(n, dtype=np.int64) for _ in range(3))
-    for i in range(k):
-        base = code[1 + i : 1 + i + n]
-        word = (word << 2) | (base & 3)
-        turned |= (3 - (base & 3)) << (2 * i)
-        other |= base & NONE
-    at = np.flatnonzero(other == 0)
-    return at, word[at], turned[at], code[at], code[at + k + 1]
-
-
-def _words(lines: DataFrame, k: int, tile: int) -> DataFrame:
-    """Every word of ``k`` bases with its ``start``, its reverse complement and the bases before and after it."""
+    inner = code[1 : n + k] if n else code[:0]
+    (word, turned), marker = _numbers(inner, k), _markers(inner, k)
+    others = np.append(0, np.cumsum(inner == NONE))
+    at = np.flatnonzero(others[k:] == others[: len(others) - k])
+    breaks = np.ones(len(at), dtype=bool)
+    breaks[1:] = (np.diff(at) != 1) | (np.diff(marker[at]) != 0)
+    index = np.arange(len(at))
+    first = np.flatnonzero(breaks | ((index - np.maximum.accumulate(np.where(breaks, index, 0))) % k == 0))
+    words = np.diff(np.append(first, len(at)))
+    start = at[first]
+    end = start + words - 1
+    rest = (1 << (2 * (words - 1))) - 1
+    return {
+        "marker": marker[start],
+        "place": (start << 12) | (words << 6) | (code[start] << 3) | code[end + k + 1],
+        "word": word[start],
+        "more": word[end] & rest,
+        "turned": turned[end],
+        "turned_more": turned[start] & rest,
+    }
+
+
+def _words(lines: DataFrame, k: int, tile: int, tasks: int) -> DataFrame:
+    """Every word of ``k`` bases with its ``start``, its reverse complement and the bases before and after it.  Equal words are in one task."""
     # A dot in place of the header gives each sequence's first word something before it.
     padded = assign_records(lines).where("record is not null").select(
         "path",
@@ -59,10 +107,23 @@ def _words(lines: DataFrame, k: int, tile: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, record, number, text in batch.itertuples(index=False):
-                at, word, turned, before, after = _tile_words(text, k, tile)
-                yield pd.DataFrame({"path": path, "record": record, "start": number * tile + at, "word": word, "turned": turned, "before": before, "after": after})
-
-    return tiles(padded, tile, k + 1).mapInPandas(cut, WORDS)
+                runs = _tile_runs(text, k, tile)
+                runs["place"] += (number * tile) << 12
+                yield pd.DataFrame({"path": path, "record": record, **runs})
+
+    runs = tiles(padded, tile, k + 1).mapInPandas(cut, RUNS).repartition(tasks, "marker")
+    each = runs.withColumn("n", F.expr("cast(shiftright(place, 6) & 63 as int)")).withColumn("i", F.explode(F.expr("sequence(0, n - 1)")))
+    full = (1 << (2 * k)) - 1
+    return each.selectExpr(
+        "path",
+        "record",
+        "marker",
+        "shiftright(place, 12) + i AS start",
+        f"(shiftleft(word, 2 * i) & {full}) | shiftright(more, 2 * (n - 1 - i)) AS word",
+        f"(shiftleft(turned, 2 * (n - 1 - i)) & {full}) | shiftright(turned_more, 2 * i) AS turned",
+        f"cast(if(i = 0, shiftright(place, 3) & 7, shiftright(word, 2 * ({k} - i)) & 3) AS tinyint) AS before",
+        "cast(if(i = n - 1, place & 7, shiftright(more, 2 * (n - 2 - i)) & 3) AS tinyint) AS after",
+    )
 
 
 def _across(side: str) -> Column:
@@ -78,18 +139,19 @@ def shared_regions(lines: DataFrame, min_len: int, tile: int = TILE) -> DataFram
     """
     k = min(min_len, LONGEST_WORD)
     # A word and its reverse complement count as one.
-    words = _words(lines, k, tile).withColumn("key", F.least("word", "turned"))
+    bases = lines.agg(F.sum(F.char_length("line"))).first()[0] or 0
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, bases // TASK_BASES)
+    words = _words(lines, k, tile, tasks).withColumn("key", F.least("word", "turned"))
     ahead = F.col("word") <= F.col("turned")
-    sides = words.select(
-        "key",
-        F.xxhash64("path", "record").alias("record"),
-        (F.col("word") == F.col("turned")).alias("alike"),
-        F.when(ahead, F.col("before")).otherwise(_across("after")).alias("before"),
-        F.when(ahead, F.col("after")).otherwise(_across("before")).alias("after"),
-    )
-    differs = lambda side: (F.min(side) < F.max(side)) | (F.max(side) == NONE)
-    ends = sides.groupBy("key").agg((F.min("record") < F.max("record")).alias("shared"), (differs("before") | differs("after") | F.bool_or("alike")).alias("ends"))
-    plus = staged(words.join(staged(ends.where("shared and ends").select("key"), "region-ends"), "key", "left_semi").drop("key"), "region-words")
+    left = F.when(ahead, F.col("before")).otherwise(_across("after"))
+    right = F.when(ahead, F.col("after")).otherwise(_across("before"))
+    sides = words.withColumns({"owner": F.xxhash64("path", "record"), "left": left, "right": right, "alike": F.col("word") == F.col("turned")})
+    # Equal words have the same marker, so they are together already and aren't moved again.
+    equal = Window.partitionBy("key", "marker")
+    least, most = (lambda c: F.min(c).over(equal)), (lambda c: F.max(c).over(equal))
+    differs = lambda side: (least(side) < most(side)) | (most(side) == NONE)
+    ends = (least("owner") < most("owner")) & (differs("left") | differs("right") | most("alike"))
+    plus = staged(sides.withColumn("ends", ends).where("ends").select("path", "record", "start", "word", "turned", "before", "after"), "region-words")
     minus = plus.select("path", "record", "start", F.col("turned").alias("word"), _across("after").alias("before"), _across("before").alias("after"), F.lit("-").alias("strand"))
     kept = plus.drop("turned").withColumn("strand", F.lit("+")).unionByName(minus)
 

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tessera.operators.reading_frames import reading_frames
-from tessera.operators.shared_regions import shared_regions
+from tessera.operators.shared_regions import _tile_runs, shared_regions
 from tessera.plans import sequences
 from tessera.sources import fasta
 
@@ -88,6 +89,18 @@ def test_shared_regions_of_all_pairs(made_up):
         assert sorted(map(tuple, shared_regions(lines, min_len, tile).collect())) == expected
 
 
+@pytest.mark.parametrize("k", [12, 20, 31])
+def test_neighbouring_words_travel_together(k):
+    text = "".join(random.Random(1).choices("ACGT", k=20_000))
+    runs, turned = (_tile_runs("." + t, k, len(t)) for t in (text, text.translate(TURN)[::-1]))
+    counts = (runs["place"] >> 6) & 63
+    assert counts.sum() == len(text) - k + 1 and counts.max() <= k
+    # A row for each word would make the shuffle many times as large as the sequences.
+    assert len(counts) < counts.sum() / (5 if k > 12 else 1.5)
+    met = lambda r: np.sort(np.repeat(r["marker"], (r["place"] >> 6) & 63))
+    assert (met(runs) == met(turned)).all()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_tables(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
