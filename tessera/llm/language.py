@@ -7,6 +7,7 @@ so on down to single characters.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import unicodedata
@@ -27,12 +28,16 @@ LONGEST_GRAM = 5
 SMOOTHING = 0.5
 #: Signs that belong to the letter before them, as the vowels of many scripts do.
 MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c)[0] == "M")
-_RUN = re.compile(rf"(?:[^\W\d_]+[{MARKS}]*)+")
+# Python looks up characters of four hex digits in a table, but tries rarer marks one by one: only where one can be.
+_COMMON, _RARE = ("".join(c for c in MARKS if (c > "\uffff") == rare) for rare in (False, True))
+_RUN = re.compile(rf"[^\W\d_]+(?:(?:[{_COMMON}]|(?=[\U00010000-\U0001F000])[{_RARE}])+[^\W\d_]*)*")
+_ASCII_LETTERS = {i: chr(i).lower() if chr(i).isalpha() else " " for i in range(128)}
 
 
 def letter_words(text: str | None) -> Counter:
     """How often each lower-cased run of letters, with their marks, occurs in a whole text."""
-    return Counter(_RUN.findall((text or "").lower()))
+    text = text or ""
+    return Counter(text.translate(_ASCII_LETTERS).split() if text.isascii() else _RUN.findall(text.lower()))
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -54,25 +59,26 @@ class LanguageModel:
         for size in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in grams(word, size) if g in self.grams]
             if known:
-                return self.weights[known].mean(axis=0)
+                return self.weights[known].sum(axis=0) / len(known)
         return None
 
     def scorer(self):
         """A function from a text to (language, probability)."""
         unseen = lru_cache(maxsize=1 << 16)(self.unseen)
+        row_of = self.words.get
 
         def score(text: str | None) -> tuple[str, float]:
             counts = letter_words(text)
             if not self.languages or not any(c.isalpha() for word in counts for c in word):
                 return UNDETERMINED, 0.0
-            total = np.zeros(len(self.languages))
-            known = [(self.words[w], n) for w, n in counts.items() if w in self.words]
-            if known:
-                rows, times = zip(*known)
-                total += np.array(times) @ self.weights[list(rows)]
-            for word, n in counts.items():
-                if word not in self.words and (found := unseen(word)) is not None:
-                    total += n * found
+            rows = np.array([row_of(word, -1) for word in counts])
+            times = np.array(list(counts.values()))
+            known = rows >= 0
+            total = times[known] @ self.weights[rows[known]]
+            if not known.all():
+                for word in itertools.compress(counts, ~known):
+                    if (found := unseen(word)) is not None:
+                        total += counts[word] * found
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             return self.languages[best], float(odds[best] / odds.sum())

@@ -1,5 +1,9 @@
 """Cases small enough to state by hand; all texts and tables are made up for the tests."""
 
+import re
+import time
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tessera.llm.hosts import judge_hosts
@@ -12,6 +16,20 @@ def test_words_keep_their_marks():
     assert letter_words("Cafe\u0301 x2y_z \u0301 7") == {"cafe\u0301": 1, "x": 1, "y": 1, "z": 1}
 
 
+def test_marks_cost_little_time():
+    text = "très bien, déjà vu. " * 5000
+    plain = re.compile(r"[^\W\d_]+")
+
+    def seconds(cut):
+        start = time.process_time()
+        cut()
+        return time.process_time() - start
+
+    taken = min(seconds(lambda: letter_words(text)) for _ in range(7))
+    assert taken < 3 * min(seconds(lambda: Counter(plain.findall(text.lower()))) for _ in range(7))
+    assert letter_words(text) == Counter(plain.findall(text))
+
+
 def test_hosts_that_mostly_fail_are_rejected(spark):
     rows = [(h, i, i < failing) for h, failing in (("good", 1), ("bad", 38), ("fair", 9)) for i in range(40)]
     rows += [(None, 1, True), (None, 2, False), (None, 3, None), ("good", 40, None), ("one", 1, True), ("one", 2, False)]
