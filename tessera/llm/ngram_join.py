@@ -31,26 +31,19 @@ from tessera.llm.lineage import stored
 
 #: Columns are dealt into this many blocks.  The first is looked at for all sets, the second for those left.
 BLOCKS = 4
-#: Words whose hashes a task remembers before it starts anew.
-MAX_WORDS = 1 << 20
 PARITY_LONGS = 4
+#: Texts whose shingles are held at once.  They take several times the room of the texts.
+TEXTS_AT_ONCE = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > MAX_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh64_intdigest(word)
-        return found
-
-
-def shingle_set(text: str | None, shingle_words: int, word_hashes: dict[bytes, int]) -> np.ndarray:
+def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     """The sorted 64-bit numbers of a text's distinct shingles."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(word_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    # Hashing a word again is faster than remembering its hash, and needs no memory.
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
     width = min(shingle_words, len(words))
     mixed = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for i in range(width):
@@ -66,16 +59,21 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
 
+def _in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield texts.iloc[start : start + TEXTS_AT_ONCE]
+
+
 def _outlined(text: Column, shingle_words: int) -> Column:
     """A struct of the set's size ``n``, its own number ``set`` (null without words), and its shingles in the first block."""
 
     @F.pandas_udf("struct<n:bigint,set:bigint,block:array<bigint>>")
     def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for texts in batches:
+        for texts in _in_parts(batches):
             rows = []
             for text in texts:
-                found = shingle_set(text, shingle_words, hashes)
+                found = shingle_set(text, shingle_words)
                 number = np.uint64(xxhash.xxh64_intdigest(found.tobytes())).view(np.int64) if len(found) else None
                 rows.append((len(found), number, found[found % np.uint64(BLOCKS) == 0].view(np.int64)))
             yield pd.DataFrame({"n": [r[0] for r in rows], "set": pd.array([r[1] for r in rows], dtype="Int64"), "block": [r[2] for r in rows]})
@@ -88,9 +86,8 @@ def _shingled(text: Column, shingle_words: int) -> Column:
 
     @F.pandas_udf("struct<shingles:array<bigint>,parity:array<bigint>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for texts in batches:
-            sets = [shingle_set(t, shingle_words, hashes) for t in texts]
+        for texts in _in_parts(batches):
+            sets = [shingle_set(t, shingle_words) for t in texts]
             yield pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "parity": [_parities(s) for s in sets]})
 
     return cut(text)

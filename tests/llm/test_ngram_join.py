@@ -2,10 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from tessera.llm.ngram_join import similar_groups
+from tessera.llm.ngram_join import shingle_set, similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -70,5 +71,16 @@ def test_variants_of_common_passages(spark):
         assert _found(docs, shingle_words=size, min_percent=percent) == _expected(rows, size, percent)
 
 
+def test_words_seen_are_not_kept():
+    """Memory for a text is given back, however many words the texts before it had."""
+    shingle_set("one two three four five", 4)
+    tracemalloc.start()
+    for i in range(20):
+        shingle_set(" ".join(f"word{i}x{j}" for j in range(5000)), 4)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_no_documents(spark):
     assert _found(spark.createDataFrame([], "doc_id long, text string")) == []
