@@ -1,19 +1,18 @@
-"""Documents that share most of their word n-grams, from the product of a sparse matrix with itself.
-
-The matrix has a row for each distinct set of shingles and a column for each
-shingle.  Its product with its transpose holds the number of shingles that two
-sets share.  Only the few large numbers in it are wanted, so most is never computed:
-
-1. in one block of columns after another, the shingles that no other set has are counted
-   for each set.  Sets with more of them than a similar partner allows are dropped;
-2. two similar sets must share one of their rarest shingles, so the other columns
-   aren't multiplied.  Shingles that very many texts have are the last to be needed;
-3. in each column left, every set is compared with the column's lead, the one with
-   fewest rare shingles.  That is the original rather than one of its variants, so
+"""Documents that share most of their word n-grams, found without comparing all pairs.
+
+Texts are compared as sets of shingles, which are numbers here:
+
+1. a set's numbers are cut into ranges, a few more than the shingles in which a similar
+   set may differ.  So two similar sets have the same shingles in at least one range, and
+   what a set holds in a range is a signature to look for.  The fullest ranges suffice.
+   Only near copies agree in several shingles at once, however common each shingle is
+   and however many texts there are;
+2. among the sets with a signature in common, each is compared with the lead, the one with
+   fewest signatures of its own.  That is the original rather than one of its variants, so
    nearly all copies are grouped without a row for each pair of copies;
-4. then all pairs of sets from different groups are multiplied.  Their overlap is
-   added up over the columns, and pairs whose sum is too low for their sizes are
-   dropped.  The full overlap of the others decides.
+3. then sets of different groups that still have a signature in common are compared.
+
+Sizes and parities of two sets rule out most pairs before their shingles are brought together.
 """
 
 from __future__ import annotations
@@ -23,15 +22,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.lineage import stored
 
-#: Columns are dealt into this many blocks.  The first is looked at for all sets, the second for those left.
-BLOCKS = 4
-PARITY_LONGS = 4
+PARITY_LONGS = 16
+#: Bits of the table that tells tasks which texts may be needed again: 2 MB, however many texts there are.
+SIEVE_BITS = 1 << 24
 #: Texts whose shingles are held at once.  They take several times the room of the texts.
 TEXTS_AT_ONCE = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -53,8 +52,50 @@ def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
+def _size_class(n: int, min_percent: int) -> tuple[int, int]:
+    """The smallest size in the class of ``n``, and that of the next class.  Similar sets are in the same class or in neighbouring ones."""
+    low, high = 0, 1
+    while high <= n:
+        low, high = high, max(2 * high, 100 * high // min_percent + 1)
+    return low, high
+
+
+def _numbered(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Signatures of ranges by the sum and count of their shingles.  Those of the fullest ranges are the smallest numbers."""
+    mixed = (sums ^ (sums >> np.uint64(31))) * _MIX
+    return ((255 - np.minimum(sizes, 255)).astype(np.uint64) << np.uint64(56)) | ((mixed ^ (mixed >> np.uint64(32))) >> np.uint64(8))
+
+
+def signatures(shingles: np.ndarray, min_percent: int) -> np.ndarray:
+    """Numbers of which any two similar sets have at least one in common.
+
+    ``shingles`` are sorted and distinct.  The number of ranges depends on the
+    size class.  A set that may have a partner in the class below is also cut
+    as that class is.  If two sets differ in ``d`` shingles, at most ``d`` ranges
+    of each aren't found in the other, so one they share is among the first
+    ``d + 1`` of both.  A set with too few filled ranges for that adds single shingles.
+    """
+    n = len(shingles)
+    if not n:
+        return shingles
+    low, high = _size_class(n, min_percent)
+    cuts = [(high, n * (100 - min_percent) // min_percent)]
+    if 100 * (low - 1) >= min_percent * n:
+        cuts.append((low, (n + low - 1) * (100 - min_percent) // (100 + min_percent)))
+    found = []
+    for limit, differ in cuts:
+        most = (limit - 1) * (100 - min_percent) // min_percent
+        ranges = ((shingles >> np.uint64(32)) * np.uint64(most + 1 + (most + 3) // 4)) >> np.uint64(32)
+        starts = np.concatenate(([0], np.flatnonzero(ranges[1:] != ranges[:-1]) + 1))
+        found.append(np.sort(_numbered(np.add.reduceat(shingles, starts), np.diff(starts, append=n)))[: differ + 1])
+        if len(starts) <= differ:
+            single = shingles[: (100 - min_percent) * n // 100 + 1]
+            found.append(_numbered(single, np.ones(len(single), dtype=np.int64)))
+    return np.unique(np.concatenate(found))
+
+
 def _parities(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of shingles falls on it.  Sets that differ in few shingles differ in few bits."""
+    """1024 bits, each telling whether an odd number of shingles falls on it.  Sets that differ in few shingles differ in few bits."""
     odd = np.bincount((shingles % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
@@ -65,18 +106,18 @@ def _in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield texts.iloc[start : start + TEXTS_AT_ONCE]
 
 
-def _outlined(text: Column, shingle_words: int) -> Column:
-    """A struct of the set's size ``n``, its own number ``set`` (null without words), and its shingles in the first block."""
+def _outlined(text: Column, shingle_words: int, min_percent: int) -> Column:
+    """A struct of the set's size ``n``, its own number ``set`` (null without words), and its ``signatures``."""
 
-    @F.pandas_udf("struct<n:bigint,set:bigint,block:array<bigint>>")
+    @F.pandas_udf("struct<n:bigint,set:bigint,signatures:array<bigint>>")
     def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in _in_parts(batches):
             rows = []
             for text in texts:
                 found = shingle_set(text, shingle_words)
                 number = np.uint64(xxhash.xxh64_intdigest(found.tobytes())).view(np.int64) if len(found) else None
-                rows.append((len(found), number, found[found % np.uint64(BLOCKS) == 0].view(np.int64)))
-            yield pd.DataFrame({"n": [r[0] for r in rows], "set": pd.array([r[1] for r in rows], dtype="Int64"), "block": [r[2] for r in rows]})
+                rows.append((len(found), number, signatures(found, min_percent).view(np.int64)))
+            yield pd.DataFrame({"n": [r[0] for r in rows], "set": pd.array([r[1] for r in rows], dtype="Int64"), "signatures": [r[2] for r in rows]})
 
     return outline(text)
 
@@ -93,11 +134,6 @@ def _shingled(text: Column, shingle_words: int) -> Column:
     return cut(text)
 
 
-def _may_differ(n: Column, min_percent: int) -> Column:
-    """How many of a set's ``n`` shingles a similar set may lack."""
-    return F.floor((100 - min_percent) * n / 100)
-
-
 def _sizes_allow(x: str, y: str, min_percent: int) -> Column:
     """False if sizes or parities prove that two sets aren't similar."""
     n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -105,73 +141,46 @@ def _sizes_allow(x: str, y: str, min_percent: int) -> Column:
     return (100 * F.least(n_x, n_y) >= min_percent * F.greatest(n_x, n_y)) & (bits * (100 + min_percent) <= (100 - min_percent) * (n_x + n_y))
 
 
-def _alone(cells: DataFrame) -> DataFrame:
-    """How many of the columns that each set has in ``cells`` (``set``, ``shingle``) no other set has."""
-    columns = cells.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
-    return columns.where("set = other").groupBy("set").agg(F.count("*").alias("found_alone"))
-
-
-def _with_partners(sets: DataFrame, cells: DataFrame, min_percent: int) -> DataFrame:
-    """The ``sets`` that may have a similar one.  Their column ``alone`` counts what no other set has, here added up for one more block."""
-    counted = sets.join(_alone(cells), "set", "left").withColumn("alone", F.col("alone") + F.coalesce("found_alone", F.lit(0))).drop("found_alone")
-    return counted.where(F.col("alone") <= _may_differ(F.col("n"), min_percent))
-
-
-def _rare_columns(rows: DataFrame, min_percent: int) -> DataFrame:
-    """The cells (``column``, ``set``) of the columns that a similar set can't all lack, from the rarest on.
-
-    A column's number begins with how many sets have it, so that rare ones sort
-    first, and ends with bits of its shingle.  ``rank`` orders the sets of a
-    column: those with fewest shingles of their own come first.
-    """
-    number = F.shiftleft(F.least(F.count("*"), F.lit((1 << 20) - 1)), 43).bitwiseOR(F.col("shingle").bitwiseAND(F.lit((1 << 43) - 1)))
-    columns = rows.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"), number.alias("column")).where("sets > 1")
-    numbered = rows.select("set", F.explode("shingles").alias("shingle")).join(stored(columns.select("shingle", "column"), "column-numbers"), "shingle")
-    shared = numbered.groupBy("set").agg(F.sort_array(F.collect_list("column")).alias("shared"))
-    own = F.col("n") - F.size("shared")
-    needed = F.greatest(_may_differ(F.col("n"), min_percent) + 1 - own, F.lit(0)).cast("int")
-    rank = F.shiftleft(F.floor(1023 * own / F.col("n")), 53).bitwiseOR(F.col("set").bitwiseAND(F.lit((1 << 53) - 1)))
-    return rows.select("set", "n", "parity").join(shared, "set").select("set", "n", "parity", rank.alias("rank"), F.explode(F.slice("shared", F.lit(1), needed)).alias("column"))
+def _sifted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``, so that a join with it moves few of them."""
+    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS)) + 1
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    sieve = wanted.groupBy(bucket.alias("sieve_bucket")).agg(F.bitmap_construct_agg(position).alias("sieve_bits"))
+    byte = F.conv(F.hex(F.substring("sieve_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(sieve), bucket == F.col("sieve_bucket")).where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def _similar(pairs: DataFrame, rows: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar, by their full overlap.
-
-    ``pairs`` is a stored table, so Spark can broadcast it while it is small, and only shingles of sets in it move.
-    """
-    x, y = rows.alias("x"), rows.join(pairs.select(F.col("b").alias("set")).distinct(), "set", "left_semi").alias("y")
-    both = pairs.join(x, F.col("a") == F.col("x.set")).join(y, (F.col("b") == F.col("y.set")) & _sizes_allow("x", "y", min_percent))
+    """The pairs (``a``, ``b``) whose sets are similar, by their full overlap."""
+    sets = rows.select("set", "n", "shingles")
+    both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.set")).join(sets.alias("y"), F.col("b") == F.col("y.set"))
     overlap = F.size(F.array_intersect("x.shingles", "y.shingles"))
     return both.where((100 + min_percent) * overlap >= min_percent * (F.col("x.n") + F.col("y.n"))).select("a", "b")
 
 
-def similar_sets(rows: DataFrame, min_percent: int) -> DataFrame:
+def similar_sets(rows: DataFrame, shared: DataFrame, min_percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join the same sets into groups as the links between all similar sets.
 
-    ``rows`` has each ``set`` once, with its size ``n``, ``shingles`` and ``parity``.
+    ``rows`` has each ``set`` once, with its size ``n``, ``shingles`` and ``parity``.  ``shared`` has
+    each ``signature`` that several sets have with every such ``set`` and its ``rank`` as a lead.
     """
-    cells = stored(_rare_columns(rows, min_percent), "rare-columns")
-    leads = cells.groupBy("column").agg(F.min_by("set", "rank").alias("lead"), F.count("*").alias("sets")).where("sets > 1")
-    to_lead = cells.join(stored(leads, "column-leads"), "column").where("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct()
-    links = stored(_similar(stored(to_lead, "pairs-with-leads"), rows, min_percent), "links-to-leads")
+    outlines = rows.select("set", "n", "parity")
+    leads = shared.groupBy("signature").agg(F.min_by("set", "rank").alias("lead"))
+    to_lead = stored(shared.join(leads, "signature").where("set != lead").select(F.col("set").alias("a"), F.col("lead").alias("b")).distinct(), "pairs-with-leads")
+    near = to_lead.join(outlines.alias("x"), F.col("a") == F.col("x.set")).join(outlines.alias("y"), (F.col("b") == F.col("y.set")) & _sizes_allow("x", "y", min_percent))
+    links = stored(_similar(stored(near.select("a", "b"), "near-leads"), rows, min_percent), "links-to-leads")
 
     groups = stored(components(links), "first-groups")
-    grouped = stored(cells.join(groups, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set")).drop("node"), "grouped-columns")
-    mixed = stored(
-        grouped.groupBy("column").agg(F.min_by("root", "rank").alias("lead_root"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("column", "lead_root"),
-        "mixed-columns",
-    )
-    others = stored(grouped.join(mixed, "column"), "cells-of-mixed-columns")
-    x, y = others.where("root != lead_root").alias("x"), others.alias("y")
+    grouped = stored(shared.join(groups, F.col("set") == F.col("node"), "left").select("signature", "set", "rank", F.coalesce("root", "set").alias("root")), "grouped-signatures")
+    mixed = grouped.groupBy("signature").agg(F.min_by("root", "rank").alias("lead_root"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    others = stored(grouped.join(mixed.select("signature", "lead_root"), "signature").select("signature", "set", "root", "lead_root"), "signatures-across-groups")
+    known = others.join(outlines, "set")
+    x, y = known.where("root != lead_root").alias("x"), known.alias("y")
     once = (F.col("y.root") == F.col("y.lead_root")) | (F.col("x.set") < F.col("y.set"))
-    met = x.join(y, (F.col("x.column") == F.col("y.column")) & (F.col("x.root") != F.col("y.root")) & once & _sizes_allow("x", "y", min_percent))
-    summed = met.groupBy(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).agg(
-        F.count("*").alias("overlap"), F.min(F.greatest("x.n", "y.n")).alias("larger"), F.min(F.col("x.n") + F.col("y.n")).alias("both")
-    )
-    # Beyond its rare columns, a set has this many shingles at most.
-    rest = F.col("larger") - _may_differ(F.col("larger"), min_percent) - 1
-    enough = (100 + min_percent) * (F.col("overlap") + rest) >= min_percent * F.col("both")
-    return links.unionByName(_similar(stored(summed.where(enough).select("a", "b"), "pairs-across-groups"), rows, min_percent))
+    # Many variants of one text may be too far from each other: they are told apart here, without a row for each pair.
+    met = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") != F.col("y.root")) & once & _sizes_allow("x", "y", min_percent))
+    pairs = stored(met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct(), "pairs-across-groups")
+    return links.unionByName(_similar(pairs, rows, min_percent))
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,18 +199,24 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be between 1 and 100")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    outlined = texts.select("id", "text_key", _outlined(F.col("text"), shingle_words).alias("o"))
-    outlines = stored(outlined.select("id", "text_key", "o.n", "o.set"), "shingle-outlines")
-    sets = outlines.where("set is not null").groupBy("set").agg(F.min("n").alias("n"), F.min("text_key").alias("text_key"), F.lit(0).cast("long").alias("alone"))
-    partners = stored(_with_partners(sets, outlined.select("o.set", F.explode("o.block").alias("shingle")), min_percent), "sets-with-partners")
-    chosen = texts.select("text_key", "text").join(partners, "text_key").groupBy("set", "n", "alone").agg(F.first("text").alias("text"))
-    cut = stored(chosen.select("set", "n", "alone", _shingled(F.col("text"), shingle_words).alias("s")).select("set", "n", "alone", "s.*"), "shingle-sets")
-    # The first block held the numbers that BLOCKS divides; two's complement keeps that, and the next remainder.
-    next_block = cut.select("set", F.explode(F.filter("shingles", lambda x: F.pmod(x, F.lit(BLOCKS)) == 1)).alias("shingle"))
-    left = stored(_with_partners(cut.select("set", "n", "alone"), next_block, min_percent).select("set"), "sets-left")
-    rows = cut.join(left, "set", "left_semi").select("set", "n", "shingles", "parity")
-
-    groups = components(similar_sets(rows, min_percent)).withColumnRenamed("node", "set")
+    outlined = texts.select("id", "text_key", _outlined(F.col("text"), shingle_words, min_percent).alias("o"))
+    outlines = stored(outlined.select("id", "text_key", "o.*", F.size("o.signatures").alias("n_signatures")), "shingle-outlines")
+
+    once = outlines.where("set is not null").groupBy("set").agg(F.first("signatures").alias("signatures"))
+    holders = Window.partitionBy("signature")
+    cells = once.select("set", F.explode("signatures").alias("signature")).select("*", F.min("set").over(holders).alias("low"), F.max("set").over(holders).alias("high"))
+    common = stored(cells.where("low != high").select("signature", "set"), "common-signatures")
+
+    counted = stored(common.groupBy("set").agg(F.count("*").alias("n_common")), "sets-in-common")
+    known = _sifted(outlines, "set", counted).groupBy("set").agg(F.min("n").alias("n"), F.min("text_key").alias("text_key"), F.min("n_signatures").alias("n_signatures"))
+    # Sets with few signatures of their own come first.
+    rank = F.shiftleft(F.floor(1023 * (1 - F.col("n_common") / F.col("n_signatures"))), 53).bitwiseOR(F.col("set").bitwiseAND(F.lit((1 << 53) - 1)))
+    partners = stored(known.join(counted, "set").select("set", "n", "text_key", rank.alias("rank")), "sets-with-partners")
+    shared = stored(common.join(partners.select("set", "rank"), "set"), "ranked-signatures")
+    chosen = _sifted(texts, "text_key", partners).join(partners, "text_key").groupBy("set", "n").agg(F.first("text").alias("text"))
+    rows = stored(chosen.select("set", "n", _shingled(F.col("text"), shingle_words).alias("s")).select("set", "n", "s.*"), "shingle-sets")
+
+    groups = components(similar_sets(rows, shared, min_percent)).withColumnRenamed("node", "set")
     sets = outlines.where("set is not null").groupBy("set").agg(F.min("id").alias("first"))
     rooted = stored(sets.join(groups, "set", "left").select("set", "first", F.coalesce("root", "set").alias("root")), "rooted-sets")
     names = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "group-names")

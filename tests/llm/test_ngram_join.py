@@ -4,9 +4,10 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pytest
 
-from tessera.llm.ngram_join import shingle_set, similar_groups
+from tessera.llm.ngram_join import shingle_set, signatures, similar_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -71,6 +72,30 @@ def test_variants_of_common_passages(spark):
         assert _found(docs, shingle_words=size, min_percent=percent) == _expected(rows, size, percent)
 
 
+@pytest.mark.parametrize("percent", [1, 50, 60, 85, 99, 100])
+def test_similar_sets_have_a_signature_in_common(percent):
+    """However sizes and differences fall, also with shingles close together."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 40), *rng.integers(40, 600, 200)]:
+        high = 2**64 if size % 2 else 2**40
+        one = np.unique(rng.integers(0, high, size, dtype=np.uint64))
+        kept = rng.permutation(one)[rng.integers(0, len(one) * (100 - percent) // 100 + 1) :]
+        more = rng.integers(0, high, rng.integers(0, min(1000, max(0, 100 * len(kept) // percent - len(one))) + 1), dtype=np.uint64)
+        other = np.union1d(kept, more)
+        assert 100 * len(np.intersect1d(one, other)) >= percent * len(np.union1d(one, other))
+        assert len(np.intersect1d(signatures(one, percent), signatures(other, percent)))
+
+
+def test_common_shingles_bring_no_sets_together():
+    """Texts made of the same few thousand shingles have nothing to be compared for, however many they are."""
+    rng = np.random.default_rng(3)
+    shingles = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    sets = [np.sort(rng.choice(shingles, 300, replace=False)) for _ in range(1000)]
+    found = np.concatenate([signatures(s, 85) for s in sets])
+    assert len(found) < 0.36 * sum(map(len, sets))
+    assert len(np.unique(found)) > 0.95 * len(found)
+
+
 def test_words_seen_are_not_kept():
     """Memory for a text is given back, however many words the texts before it had."""
     shingle_set("one two three four five", 4)
